@@ -24,16 +24,22 @@ from __future__ import annotations
 
 import json
 import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.sources.tables import MESSAGES, TICK_SUBJECT
 
+# The batch functions below run in Python workers.  Shipping this module by
+# value means executors need only pyarrow and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_SYMBOL_CHARS = 10
 
 # Tick record fields in wire order: (name, avro type, optional).
@@ -66,9 +72,6 @@ DECODED_FIELDS = [
 ]
 DECODED = T.StructType(list(MESSAGES.fields) + DECODED_FIELDS)
 
-_DOUBLE = struct.Struct("<d")
-_FLOAT = struct.Struct("<f")
-
 
 class _Malformed(Exception):
     pass
@@ -115,7 +118,7 @@ def _read_value(buf: bytes, pos: int, kind: str):
     if kind == "double":
         if pos + 8 > len(buf):
             raise _Malformed
-        return _DOUBLE.unpack_from(buf, pos)[0], pos + 8
+        return struct.unpack_from("<d", buf, pos)[0], pos + 8
     if kind == "string" or kind == "bytes":
         n, pos = _read_varint(buf, pos)
         if n < 0 or pos + n > len(buf):
@@ -130,7 +133,7 @@ def _read_value(buf: bytes, pos: int, kind: str):
     if kind == "float":
         if pos + 4 > len(buf):
             raise _Malformed
-        return _FLOAT.unpack_from(buf, pos)[0], pos + 4
+        return struct.unpack_from("<f", buf, pos)[0], pos + 4
     if kind == "boolean":
         if pos >= len(buf) or buf[pos] > 1:
             raise _Malformed

@@ -105,3 +105,14 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_wire_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wire_schemas", WIRE_SCHEMAS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream: every file of it present now or added later is
+    read once.  A single-file table is matched through a one-file glob, since
+    the file source watches folders."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
