@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickforge.operators import audit, bars, gaps, quality
+from tickforge.operators import approx, audit, bars, gaps, pointintime, quality
 from tickforge.operators.enrich import with_price_change
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.replays import drop_replays
@@ -243,3 +243,45 @@ def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     quotes = tables.read_quotes(spark, tables_dir)
     return with_price_change(quotes, tables.read_instruments(spark, tables_dir))
+
+
+# --- point-in-time reads ------------------------------------------------------------
+
+# Standard instants of the point-in-time and range reads.
+STANDARD_PRICES_AT = "2026-03-20 18:00:00"
+STANDARD_RANGE = ("2026-03-16 13:00:00", "2026-03-16 16:00:00")
+
+
+def prices_as_of(spark: SparkSession, tables_dir: str, at=STANDARD_PRICES_AT) -> DataFrame:
+    """Each symbol's last staged price at ``at``."""
+    return pointintime.prices_as_of(staged_ticks(spark, tables_dir), at)
+
+
+def symbol_time_range(
+    spark: SparkSession, tables_dir: str, symbol: str | None = None, start=STANDARD_RANGE[0], end=STANDARD_RANGE[1]
+) -> DataFrame:
+    """One symbol's ticks in ``[start, end)``; by default the busiest symbol."""
+    staged = staged_ticks(spark, tables_dir)
+    if symbol is None:
+        symbol = pointintime.most_frequent_symbol(staged)
+    return pointintime.symbol_time_range(staged, symbol, start, end)
+
+
+# --- approximate statistics -----------------------------------------------------------
+
+
+def approx_daily_unique_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tick times per symbol and day."""
+    return approx.approx_daily_unique_timestamps(staged_ticks(spark, tables_dir))
+
+
+def approx_hourly_price_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Approximate median and 95th percentile price per symbol-hour."""
+    staged = staged_ticks(spark, tables_dir)
+    kept = bars.in_lookback(staged, resolve_as_of(spark, as_of), LOOKBACK)
+    return approx.approx_hourly_price_quantiles(kept)
+
+
+def approx_gap_percentiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Approximate median and 99th percentile gap per symbol and day."""
+    return approx.approx_gap_percentiles(tick_gaps(spark, tables_dir, as_of))

@@ -123,3 +123,32 @@ grid AS (SELECT symbol, unnest(generate_series(f, t, INTERVAL 1 HOUR)) AS hour F
 SELECT g.symbol, g.hour FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.symbol = g.symbol AND h.hour = g.hour)
 """
+
+BARS_TOUCHED_BY_LATE_TICKS = f"""
+WITH {STAGED},
+t AS (SELECT *, date_trunc('hour', recorded_at) AS hour,
+             ingested_at > date_trunc('hour', recorded_at) + INTERVAL 2 HOUR AS late
+      FROM staged)
+SELECT symbol, hour, count(*) AS update_count, count(*) FILTER (WHERE late) AS late_ticks,
+       max(ingested_at) FILTER (WHERE late) AS last_ingested_at
+FROM t GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+PRICES_AS_OF = f"""
+WITH {STAGED},
+u AS (SELECT * FROM staged WHERE recorded_at <= TIMESTAMP '2026-03-20 18:00:00'),
+l AS (SELECT symbol, max(recorded_at) AS last_time FROM u GROUP BY 1)
+SELECT l.symbol, l.last_time, max(u.price) AS price, count(*) AS ticks_at_last_time
+FROM l JOIN u ON u.symbol = l.symbol AND u.recorded_at = l.last_time
+GROUP BY 1, 2
+"""
+
+SYMBOL_TIME_RANGE = f"""
+WITH {STAGED},
+top AS (SELECT symbol FROM staged GROUP BY 1 ORDER BY count(*) DESC, symbol LIMIT 1)
+SELECT price_id, symbol, recorded_at, price, volume, change_percent
+FROM staged
+WHERE symbol = (SELECT symbol FROM top)
+  AND recorded_at >= TIMESTAMP '2026-03-16 13:00:00' AND recorded_at < TIMESTAMP '2026-03-16 16:00:00'
+ORDER BY recorded_at, price
+"""
