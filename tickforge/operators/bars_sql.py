@@ -12,9 +12,13 @@ AS_OF = "TIMESTAMP '2026-03-30 00:00:00'"
 LOOKBACK_START = f"({AS_OF} - INTERVAL 7 DAY)"
 
 
-def _bars(bucket: str, where: str) -> str:
+def lookback_where(as_of: str = AS_OF) -> str:
+    return f"WHERE recorded_at >= ({as_of} - INTERVAL 7 DAY)"
+
+
+def _bars(bucket: str, where: str, staged_cte: str = STAGED, as_of: str = AS_OF) -> str:
     return f"""
-WITH {STAGED},
+WITH {staged_cte},
 b AS (
   SELECT symbol, date_trunc('{bucket}', recorded_at) AS {bucket},
          first(price ORDER BY recorded_at, price) AS o,
@@ -31,12 +35,17 @@ SELECT symbol, {bucket}, o AS {bucket}_open, h AS {bucket}_high, l AS {bucket}_l
        c AS {bucket}_close, volume, avg_change_percent, update_count, max_volatility_pct,
        CAST(c - o AS DECIMAL(18,4)) AS {bucket}_change,
        {r4('(c - o) * 100 / NULLIF(o, 0)')} AS {bucket}_change_percent,
-       {AS_OF} AS calculated_at
+       {as_of} AS calculated_at
 FROM b
 """
 
 
-HOURLY_BARS = _bars("hour", f"WHERE recorded_at >= {LOOKBACK_START}") + "ORDER BY hour DESC, symbol"
+def hourly_bars_sql(staged_cte: str = STAGED, as_of: str = AS_OF) -> str:
+    """Hourly bars over the 7-day lookback of ``staged_cte``'s ``staged``."""
+    return _bars("hour", lookback_where(as_of), staged_cte, as_of) + "ORDER BY hour DESC, symbol"
+
+
+HOURLY_BARS = hourly_bars_sql()
 
 HOURLY_BARS_BACKFILL = _bars("hour", "")
 

@@ -15,10 +15,13 @@ def daily_quality_sql(
     complete_from: int = 390,
     gap_minutes: float = 5,
     order: str = "ORDER BY date DESC, symbol",
+    staged_cte: str = STAGED,
+    as_of: str = AS_OF,
 ) -> str:
+    """The daily quality report over ``staged_cte``'s ``staged`` rows."""
     gap_us = int(gap_minutes * 60_000_000)
     return f"""
-WITH {STAGED},
+WITH {staged_cte},
 k AS (
   SELECT *, epoch_us(recorded_at)
             - epoch_us(lag(recorded_at) OVER (PARTITION BY symbol ORDER BY recorded_at)) AS gap_us
@@ -43,9 +46,9 @@ SELECT symbol, date, record_count, unique_timestamps, first_record, last_record,
        CASE WHEN max_gap_us > {gap_us} THEN 'GAP_DETECTED' ELSE 'CONTINUOUS' END
          AS continuity_status,
        CASE WHEN large_moves > 0 THEN 'ANOMALY_DETECTED' ELSE 'NORMAL' END AS anomaly_status,
-       CASE WHEN epoch_us({AS_OF}) - epoch_us(last_record) > 3600000000
+       CASE WHEN epoch_us({as_of}) - epoch_us(last_record) > 3600000000
             THEN 'STALE_DATA' ELSE 'FRESH' END AS freshness_status,
-       {AS_OF} AS calculated_at
+       {as_of} AS calculated_at
 FROM d
 {order}
 """

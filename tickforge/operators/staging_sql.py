@@ -30,8 +30,7 @@ VALID_RAW = (
     "AND NOT isnan(price) AND price > 0 AND price < 1e14"
 )
 
-STAGED = f"""
-{RAW_UTC},
+STAGED_FROM_RAW = f"""
 staged AS (
   SELECT md5(symbol || '-' || CAST(ts AS VARCHAR) || '+00') AS price_id,
          symbol,
@@ -51,6 +50,9 @@ staged AS (
   WHERE {VALID_RAW}
 )"""
 
+# Staged ticks of the raw tick table: a ``raw`` CTE, then ``staged``.
+STAGED = f"{RAW_UTC},{STAGED_FROM_RAW}"
+
 STAGE_TICKS = f"WITH {STAGED} SELECT * FROM staged"
 
 QUARANTINE_INVALID_TICKS = f"""
