@@ -22,6 +22,7 @@ from tickforge.operators import audit, bars, quality
 from tickforge.operators.joins import small_side
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.staging import register_staged_view, stage_ticks
+from tickforge.session import enable_checkpoints
 from tickforge.sources.snapshots import publish_next, read_latest
 from tickforge.streaming.bars import merge_by_key
 
@@ -122,11 +123,22 @@ def merge_daily_quality(
         touched.filter(F.col("next_date").isNotNull()).select("symbol", F.col("next_date").alias("date"))
     ).distinct()
     with_prev = neighbours.join(affected, ["symbol", "date"], "left_semi")
-    needed = with_prev.select("symbol", "date").unionByName(
-        with_prev.filter(F.col("prev_date").isNotNull()).select("symbol", F.col("prev_date").alias("date"))
-    ).distinct()
+    # The key sets are small and used twice: materialize them once.
+    enable_checkpoints(stored.sparkSession)
+    keys = (
+        with_prev.select("symbol", "date", F.lit(True).alias("affected"))
+        .unionByName(
+            with_prev.filter(F.col("prev_date").isNotNull()).select(
+                "symbol", F.col("prev_date").alias("date"), F.lit(False).alias("affected")
+            )
+        )
+        .groupBy("symbol", "date")
+        .agg(F.max("affected").alias("affected"))
+        .checkpoint()
+    )
+    affected = keys.filter("affected").select("symbol", "date")
     ticks = all_staged.withColumn("date", F.date_trunc("day", F.col("recorded_at"))).join(
-        small_side(needed), ["symbol", "date"], "left_semi"
+        small_side(keys.select("symbol", "date")), ["symbol", "date"], "left_semi"
     )
     recomputed = quality.daily_quality(ticks.drop("date"), as_of, None, thresholds, ordered=False).join(
         affected, ["symbol", "date"], "left_semi"

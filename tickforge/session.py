@@ -41,3 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickforge/{job}/{uuid.uuid4().hex}"
+
+
+def enable_checkpoints(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint root."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/tickforge/_rdd_checkpoints")
+    return root

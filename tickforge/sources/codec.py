@@ -71,6 +71,19 @@ DECODED_FIELDS = [
     T.StructField("reject_reason", T.StringType()),
 ]
 DECODED = T.StructType(list(MESSAGES.fields) + DECODED_FIELDS)
+# Decoded output column <- record field it is read from.
+_DECODED_SOURCES = [
+    ("symbol", "symbol"),
+    ("timestamp", "event_ms"),
+    ("price", "price"),
+    ("volume", "volume"),
+    ("change", "change"),
+    ("change_percent", "change_percent"),
+    ("open", "open"),
+    ("high", "high"),
+    ("low", "low"),
+    ("prev_close", "prev_close"),
+]
 
 
 class _Malformed(Exception):
@@ -142,19 +155,48 @@ def _read_value(buf: bytes, pos: int, kind: str):
 
 
 def decode_body(buf: bytes, fields: list[tuple[str, str, bool]]) -> dict:
-    """Decode exactly one record from ``buf``; raise when bytes are left over."""
+    """Decode exactly one record from ``buf``; raise when bytes are left over.
+
+    Single-byte varints and union branches (the common case) are read inline;
+    anything longer goes through :func:`_read_varint`.
+    """
     pos = 5
+    end = len(buf)
     out = {}
+    unpack = struct.unpack_from
     for name, kind, optional in fields:
         if optional:
-            branch, pos = _read_varint(buf, pos)
-            if branch == 0:
+            if pos >= end:
+                raise _Malformed
+            b = buf[pos]
+            if b == 0:
                 out[name] = None
+                pos += 1
                 continue
-            if branch != 1:
+            if b == 2:
+                pos += 1
+            else:
+                branch, pos = _read_varint(buf, pos)
+                if branch == 0:
+                    out[name] = None
+                    continue
+                if branch != 1:
+                    raise _Malformed
+        if kind == "double":
+            if pos + 8 > end:
                 raise _Malformed
-        out[name], pos = _read_value(buf, pos, kind)
-    if pos != len(buf):
+            out[name] = unpack("<d", buf, pos)[0]
+            pos += 8
+        elif kind == "long" or kind == "int":
+            if pos < end and buf[pos] < 0x80:
+                b = buf[pos]
+                out[name] = (b >> 1) ^ -(b & 1)
+                pos += 1
+            else:
+                out[name], pos = _read_varint(buf, pos)
+        else:
+            out[name], pos = _read_value(buf, pos, kind)
+    if pos != end:
         raise _Malformed
     return out
 
@@ -186,15 +228,19 @@ def _decode_batches(registered: dict[int, list]):
         for batch in batches:
             values = batch.column("value").to_pylist()
             cols = {n: [] for n in names}
+            append_id, append_reason = cols["schema_id"].append, cols["reject_reason"].append
+            field_lists = [(key, cols[name].append) for key, name in _DECODED_SOURCES]
             for v in values:
                 schema_id, reason, rec = decode_value(v, registered)
-                cols["schema_id"].append(schema_id)
-                cols["reject_reason"].append(reason)
-                rec = rec or {}
-                cols["symbol"].append(rec.get("symbol"))
-                cols["event_ms"].append(rec.get("timestamp"))
-                for n in ("price", "volume", "change", "change_percent", "open", "high", "low", "prev_close"):
-                    cols[n].append(rec.get(n))
+                append_id(schema_id)
+                append_reason(reason)
+                if rec is None:
+                    for _, add in field_lists:
+                        add(None)
+                else:
+                    get = rec.get
+                    for key, add in field_lists:
+                        add(get(key))
             arrays = [batch.column(f.name) for f in MESSAGES.fields]
             types = {
                 "schema_id": pa.int32(),

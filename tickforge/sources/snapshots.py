@@ -47,12 +47,19 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def write_snapshot(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``."""
+    """Write ``df`` as version ``version`` of the table at ``root``.
+
+    With ``partition_by``, rows are first hash-partitioned on those columns so
+    each table partition is written by one task (one file per partition value
+    rather than one per task and value).  Use it for summary tables whose rows
+    per partition value are bounded (bars or quality rows of one day), not for
+    raw ticks.
+    """
     path = snapshot_path(root, version)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
