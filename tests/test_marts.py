@@ -55,6 +55,25 @@ def test_incremental_bars_equal_a_full_rebuild(spark, scale):
     assert rows_of_spark(merged.select(*full.columns)) == rows_of_spark(full)
 
 
+def test_merges_are_idempotent(spark, odd):
+    from tickforge.plans import marts
+    from tickforge.session import run_folder
+    from tickforge.sources.snapshots import read_latest
+
+    raw = tables.read_raw_ticks(spark, odd)
+    new_raw = topic_jobs.backfill_raw_from_topic(spark, odd)
+    for backfill, merge in (
+        (marts.backfill_hourly_bars, mart_jobs.merge_new_hourly_bars),
+        (marts.backfill_daily_quality, mart_jobs.merge_new_daily_quality),
+    ):
+        table = f"{run_folder(spark, 'merge_test')}/t"
+        backfill(raw, table, AS_OF)
+        merge(table, raw, new_raw, AS_OF)
+        once = rows_of_spark(read_latest(spark, table))
+        merge(table, raw, new_raw, AS_OF)
+        assert rows_of_spark(read_latest(spark, table)) == once
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_incremental_quality_equals_a_full_rebuild(spark, scale):
     from .conftest import tables as tables_dir

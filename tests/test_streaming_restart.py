@@ -64,3 +64,40 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
         F.count(F.lit(1)).alias("update_count")
     )
     assert rows_of_spark(got.select("symbol", "hour", "update_count")) == rows_of_spark(want)
+
+
+def test_current_prices_survive_a_restart(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = tables.read_raw_ticks(spark, odd)
+    cut = raw.agg(F.percentile_approx("id", 0.5)).first()[0]
+    raw.filter(F.col("id") <= cut).write.parquet(f"{root}/raw/part=1")
+
+    def run_once():
+        stream = spark.readStream.schema(tables.RAW_TICKS).parquet(f"{root}/raw/*")
+        stream_bars.start_latest_prices(stage_ticks(stream), f"{root}/prices", f"{root}/ck").awaitTermination()
+
+    run_once()
+    raw.filter((F.col("id") > cut) | F.col("id").isNull()).write.parquet(f"{root}/raw/part=2")
+    run_once()
+    run_once()
+    got = read_latest(spark, f"{root}/prices").drop("ingested_at")
+    order = F.struct("recorded_at", "price")
+    want = stage_ticks(raw).groupBy("symbol").agg(
+        F.max_by("recorded_at", order).alias("last_time"),
+        F.max_by("price", order).alias("price"),
+        F.count(F.lit(1)).alias("updates"),
+    )
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_publishing_a_batch_twice_leaves_one_copy(spark, odd):
+    from tickforge.plans import publish
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages, rejected = publish.quote_messages(tables.read_quotes(spark, odd), tables.read_instruments(spark, odd))
+    publish.write_message_folder(messages, f"{root}/topic", batch_id="b1")
+    publish.write_message_folder(messages, f"{root}/topic", batch_id="b1")
+    stored = spark.read.parquet(f"{root}/topic")
+    assert stored.count() == messages.count()
+    quotes = tables.read_quotes(spark, odd).count()
+    assert messages.count() + rejected.count() == quotes

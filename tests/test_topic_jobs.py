@@ -161,3 +161,21 @@ def test_stream_publish_equals_batch_publish(spark, sf001):
     streamed = stream_jobs.stream_publish_ticks(spark, sf001)
     batch = topic_jobs.publish_ticks(spark, sf001)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_bounded_state_deduplication(spark, sf001):
+    import tempfile
+
+    from tickforge.sources.codec import registered_tick_schemas
+    from tickforge.streaming import ingest as stream_ingest
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    registered = registered_tick_schemas(tables.read_wire_schemas(spark, sf001))
+    raw = stream_ingest.raw_tick_stream(
+        tables.stream_table(spark, sf001, "tick_messages", tables.MESSAGES), registered
+    )
+    q = stream_ingest.start_drop_replays(raw, f"{root}/out", f"{root}/ck", watermark="3650 days")
+    q.awaitTermination()
+    kept = spark.read.parquet(f"{root}/out")
+    keys = topic_jobs.backfill_raw_from_topic(spark, sf001).select("symbol", "timestamp").distinct().count()
+    assert kept.count() == keys

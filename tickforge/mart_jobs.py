@@ -75,40 +75,47 @@ def _new_raw_rows(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
+def merge_new_hourly_bars(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> int:
+    """Merge the bars ``new_raw`` touches into the bars table at ``table``
+    (rows of ``new_raw`` are assumed to be in ``raw`` already or alongside it);
+    writes and returns the next snapshot version."""
+    spark = raw.sparkSession
+    all_staged = stage_ticks(raw.unionByName(new_raw))
+    merged = marts.merge_hourly_bars(read_latest(spark, table), all_staged, stage_ticks(new_raw), as_of)
+    return publish_next(merged.withColumn("day", F.to_date("hour")), table, partition_by=["day"])
+
+
+def merge_new_daily_quality(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> int:
+    """Merge the symbol-days ``new_raw`` affects into the quality table."""
+    spark = raw.sparkSession
+    all_staged = stage_ticks(raw.unionByName(new_raw))
+    merged = marts.merge_daily_quality(read_latest(spark, table), all_staged, stage_ticks(new_raw), as_of)
+    return publish_next(merged.withColumn("day", F.to_date("date")), table, partition_by=["day"])
+
+
 def incremental_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Backfill bars over the raw table, then merge the topic's new ticks in,
-    twice (the second merge must change nothing)."""
+    """Backfill bars over the raw table, then merge in the bars the topic's
+    newly ingested ticks touch."""
     use_utc(spark)
     as_of = resolve_as_of(spark, as_of)
     root = run_folder(spark, "incremental_hourly_bars")
     raw = tables.read_raw_ticks(spark, tables_dir)
     table = f"{root}/hourly_bars"
     marts.backfill_hourly_bars(raw, table, as_of)
-    new_raw = _new_raw_rows(spark, tables_dir, root)
-    all_staged = stage_ticks(raw.unionByName(new_raw))
-    new_staged = stage_ticks(new_raw)
-    for _ in range(2):
-        stored = read_latest(spark, table)
-        merged = marts.merge_hourly_bars(stored, all_staged, new_staged, as_of)
-        publish_next(merged.withColumn("day", F.to_date("hour")), table, partition_by=["day"])
+    merge_new_hourly_bars(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
     return read_latest(spark, table).drop("day")
 
 
 def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Backfill the quality table, then merge the topic's new ticks in, twice."""
+    """Backfill the quality table, then merge in the symbol-days the topic's
+    newly ingested ticks affect."""
     use_utc(spark)
     as_of = resolve_as_of(spark, as_of)
     root = run_folder(spark, "incremental_daily_quality")
     raw = tables.read_raw_ticks(spark, tables_dir)
     table = f"{root}/daily_quality"
     marts.backfill_daily_quality(raw, table, as_of)
-    new_raw = _new_raw_rows(spark, tables_dir, root)
-    all_staged = stage_ticks(raw.unionByName(new_raw))
-    new_staged = stage_ticks(new_raw)
-    for _ in range(2):
-        stored = read_latest(spark, table)
-        merged = marts.merge_daily_quality(stored, all_staged, new_staged, as_of)
-        publish_next(merged.withColumn("day", F.to_date("date")), table, partition_by=["day"])
+    merge_new_daily_quality(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
     return read_latest(spark, table).drop("day")
 
 

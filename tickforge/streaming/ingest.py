@@ -92,17 +92,30 @@ def start_staging(
 
 
 def start_drop_replays(
-    raw_stream: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = CATCH_UP
+    raw_stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: Trigger = CATCH_UP,
+    watermark: str | None = None,
 ) -> StreamingQuery:
     """Keep the first arriving copy of each (symbol, event time).
 
     Streaming deduplication keeps the seen keys in the checkpointed state
-    store, across micro-batches and restarts.  There is no watermark, so no
-    tick is dropped for lateness and the state grows with the distinct ticks.
+    store, across micro-batches and restarts.  Without ``watermark`` no tick
+    is dropped for lateness and the state grows with the distinct ticks.
+    With ``watermark`` (e.g. ``'3 days'``) keys are forgotten once the event
+    time watermark passes them, which bounds the state; replays arriving
+    within that delay are still removed, and ticks later than the watermark
+    are dropped by Spark.
     """
+    if watermark:
+        deduplicated = raw_stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(
+            ["symbol", "timestamp"]
+        )
+    else:
+        deduplicated = raw_stream.dropDuplicates(["symbol", "timestamp"])
     writer = (
-        raw_stream.dropDuplicates(["symbol", "timestamp"])
-        .writeStream.format("parquet")
+        deduplicated.writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", f"{checkpoint}/deduplicated")
     )
