@@ -58,7 +58,6 @@ def test_incremental_bars_equal_a_full_rebuild(spark, scale):
 def test_merges_are_idempotent(spark, odd):
     from tickforge.plans import marts
     from tickforge.session import run_folder
-    from tickforge.sources.snapshots import read_latest
 
     raw = tables.read_raw_ticks(spark, odd)
     new_raw = topic_jobs.backfill_raw_from_topic(spark, odd)
@@ -69,9 +68,9 @@ def test_merges_are_idempotent(spark, odd):
         table = f"{run_folder(spark, 'merge_test')}/t"
         backfill(raw, table, AS_OF)
         merge(table, raw, new_raw, AS_OF)
-        once = rows_of_spark(read_latest(spark, table))
+        once = rows_of_spark(spark.read.parquet(table))
         merge(table, raw, new_raw, AS_OF)
-        assert rows_of_spark(read_latest(spark, table)) == once
+        assert rows_of_spark(spark.read.parquet(table)) == once
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -58,7 +58,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
     assert raw.count() + dead.count() == all_messages.count()
     assert raw.select("id").distinct().count() == raw.count()
 
-    got = read_latest(spark, f"{root}/bars").drop("calculated_at")
+    got = stream_bars.read_bars(spark, f"{root}/bars").drop("calculated_at")
     staged = stage_ticks(raw)
     want = staged.groupBy("symbol", F.date_trunc("hour", "recorded_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("update_count")

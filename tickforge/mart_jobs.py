@@ -15,7 +15,6 @@ from tickforge.operators.staging import stage_ticks
 from tickforge.plans import ingest, marts
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
-from tickforge.sources.snapshots import publish_next, read_latest
 from tickforge.stream_jobs import run_ingestion
 from tickforge.topic_jobs import STANDARD_LOAD_TIME
 
@@ -37,17 +36,17 @@ def refresh_marts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def hourly_bars_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Backfill hourly bars over all history into a table partitioned by day."""
     use_utc(spark)
-    root = f"{run_folder(spark, 'hourly_bars_backfill')}/hourly_bars"
-    marts.backfill_hourly_bars(tables.read_raw_ticks(spark, tables_dir), root, resolve_as_of(spark, as_of))
-    return read_latest(spark, root).drop("day")
+    path = f"{run_folder(spark, 'hourly_bars_backfill')}/hourly_bars"
+    marts.backfill_hourly_bars(tables.read_raw_ticks(spark, tables_dir), path, resolve_as_of(spark, as_of))
+    return spark.read.parquet(path).drop("day")
 
 
 def daily_quality_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Backfill the daily quality table over all history, partitioned by date."""
     use_utc(spark)
-    root = f"{run_folder(spark, 'daily_quality_backfill')}/daily_quality"
-    marts.backfill_daily_quality(tables.read_raw_ticks(spark, tables_dir), root, resolve_as_of(spark, as_of))
-    return read_latest(spark, root).drop("day")
+    path = f"{run_folder(spark, 'daily_quality_backfill')}/daily_quality"
+    marts.backfill_daily_quality(tables.read_raw_ticks(spark, tables_dir), path, resolve_as_of(spark, as_of))
+    return spark.read.parquet(path).drop("day")
 
 
 def compact_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,22 +74,15 @@ def _new_raw_rows(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
-def merge_new_hourly_bars(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> int:
-    """Merge the bars ``new_raw`` touches into the bars table at ``table``
-    (rows of ``new_raw`` are assumed to be in ``raw`` already or alongside it);
-    writes and returns the next snapshot version."""
-    spark = raw.sparkSession
-    all_staged = stage_ticks(raw.unionByName(new_raw))
-    merged = marts.merge_hourly_bars(read_latest(spark, table), all_staged, stage_ticks(new_raw), as_of)
-    return publish_next(merged.withColumn("day", F.to_date("hour")), table, partition_by=["day"])
+def merge_new_hourly_bars(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
+    """Merge the bars ``new_raw``'s ticks touch into the bars table at
+    ``table``, recomputing them over ``raw`` and ``new_raw`` together."""
+    marts.merge_bars(table, stage_ticks(raw.unionByName(new_raw)), stage_ticks(new_raw), as_of)
 
 
-def merge_new_daily_quality(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> int:
-    """Merge the symbol-days ``new_raw`` affects into the quality table."""
-    spark = raw.sparkSession
-    all_staged = stage_ticks(raw.unionByName(new_raw))
-    merged = marts.merge_daily_quality(read_latest(spark, table), all_staged, stage_ticks(new_raw), as_of)
-    return publish_next(merged.withColumn("day", F.to_date("date")), table, partition_by=["day"])
+def merge_new_daily_quality(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
+    """Merge the symbol-days ``new_raw``'s ticks affect into the quality table."""
+    marts.merge_quality(table, stage_ticks(raw.unionByName(new_raw)), stage_ticks(new_raw), as_of)
 
 
 def incremental_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -103,7 +95,7 @@ def incremental_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) ->
     table = f"{root}/hourly_bars"
     marts.backfill_hourly_bars(raw, table, as_of)
     merge_new_hourly_bars(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
-    return read_latest(spark, table).drop("day")
+    return spark.read.parquet(table).drop("day")
 
 
 def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -116,7 +108,7 @@ def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None)
     table = f"{root}/daily_quality"
     marts.backfill_daily_quality(raw, table, as_of)
     merge_new_daily_quality(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
-    return read_latest(spark, table).drop("day")
+    return spark.read.parquet(table).drop("day")
 
 
 def hourly_bars_after_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

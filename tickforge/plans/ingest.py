@@ -16,10 +16,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.functions.time import as_timestamp
+from tickforge.operators.joins import small_side
+from tickforge.sources.partitioned import merge_into_partitions
 from tickforge.sources.codec import decode_messages, registered_tick_schemas
-from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, TICK_SUBJECT
+from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, RAW_TICKS, TICK_SUBJECT
+
+RAW_WITH_DATE = T.StructType(list(RAW_TICKS.fields) + [T.StructField("event_date", T.DateType())])
 
 ID_BASE = 1 << 62
 PARTITION_SHIFT = 48
@@ -95,9 +100,22 @@ def upsert_by_id(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Existing rows whose id the batch does not hold, plus every batch row.
 
     A batch row replaces the existing row with the same id; merging the same
-    batch again, or part of it, changes nothing.  The anti join shuffles both
-    sides on ``id`` (a unique key, so no key is hot).
+    batch again, or part of it, changes nothing.  The batch's ids are
+    broadcast when their count is proven small, so the existing table is not
+    shuffled; otherwise both sides shuffle on the unique ``id``.
     """
-    batch_ids = batch.select("id")
-    kept = existing.join(batch_ids, "id", "left_anti")
+    kept = existing.join(small_side(batch.select("id")), "id", "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS))
+
+
+def merge_raw_by_id(batch: DataFrame, table_path: str) -> None:
+    """Merge raw rows into a raw table laid out by ``event_date``.
+
+    A message always carries the same event time, so a re-delivered row lands
+    in the same event date as its first copy: only the batch's event dates
+    are read and rewritten.
+    """
+    rows = batch.select(*RAW_COLUMNS).withColumn("event_date", F.to_date(F.col("timestamp")))
+    merge_into_partitions(
+        rows, table_path, ["id"], "event_date", schema=RAW_WITH_DATE, cluster_by=["symbol", "timestamp"]
+    )

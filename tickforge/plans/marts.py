@@ -23,8 +23,8 @@ from tickforge.operators.joins import small_side
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.staging import register_staged_view, stage_ticks
 from tickforge.session import enable_checkpoints
+from tickforge.sources.partitioned import merge_into_partitions, write_partitioned
 from tickforge.sources.snapshots import publish_next, read_latest
-from tickforge.streaming.bars import merge_by_key
 
 
 @dataclass
@@ -62,28 +62,28 @@ def refresh_summary(spark, result: RefreshResult, as_of) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def backfill_hourly_bars(raw: DataFrame, table_root: str, as_of) -> int:
-    """Hourly bars over all history, written partitioned by day."""
+def backfill_hourly_bars(raw: DataFrame, table_path: str, as_of) -> None:
+    """Hourly bars over all history, written partitioned by ``day``."""
     staged = stage_ticks(raw)
     out = bars.hourly_bars_unordered(staged, as_of, None).withColumn("day", F.to_date("hour"))
-    return publish_next(out, table_root, partition_by=["day"])
+    write_partitioned(out, table_path, "day")
 
 
-def backfill_daily_quality(raw: DataFrame, table_root: str, as_of, thresholds=QualityThresholds()) -> int:
-    """Daily quality over all history, written partitioned by date."""
+def backfill_daily_quality(raw: DataFrame, table_path: str, as_of, thresholds=QualityThresholds()) -> None:
+    """Daily quality over all history, written partitioned by ``day``."""
     staged = stage_ticks(raw)
     out = quality.daily_quality(staged, as_of, None, thresholds, ordered=False).withColumn(
         "day", F.to_date("date")
     )
-    return publish_next(out, table_root, partition_by=["day"])
+    write_partitioned(out, table_path, "day")
 
 
 def _touched(new_staged: DataFrame, bucket: str, name: str) -> DataFrame:
     return new_staged.select("symbol", F.date_trunc(bucket, F.col("recorded_at")).alias(name)).distinct()
 
 
-def merge_hourly_bars(stored: DataFrame, all_staged: DataFrame, new_staged: DataFrame, as_of) -> DataFrame:
-    """Stored bars with every bar a new tick touches recomputed from all ticks.
+def touched_bars(all_staged: DataFrame, new_staged: DataFrame, as_of) -> DataFrame:
+    """Every bar a new tick touches, recomputed from all ticks.
 
     Only the touched (symbol, hour) keys are recomputed: the staged ticks are
     semi-joined to them first (the key set is as small as the new input), so
@@ -93,18 +93,17 @@ def merge_hourly_bars(stored: DataFrame, all_staged: DataFrame, new_staged: Data
     ticks = all_staged.withColumn("hour", F.date_trunc("hour", F.col("recorded_at"))).join(
         small_side(touched), ["symbol", "hour"], "left_semi"
     )
-    recomputed = bars.hourly_bars_unordered(ticks.drop("hour"), as_of, None)
-    return merge_by_key(stored.select(*recomputed.columns), recomputed, ["symbol", "hour"])
+    return bars.hourly_bars_unordered(ticks.drop("hour"), as_of, None)
 
 
-def merge_daily_quality(
+def affected_quality(
     stored: DataFrame,
     all_staged: DataFrame,
     new_staged: DataFrame,
     as_of,
     thresholds: QualityThresholds = QualityThresholds(),
 ) -> DataFrame:
-    """Stored quality rows with every symbol-day new ticks affect recomputed.
+    """Quality rows of every symbol-day new ticks affect, recomputed.
 
     A new tick changes its own day and, through the gap of the symbol's next
     tick, the next day that has ticks.  Those days are recomputed from all
@@ -140,10 +139,24 @@ def merge_daily_quality(
     ticks = all_staged.withColumn("date", F.date_trunc("day", F.col("recorded_at"))).join(
         small_side(keys.select("symbol", "date")), ["symbol", "date"], "left_semi"
     )
-    recomputed = quality.daily_quality(ticks.drop("date"), as_of, None, thresholds, ordered=False).join(
+    return quality.daily_quality(ticks.drop("date"), as_of, None, thresholds, ordered=False).join(
         affected, ["symbol", "date"], "left_semi"
     )
-    return merge_by_key(stored.select(*recomputed.columns), recomputed, ["symbol", "date"])
+
+
+def merge_bars(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as_of) -> None:
+    """Recompute the bars new ticks touch and merge them into the bars table
+    (partitioned by ``day``); only the touched days are rewritten."""
+    changed = touched_bars(all_staged, new_staged, as_of).withColumn("day", F.to_date("hour"))
+    merge_into_partitions(changed, table_path, ["symbol", "hour"], "day")
+
+
+def merge_quality(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as_of) -> None:
+    """Recompute the symbol-days new ticks affect and merge them into the
+    quality table (partitioned by ``day``)."""
+    stored = all_staged.sparkSession.read.parquet(table_path).select("symbol", "date")
+    changed = affected_quality(stored, all_staged, new_staged, as_of).withColumn("day", F.to_date("date"))
+    merge_into_partitions(changed, table_path, ["symbol", "date"], "day")
 
 
 def bars_touched_by_late_ticks(staged: DataFrame, grace: str = "1 hour") -> DataFrame:

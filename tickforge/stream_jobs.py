@@ -92,7 +92,7 @@ def stream_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = stream_ingest.raw_tick_stream(_topic_stream(spark, tables_dir), _registered(spark, tables_dir))
     q = stream_bars.start_hourly_bars(stage_ticks(raw), f"{root}/hourly_bars", f"{root}/_checkpoints")
     q.awaitTermination()
-    return read_latest(spark, f"{root}/hourly_bars")
+    return stream_bars.read_bars(spark, f"{root}/hourly_bars")
 
 
 def stream_hourly_bars_watermarked(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:

@@ -2,11 +2,18 @@
 
 Both are streaming aggregations whose state lives in the checkpointed state
 store.  In *update* mode each micro-batch emits only the keys it changed, and
-``foreachBatch`` merges them into a table kept as versioned snapshots
+``foreachBatch`` merges them into the table by key, so a batch replayed after
+a failure writes the same rows again and a restart never applies a batch
+twice.
+
+The current-price table (one row per symbol) is kept as versioned snapshots
 (:mod:`tickforge.sources.snapshots`): version ``n`` is version ``n-1`` with
-the changed keys replaced.  The version number is the micro-batch id, so a
-batch replayed after a failure rewrites the same version, and a restart never
-applies a batch twice.
+the changed symbols replaced, and the version number is the micro-batch id.
+
+The bars table is partitioned by day and merged per micro-batch with
+dynamic partition overwrite of the touched days only
+(:mod:`tickforge.sources.partitioned`), so a batch costs what it touches, not
+the size of the history.
 
 A bounded-lateness variant (:func:`start_watermarked_bars`) emits each bar
 once when its hour closes, in append mode, and drops ticks later than the
@@ -20,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.functions.numeric import DEC, mean4, percent_change4
+from tickforge.sources.partitioned import merge_into_partitions
 from tickforge.sources.snapshots import complete_versions, read_latest, snapshot_path, write_snapshot
 from tickforge.streaming.ingest import CATCH_UP, Trigger
 
@@ -84,24 +92,37 @@ def _snapshot_merger(table_root: str, keys: list[str], finish):
     return merge
 
 
+def _bar_partition_merger(table_path: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = _finish_bars(batch, F.current_timestamp()).withColumn("day", F.to_date("hour"))
+        merge_into_partitions(changed, table_path, ["symbol", "hour"], "day")
+
+    return merge
+
+
 def start_hourly_bars(
-    staged_stream: DataFrame, table_root: str, checkpoint: str, trigger: Trigger = CATCH_UP
+    staged_stream: DataFrame, table_path: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Maintain hourly bars from a staged tick stream, late ticks included.
 
-    ``calculated_at`` is the time of the micro-batch that last changed the bar.
+    Each micro-batch rewrites only the day partitions of the bars it changed
+    (a late tick touches its own day); ``calculated_at`` is the time of the
+    micro-batch that last changed the bar.
     """
     state = bar_state(staged_stream)
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/hourly_bars")
-        .foreachBatch(
-            _snapshot_merger(table_root, ["symbol", "hour"], lambda b: _finish_bars(b, F.current_timestamp()))
-        )
+        .foreachBatch(_bar_partition_merger(table_path))
     )
     return trigger.apply(writer).start()
 
 
+def read_bars(spark, table_path: str) -> DataFrame:
+    """The maintained bars table (without its ``day`` partition column)."""
+    return spark.read.parquet(table_path).drop("day")
+
+
 def start_watermarked_bars(
     staged_stream: DataFrame,
     out_path: str,

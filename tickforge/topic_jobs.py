@@ -13,7 +13,7 @@ from tickforge.plans import ingest, publish
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
 from tickforge.sources.codec import registered_tick_schemas
-from tickforge.sources.snapshots import publish_next, read_latest
+from tickforge.plans.marts import compact_raw_ticks
 from tickforge.sources.topic import read_message_folder
 
 # Load time stamped on raw rows rebuilt from the topic when none is given:
@@ -162,22 +162,22 @@ def backfill_raw_from_topic(spark: SparkSession, tables_dir: str, load_time=STAN
 
 
 def upsert_raw_by_offset(spark: SparkSession, tables_dir: str, load_time=STANDARD_LOAD_TIME) -> DataFrame:
-    """Merge the topic's ticks into the raw table by position id, twice.
+    """Merge the topic's ticks into the raw table by position id.
 
-    The second merge of the same batch must leave the table unchanged; the
-    merged table is written as a new snapshot each time.
+    The raw table is kept in the event-date layout; a merge rewrites only the
+    event dates the batch touches.  The batch is merged twice to show that a
+    re-delivered batch changes nothing.
     """
     use_utc(spark)
     root = run_folder(spark, "upsert_raw_by_offset")
-    existing = tables.read_raw_ticks(spark, tables_dir)
+    table = f"{root}/raw_ticks"
+    compact_raw_ticks(tables.read_raw_ticks(spark, tables_dir), table)
     batch = ingest.backfill_raw_from_topic(
         tables.read_messages(spark, tables_dir),
         tables.read_wire_schemas(spark, tables_dir),
         load_time,
         out_path=f"{root}/batch",
     )
-    table = f"{root}/raw_ticks"
-    publish_next(ingest.upsert_by_id(existing, batch), table)
-    merged = read_latest(spark, table, tables.RAW_TICKS)
-    publish_next(ingest.upsert_by_id(merged, batch), table)
-    return read_latest(spark, table, tables.RAW_TICKS)
+    for _ in range(2):
+        ingest.merge_raw_by_id(batch, table)
+    return spark.read.schema(tables.RAW_TICKS).parquet(table).select(*tables.RAW_COLUMNS)
