@@ -41,6 +41,8 @@ CASES = {
     "staging_reconciliation": (jobs.staging_reconciliation, audit_sql.STAGING_RECONCILIATION),
     "ingest_rate_by_minute": (jobs.ingest_rate_by_minute, audit_sql.INGEST_RATE_BY_MINUTE),
     "price_change": (jobs.price_change, enrich_sql.PRICE_CHANGE),
+    "daily_bars_from_hourly": (jobs.daily_bars_from_hourly, bars_sql.DAILY_BARS),
+    "busiest_symbols_daily": (jobs.busiest_symbols_daily, quality_sql.BUSIEST_SYMBOLS_DAILY),
 }
 
 

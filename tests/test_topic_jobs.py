@@ -104,12 +104,13 @@ def test_stream_ingest_equals_batch_backfill(spark, sf001):
     assert dead.filter(F.col("reject_reason").isNull()).count() == 0
 
 
-def test_upsert_is_idempotent_and_keeps_every_id(spark, sf001):
-    merged = topic_jobs.upsert_raw_by_offset(spark, sf001)
-    raw = tables.read_raw_ticks(spark, sf001)
-    batch = topic_jobs.backfill_raw_from_topic(spark, sf001)
-    assert merged.count() == raw.count() + batch.count()
+def test_upsert_is_idempotent_and_keeps_every_id(spark, odd):
+    merged = topic_jobs.upsert_raw_by_offset(spark, odd)
+    raw = tables.read_raw_ticks(spark, odd)
+    batch = topic_jobs.backfill_raw_from_topic(spark, odd)
     assert merged.select("id").distinct().count() == merged.count()
+    kept = raw.join(batch.select("id"), "id", "left_anti")
+    assert rows_of_spark(merged) == rows_of_spark(kept.unionByName(batch))
 
 
 def test_stream_staging_equals_batch_staging(spark, sf001):

@@ -122,6 +122,14 @@ def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.daily_bars(staged_ticks(spark, tables_dir))
 
 
+def daily_bars_from_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Daily bars rolled up from the full-history hourly bars (bars are
+    mergeable, so the daily mart can be built from the bars table alone)."""
+    staged = staged_ticks(spark, tables_dir)
+    hourly = bars.hourly_bars_unordered(staged, resolve_as_of(spark, as_of), None)
+    return bars.daily_bars_from_hourly(hourly)
+
+
 def hour_over_hour_change(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each hourly bar's close against the previous bar's close."""
     staged = staged_ticks(spark, tables_dir)
@@ -179,6 +187,11 @@ def quality_status_summary(spark: SparkSession, tables_dir: str, as_of=None) ->
     return quality.quality_status_summary(report)
 
 
+def busiest_symbols_daily(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per day, the ten symbols with the most staged ticks and their share."""
+    return quality.busiest_symbols_daily(staged_ticks(spark, tables_dir), top)
+
+
 def tick_gaps(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Time since each tick's predecessor over the lookback."""
     staged = staged_ticks(spark, tables_dir)

@@ -315,3 +315,25 @@ def unknown_symbols(staged: DataFrame, instruments: DataFrame) -> DataFrame:
 def gap_seconds_column():
     """Expression for a tick's gap in seconds from ``prev_recorded_at``."""
     return seconds_between(F.col("recorded_at"), F.col("prev_recorded_at"))
+
+
+def busiest_symbols_daily(staged: DataFrame, top: int = 10) -> DataFrame:
+    """Per UTC day, the ``top`` symbols by staged ticks, with their share.
+
+    A skew monitor: a symbol with a large share of a day's ticks is the one
+    that crowds its topic partition and its tasks.  Counts are one partial
+    aggregate per (symbol, day); the ranking window runs over those counts
+    (one row per symbol and day), partitioned by day.
+    """
+    per_symbol = staged.groupBy("symbol", F.date_trunc("day", F.col("recorded_at")).alias("date")).agg(
+        F.count(F.lit(1)).alias("ticks")
+    )
+    by_day = Window.partitionBy("date")
+    ranked = per_symbol.select(
+        "date",
+        F.row_number().over(by_day.orderBy(F.col("ticks").desc(), F.col("symbol"))).alias("rank"),
+        "symbol",
+        "ticks",
+        (F.col("ticks") / F.sum("ticks").over(by_day)).alias("share"),
+    )
+    return ranked.filter(F.col("rank") <= top)

@@ -176,3 +176,14 @@ FROM staged
 WHERE symbol NOT IN (SELECT symbol FROM instruments)
 GROUP BY symbol
 """
+
+BUSIEST_SYMBOLS_DAILY = f"""
+WITH {STAGED},
+c AS (SELECT symbol, date_trunc('day', recorded_at) AS date, count(*) AS ticks FROM staged GROUP BY 1, 2),
+r AS (
+  SELECT date, row_number() OVER (PARTITION BY date ORDER BY ticks DESC, symbol) AS rank, symbol, ticks,
+         ticks / sum(ticks) OVER (PARTITION BY date) AS share
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 10
+"""
