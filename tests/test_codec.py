@@ -1,4 +1,7 @@
-"""The framed Avro codec: golden bytes, every reject reason, and round trips."""
+"""The framed Avro codec: golden bytes, every reject reason, and round trips.
+
+The ticks and the malformed, truncated or mis-framed message values below are
+made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,5 +1,7 @@
 """Hand-built cases for staging, bars and the quality report: thresholds,
-ties, NULLs, midnight, replays and out-of-window ticks."""
+ties, NULLs, midnight, replays and out-of-window ticks.
+
+All symbols, prices and times below are made up for the tests."""
 
 from __future__ import annotations
 
