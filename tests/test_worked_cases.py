@@ -229,3 +229,13 @@ def test_gaps_and_sessions_across_hour_buckets(spark):
         for r in coverage_sessions(df).collect()
     )
     assert sessions == [("S", "09:58", 3, 3.0), ("S", "13:00", 2, 5.0), ("T", "13:05", 1, 0.0)]
+
+
+def test_quality_does_not_depend_on_the_window_bucket(spark):
+    from tests.conftest import tables
+    from tickforge import jobs
+
+    staged = jobs.stage_ticks(spark, tables("odd"))
+    by_hour = daily_quality(staged, "2026-03-30 00:00:00", None, ordered=False)
+    by_minute = daily_quality(staged, "2026-03-30 00:00:00", None, ordered=False, bucket="minute")
+    assert by_hour.exceptAll(by_minute).count() == 0 and by_minute.exceptAll(by_hour).count() == 0

@@ -62,8 +62,8 @@ class QualityThresholds:
     stale_hours: float = 1
 
 
-def _hourly_summary(staged: DataFrame, move_pct: float) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("recorded_at"))
+def _hourly_summary(staged: DataFrame, move_pct: float, bucket: str = "hour") -> DataFrame:
+    hour = F.date_trunc(bucket, F.col("recorded_at"))
     w = Window.partitionBy("symbol", "hour").orderBy("recorded_at")
     prev = F.lag("recorded_at").over(w)
     ticks = (
@@ -93,6 +93,7 @@ def daily_quality(
     lookback: str | None = "7 days",
     thresholds: QualityThresholds = QualityThresholds(),
     ordered: bool = True,
+    bucket: str = "hour",
 ) -> DataFrame:
     """The daily quality report over ticks at or after ``as_of - lookback``.
 
@@ -103,9 +104,14 @@ def daily_quality(
     when any tick's ``|change_percent|`` exceeds ``move_pct``; freshness
     STALE_DATA when the day's last tick is more than ``stale_hours`` before
     ``as_of``.  Rows are ordered newest day first, then symbol.
+
+    ``bucket`` is the time slice the tick-level window runs over ('hour' by
+    default; 'minute' spreads a burst where one symbol-hour holds a large
+    share of all ticks over sixty times more tasks).  Any bucket up to a day
+    gives the same report.
     """
     t = thresholds
-    hourly = _hourly_summary(in_lookback(staged, as_of, lookback), t.move_pct)
+    hourly = _hourly_summary(in_lookback(staged, as_of, lookback), t.move_pct, bucket)
     ws = Window.partitionBy("symbol").orderBy("hour")
     cross_gap = micros_between(F.col("first_record"), F.lag("last_record").over(ws))
     hourly = hourly.withColumn(

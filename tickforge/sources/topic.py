@@ -29,14 +29,25 @@ class KafkaTopic:
     topic: str = TICK_TOPIC
     options: dict = field(default_factory=dict)
 
-    def read_stream(self, spark: SparkSession, max_offsets_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream, from the earliest retained offset on first start."""
+    def read_stream(
+        self,
+        spark: SparkSession,
+        max_offsets_per_trigger: int | None = None,
+        min_partitions: int | None = None,
+    ) -> DataFrame:
+        """The topic as a stream, from the earliest retained offset on first start.
+
+        Messages are keyed by symbol, so the busiest symbol crowds one topic
+        partition.  ``min_partitions`` (default: the cluster's default
+        parallelism) makes Spark split large topic partitions into several
+        offset ranges, so one hot partition is decoded by many tasks.
+        """
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", self.topic)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
+            .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -44,14 +55,16 @@ class KafkaTopic:
             reader = reader.option(k, v)
         return reader.load().select(*[F.col(f.name) for f in MESSAGES.fields])
 
-    def read_batch(self, spark: SparkSession) -> DataFrame:
-        """Every retained message, earliest to latest offset, as one batch."""
+    def read_batch(self, spark: SparkSession, min_partitions: int | None = None) -> DataFrame:
+        """Every retained message, earliest to latest offset, as one batch
+        (large topic partitions split as in :meth:`read_stream`)."""
         reader = (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", self.topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         )
         for k, v in self.options.items():
             reader = reader.option(k, v)
