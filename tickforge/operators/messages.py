@@ -116,11 +116,13 @@ def ingest_reject_counts(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_health_hourly(decoded: DataFrame, late_after_ms: int = 3_600_000) -> DataFrame:
-    """Per broker hour: messages, counts by outcome, and late accepted ticks."""
+    """Per broker hour: messages, counts by outcome, and late accepted ticks
+    (event time more than ``late_after_ms`` before the broker timestamp,
+    compared in microseconds)."""
     o = outcome(F.col("reject_reason"))
     late = (
         F.col("reject_reason").isNull()
-        & ((F.unix_millis(F.col("timestamp")) - F.col("event_ms")) > late_after_ms)
+        & ((F.unix_micros(F.col("timestamp")) - F.col("event_ms") * 1000) > late_after_ms * 1000)
     )
     return decoded.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),

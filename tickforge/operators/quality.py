@@ -23,8 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.keys import micros_between, seconds_between
-from tickforge.functions.numeric import DEC, DEC2, mean4, round_dec
+from tickforge.functions.keys import micros_between
+from tickforge.functions.numeric import DEC, DEC2, round_dec
 from tickforge.functions.time import as_timestamp, interval_micros
 from tickforge.operators.bars import in_lookback
 
@@ -318,11 +318,6 @@ def unknown_symbols(staged: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def gap_seconds_column():
-    """Expression for a tick's gap in seconds from ``prev_recorded_at``."""
-    return seconds_between(F.col("recorded_at"), F.col("prev_recorded_at"))
-
-
 def busiest_symbols_daily(staged: DataFrame, top: int = 10) -> DataFrame:
     """Per UTC day, the ``top`` symbols by staged ticks, with their share.
 

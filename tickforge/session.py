@@ -49,3 +49,25 @@ def enable_checkpoints(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/tickforge/_rdd_checkpoints")
     return root
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of the input (a tick aggregation shrinks well below that, so tasks fit in
+    executor memory without spilling); adaptive execution then coalesces
+    small partitions and splits skewed join partitions at run time.  Apply
+    with ``SparkSession.builder.config(map=...)`` or ``spark.conf.set``.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
