@@ -98,39 +98,47 @@ def coverage_sessions(staged: DataFrame, gap: str = "5 minutes", bucket: str = "
     """Continuous coverage runs per symbol, broken where a gap exceeds ``gap``.
 
     Each tick whose gap exceeds the limit (or that is the symbol's first)
-    starts a session.  Sessions are numbered per symbol by a running count of
-    starts: within a bucket by a window, across buckets by adding the starts
-    of all earlier buckets (a running sum over the small per-bucket summary).
-    The sessions are then a plain ``groupBy`` on (symbol, number), with
-    partial aggregation, so a long session spread over many tasks is fine.
+    starts a session, and sessions are numbered per symbol by a running count
+    of starts.  One window pass per (symbol, bucket) gives each tick its
+    in-bucket start flag and running count; a per-bucket summary (one row per
+    symbol and bucket) decides whether the bucket's first tick starts a
+    session and adds the starts of all earlier buckets.  The sessions are
+    then a plain ``groupBy`` on (symbol, number), with partial aggregation, so
+    a long session spread over many tasks is fine.
     """
     limit = interval_micros(gap)
-    with_prev = with_previous_time(staged.select("symbol", "recorded_at"), bucket)
-    starts = with_prev.withColumn(
-        "_start",
-        (
-            F.col("prev_recorded_at").isNull()
-            | (micros_between(F.col("recorded_at"), F.col("prev_recorded_at")) > limit)
-        ).cast("int"),
+    b = _bucketed(staged.select("symbol", "recorded_at"), bucket)
+    w = Window.partitionBy("symbol", _BUCKET).orderBy("recorded_at")
+    prev = F.lag("recorded_at").over(w)
+    start_in = F.coalesce((micros_between(F.col("recorded_at"), prev) > limit).cast("int"), F.lit(0))
+    rows = b.withColumn("_start_in", start_in).withColumn(
+        "_run_in", F.sum("_start_in").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    summary = rows.groupBy("symbol", _BUCKET).agg(
+        F.min("recorded_at").alias("_first"),
+        F.max("recorded_at").alias("_last"),
+        F.sum("_start_in").alias("_starts_in"),
     )
-    b = _bucketed(starts, bucket)
-    # A tie on time puts the session-starting copy first, so its duplicates
-    # join the session it starts.
-    w = (
-        Window.partitionBy("symbol", _BUCKET)
-        .orderBy(F.col("recorded_at"), F.col("_start").desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
+    ws = Window.partitionBy("symbol").orderBy(_BUCKET)
+    prev_last = F.lag("_last").over(ws)
+    first_starts = (prev_last.isNull() | (micros_between(F.col("_first"), prev_last) > limit)).cast("long")
+    per_bucket = summary.withColumn("_first_start", first_starts).withColumn(
+        "_bucket_starts", F.col("_first_start") + F.col("_starts_in")
     )
-    numbered = b.withColumn("_n_in_bucket", F.sum("_start").over(w))
-    per_bucket = b.groupBy("symbol", _BUCKET).agg(F.sum("_start").alias("_starts"))
-    wb = Window.partitionBy("symbol").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "symbol", _BUCKET, F.coalesce(F.sum("_starts").over(wb), F.lit(0)).alias("_offset")
+        "symbol",
+        _BUCKET,
+        "_first_start",
+        F.coalesce(
+            F.sum("_bucket_starts").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    sessions = numbered.join(offsets, ["symbol", _BUCKET]).withColumn(
-        "_session", F.col("_offset") + F.col("_n_in_bucket")
+    numbered = rows.join(offsets, ["symbol", _BUCKET]).select(
+        "symbol",
+        "recorded_at",
+        (F.col("_offset") + F.col("_first_start") + F.col("_run_in")).alias("_session"),
     )
-    out = sessions.groupBy("symbol", "_session").agg(
+    out = numbered.groupBy("symbol", "_session").agg(
         F.min("recorded_at").alias("session_start"),
         F.max("recorded_at").alias("session_end"),
         F.count(F.lit(1)).alias("ticks"),
