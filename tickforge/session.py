@@ -8,6 +8,7 @@ one fresh sub-folder per run, so nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,17 +25,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing job state to a machine-local
-    folder would not survive the loss of an executor or the driver host.
+    On a cluster the setting is required: job state in a machine-local
+    folder would not survive the loss of an executor or the driver host.  A
+    local-mode session without it (a laptop or a test run, where driver and
+    executors share one machine) gets a fresh temporary folder, recorded in
+    the setting so every job of the session shares it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or object storage) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example on HDFS or object storage) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="tickforge-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
