@@ -34,25 +34,22 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
 
     def run_once():
         stream = stream_message_folder(spark, f"{topic}/*")
-        queries = stream_ingest.start_ingestion(
-            stream, registered, f"{root}/raw", f"{root}/dead", f"{root}/ck"
-        )
-        stream_ingest.await_all(queries)
+        stream_ingest.start_ingestion(stream, registered, f"{root}/log", f"{root}/ck").awaitTermination()
         bars_q = stream_bars.start_hourly_bars(
-            stage_ticks(spark.readStream.schema(tables.RAW_TICKS).parquet(f"{root}/raw")),
+            stage_ticks(stream_ingest.stream_raw_ticks(spark, f"{root}/log")),
             f"{root}/bars",
             f"{root}/ck",
         )
         bars_q.awaitTermination()
 
     run_once()
-    first = spark.read.parquet(f"{root}/raw").count()
+    first = stream_ingest.read_raw_ticks(spark, f"{root}/log").count()
     later.write.parquet(f"{topic}/part=2")
     run_once()
     run_once()
 
-    raw = spark.read.schema(tables.RAW_TICKS).parquet(f"{root}/raw")
-    dead = spark.read.parquet(f"{root}/dead")
+    raw = stream_ingest.read_raw_ticks(spark, f"{root}/log")
+    dead = stream_ingest.read_dead_letters(spark, f"{root}/log")
     all_messages = tables.read_messages(spark, sf001)
     assert 0 < first < raw.count()
     assert raw.count() + dead.count() == all_messages.count()

@@ -16,6 +16,7 @@ from tickforge.plans import ingest, marts
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
 from tickforge.stream_jobs import run_ingestion
+from tickforge.streaming import ingest as stream_ingest
 from tickforge.topic_jobs import STANDARD_LOAD_TIME
 
 log = logging.getLogger(__name__)
@@ -116,8 +117,6 @@ def hourly_bars_after_ingest(spark: SparkSession, tables_dir: str, as_of=None) -
     existing and the newly ingested raw ticks together."""
     use_utc(spark)
     root = run_folder(spark, "hourly_bars_after_ingest")
-    raw_path, _ = run_ingestion(spark, tables_dir, root)
-    raw = tables.read_raw_ticks(spark, tables_dir).unionByName(
-        spark.read.schema(tables.RAW_TICKS).parquet(raw_path)
-    )
+    log_path = run_ingestion(spark, tables_dir, root)
+    raw = tables.read_raw_ticks(spark, tables_dir).unionByName(stream_ingest.read_raw_ticks(spark, log_path))
     return bars.hourly_bars(stage_ticks(raw), resolve_as_of(spark, as_of), LOOKBACK)

@@ -57,6 +57,64 @@ def accepted_to_raw(decoded: DataFrame, processed_at) -> DataFrame:
     )
 
 
+# Ingest log: one row per message, partitioned by outcome.  Accepted rows carry
+# the raw tick columns; rejected rows carry the message bytes and the reason.
+ACCEPTED = "accepted"
+MESSAGE_PREFIX = "message_"
+
+
+def ingest_log_rows(decoded: DataFrame, processed_at) -> DataFrame:
+    """Every decoded message as one ingest-log row with its ``outcome``.
+
+    Accepted messages fill the raw tick columns (message bytes are not kept
+    for them); rejected messages keep the message columns byte for byte and
+    the reason.  Topic partition and offset are kept for both, so every row
+    traces back to its source position.
+    """
+    accepted = F.col("reject_reason").isNull()
+
+    def when_accepted(c):
+        return F.when(accepted, c)
+
+    def when_rejected(c):
+        return F.when(~accepted, c)
+
+    return decoded.select(
+        when_accepted(position_id(F.col("partition"), F.col("offset"))).alias("id"),
+        when_accepted(F.col("symbol")).alias("symbol"),
+        when_accepted(F.timestamp_millis(F.col("event_ms"))).alias("timestamp"),
+        when_accepted(F.col("price")).alias("price"),
+        when_accepted(F.col("volume")).alias("volume"),
+        when_accepted(F.col("change")).alias("change"),
+        when_accepted(F.col("change_percent")).alias("change_percent"),
+        when_accepted(F.col("open")).alias("open_price"),
+        when_accepted(F.col("high")).alias("high"),
+        when_accepted(F.col("low")).alias("low"),
+        when_accepted(F.col("prev_close")).alias("prev_close"),
+        when_accepted(as_timestamp(processed_at)).alias("processed_at"),
+        when_rejected(F.col("key")).alias(f"{MESSAGE_PREFIX}key"),
+        when_rejected(F.col("value")).alias(f"{MESSAGE_PREFIX}value"),
+        F.col("topic").alias(f"{MESSAGE_PREFIX}topic"),
+        F.col("partition").alias(f"{MESSAGE_PREFIX}partition"),
+        F.col("offset").alias(f"{MESSAGE_PREFIX}offset"),
+        when_rejected(F.col("timestamp")).alias(f"{MESSAGE_PREFIX}timestamp"),
+        "reject_reason",
+        F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED)).alias("outcome"),
+    )
+
+
+def raw_from_log(log: DataFrame) -> DataFrame:
+    """The raw tick table: accepted rows of an ingest log (batch or stream)."""
+    return log.filter(F.col("outcome") == ACCEPTED).select(*RAW_COLUMNS)
+
+
+def dead_letters_from_log(log: DataFrame) -> DataFrame:
+    """The dead-letter table: rejected messages of an ingest log, unchanged."""
+    return log.filter(F.col("outcome") != ACCEPTED).select(
+        *[F.col(f"{MESSAGE_PREFIX}{f.name}").alias(f.name) for f in MESSAGES.fields], "reject_reason"
+    )
+
+
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """Rejected messages, byte for byte, with their reason (a dead-letter row)."""
     return decoded.filter(F.col("reject_reason").isNotNull()).select(

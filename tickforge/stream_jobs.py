@@ -32,44 +32,41 @@ def _registered(spark: SparkSession, tables_dir: str) -> dict:
     return registered_tick_schemas(tables.read_wire_schemas(spark, tables_dir))
 
 
-def run_ingestion(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, str]:
-    """Ingest the whole topic into ``root``; returns (raw path, dead-letter path)."""
-    raw_path, dead_path = f"{root}/raw_ticks", f"{root}/dead_letters"
-    queries = stream_ingest.start_ingestion(
+def run_ingestion(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Ingest the whole topic into an ingest log under ``root``; returns its path."""
+    log_path = f"{root}/ingest_log"
+    query = stream_ingest.start_ingestion(
         _topic_stream(spark, tables_dir),
         _registered(spark, tables_dir),
-        raw_path,
-        dead_path,
+        log_path,
         f"{root}/_checkpoints",
     )
-    stream_ingest.await_all(queries)
-    return raw_path, dead_path
+    query.awaitTermination()
+    return log_path
 
 
 def ingest_tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the raw tick table; returns the table."""
     use_utc(spark)
-    raw_path, _ = run_ingestion(spark, tables_dir, run_folder(spark, "ingest_tick_stream"))
-    return spark.read.schema(tables.RAW_TICKS).parquet(raw_path)
+    log_path = run_ingestion(spark, tables_dir, run_folder(spark, "ingest_tick_stream"))
+    return stream_ingest.read_raw_ticks(spark, log_path)
 
 
 def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic; returns the dead-letter table of rejected messages."""
     use_utc(spark)
-    _, dead_path = run_ingestion(spark, tables_dir, run_folder(spark, "dead_letter_messages"))
-    return spark.read.parquet(dead_path)
-
-
-def _raw_stream(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.readStream.schema(tables.RAW_TICKS).parquet(raw_path)
+    log_path = run_ingestion(spark, tables_dir, run_folder(spark, "dead_letter_messages"))
+    return stream_ingest.read_dead_letters(spark, log_path)
 
 
 def stream_stage_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic, then stage the raw table as a stream into a staged table."""
     use_utc(spark)
     root = run_folder(spark, "stream_stage_ticks")
-    raw_path, _ = run_ingestion(spark, tables_dir, root)
-    q = stream_ingest.start_staging(_raw_stream(spark, raw_path), f"{root}/staged_ticks", f"{root}/_checkpoints")
+    log_path = run_ingestion(spark, tables_dir, root)
+    q = stream_ingest.start_staging(
+        stream_ingest.stream_raw_ticks(spark, log_path), f"{root}/staged_ticks", f"{root}/_checkpoints"
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/staged_ticks")
 

@@ -1,30 +1,41 @@
 """Continuous ingestion of the tick topic.
 
 ``readStream`` from the topic (from the earliest offset on first start) ->
-decode -> two exactly-once file sinks:
-
-* accepted ticks are appended to the raw tick table;
-* rejected messages are appended, byte for byte with their reason, to a
-  dead-letter table.
-
-Each sink has its own checkpoint.  Spark's file sink commits a micro-batch in
-its metadata log only after the batch's files are written, and records source
-progress in the checkpoint, so a restart on the same checkpoint neither loses
-nor repeats a row, and readers of the table never see a half-written batch.
-Late ticks are stored like any other: the stream has no watermark.
+decode once -> one exactly-once file sink, the *ingest log*, partitioned by
+outcome:
+
+* ``outcome=accepted`` holds the accepted ticks - the raw tick table;
+* the other outcomes hold rejected messages, byte for byte with their
+  reason - the dead-letter table.
+
+Spark's file sink commits a micro-batch in its metadata log only after the
+batch's files are written, and records source progress in the checkpoint
+after that, so a restart on the same checkpoint neither loses nor repeats a
+row, and readers of the log (batch or stream) never see a half-written batch.
+Both tables come from one decoding pass.  Late ticks are stored like any
+other: the stream has no watermark.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.operators.staging import stage_ticks
-from tickforge.plans.ingest import accepted_to_raw, rejected_messages
+from tickforge.plans.ingest import accepted_to_raw, dead_letters_from_log, ingest_log_rows, raw_from_log
 from tickforge.sources.codec import decode_messages
+from tickforge.sources.tables import MESSAGES, RAW_TICKS
+
+# Columns of the ingest log written by :func:`start_ingestion`.
+INGEST_LOG = T.StructType(
+    list(RAW_TICKS.fields)
+    + [T.StructField(f"message_{f.name}", f.dataType) for f in MESSAGES.fields]
+    + [T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())]
+)
 
 
 @dataclass(frozen=True)
@@ -53,29 +64,39 @@ def raw_tick_stream(messages: DataFrame, registered: dict) -> DataFrame:
 def start_ingestion(
     messages: DataFrame,
     registered: dict,
-    raw_path: str,
-    dead_letter_path: str,
+    log_path: str,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
-    max_records_per_file: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the raw-table and dead-letter streams; returns both queries."""
-    decoded = decode_messages(messages, registered)
-    raw = accepted_to_raw(decoded, F.current_timestamp())
-    raw_writer = (
-        raw.writeStream.format("parquet")
-        .option("path", raw_path)
-        .option("checkpointLocation", f"{checkpoint}/raw_ticks")
-    )
-    if max_records_per_file:
-        raw_writer = raw_writer.option("maxRecordsPerFile", str(max_records_per_file))
-    dead_writer = (
-        rejected_messages(decoded)
-        .writeStream.format("parquet")
-        .option("path", dead_letter_path)
-        .option("checkpointLocation", f"{checkpoint}/dead_letters")
+) -> StreamingQuery:
+    """Start the ingestion stream: every message, decoded once, lands in the
+    ingest log at ``log_path`` (partitioned by ``outcome``).
+
+    :func:`read_raw_ticks` and :func:`read_dead_letters` (or their streaming
+    counterparts) read the raw tick table and the dead-letter table from it.
+    """
+    log = ingest_log_rows(decode_messages(messages, registered), F.current_timestamp())
+    writer = (
+        log.writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", log_path)
+        .option("checkpointLocation", f"{checkpoint}/ingest_log")
     )
-    return [trigger.apply(raw_writer).start(), trigger.apply(dead_writer).start()]
+    return trigger.apply(writer).start()
+
+
+def read_raw_ticks(spark: SparkSession, log_path: str) -> DataFrame:
+    """The raw tick table of an ingest log (only its committed batches)."""
+    return raw_from_log(spark.read.schema(INGEST_LOG).parquet(log_path))
+
+
+def read_dead_letters(spark: SparkSession, log_path: str) -> DataFrame:
+    """The dead-letter table of an ingest log."""
+    return dead_letters_from_log(spark.read.schema(INGEST_LOG).parquet(log_path))
+
+
+def stream_raw_ticks(spark: SparkSession, log_path: str) -> DataFrame:
+    """The raw tick table of an ingest log as a stream of newly committed rows."""
+    return raw_from_log(spark.readStream.schema(INGEST_LOG).parquet(log_path))
 
 
 def start_staging(
@@ -122,6 +143,7 @@ def start_drop_replays(
     return trigger.apply(writer).start()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    for q in queries:
+def await_all(queries) -> None:
+    """Wait for one query or a list of queries to finish."""
+    for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
