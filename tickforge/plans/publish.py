@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickforge.operators.enrich import with_price_change
 from tickforge.sources.codec import TICK_FIELDS, encodable, encode_ticks
 from tickforge.sources.tables import TICK_TOPIC
-from tickforge.sources.topic import key_partition
+from tickforge.sources.topic import KafkaTopic, key_partition
 
 DEFAULT_PARTITIONS = 12
 
@@ -109,3 +109,14 @@ def write_message_folder(
     )
     framed.write.mode("overwrite").parquet(path)
     return path
+
+
+def publish(messages: DataFrame, sink, batch_id: str, partitions: int = DEFAULT_PARTITIONS) -> str | None:
+    """Send ``key, value, topic`` messages to ``sink``: a
+    :class:`~tickforge.sources.topic.KafkaTopic`, or a message-folder path.
+
+    Returns the folder the batch landed in (None for Kafka)."""
+    if isinstance(sink, KafkaTopic):
+        sink.write(messages)
+        return None
+    return write_message_folder(messages, sink, batch_id, partitions)
