@@ -140,3 +140,18 @@ def test_approx_gap_percentiles_are_within_rank_bounds(spark, sf001):
         g = got[(r["symbol"], r["date"])]
         assert g["gaps"] == len(r["g"]) and g["max_gap_seconds"] == max(r["g"])
         assert _rank_ok(r["g"], g["gap_p50"], 0.5) and _rank_ok(r["g"], g["gap_p99"], 0.99)
+
+
+def test_time_range_reads_prune_the_event_date_layout(spark, odd):
+    from tickforge.session import run_folder
+    from tickforge.plans import marts as plan
+
+    path = f"{run_folder(spark, 'layout_test')}/raw"
+    raw = tables.read_raw_ticks(spark, odd)
+    plan.compact_raw_ticks(raw, path)
+    since, until = "2026-03-10 06:00:00", "2026-03-12 00:00:00"
+    got = tables.read_raw_ticks_laid_out(spark, path, since, until)
+    want = raw.filter((F.col("timestamp") >= F.lit(since).cast("timestamp")) & (F.col("timestamp") < F.lit(until).cast("timestamp")))
+    assert rows_of_spark(got) == rows_of_spark(want)
+    plan_text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text

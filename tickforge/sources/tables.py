@@ -8,8 +8,11 @@ the rest and pushes filters into the Parquet reader).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.functions.time import as_timestamp, to_datetime
+
 RAW_TICKS = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -116,3 +119,27 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def read_raw_ticks_laid_out(spark: SparkSession, path: str, since=None, until=None) -> DataFrame:
+    """Raw ticks from the event-date layout written by the compaction job.
+
+    A time range on ``timestamp`` is also applied to the ``event_date``
+    partition column, so only the partitions it covers are listed and read
+    (Spark does not derive a partition filter from the timestamp by itself);
+    within them, Parquet statistics of the symbol/time-sorted files skip row
+    groups.  ``until`` is exclusive.
+    """
+    schema = T.StructType(list(RAW_TICKS.fields) + [T.StructField("event_date", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    if since is not None:
+        df = df.filter(
+            (F.col("event_date") >= F.lit(to_datetime(since).date()))
+            & (F.col("timestamp") >= as_timestamp(since))
+        )
+    if until is not None:
+        df = df.filter(
+            (F.col("event_date") <= F.lit(to_datetime(until).date()))
+            & (F.col("timestamp") < as_timestamp(until))
+        )
+    return df.select(*RAW_COLUMNS)

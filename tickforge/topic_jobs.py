@@ -106,7 +106,7 @@ def publish_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     instruments = tables.read_instruments(spark, tables_dir)
     messages, rejected = publish.quote_messages(quotes, instruments)
     root = _publish_root(spark, "publish_ticks")
-    path = publish.write_message_folder(messages, f"{root}/topic", batch_id="quotes")
+    path = publish.publish(messages, f"{root}/topic", batch_id="quotes")
     rejected.write.mode("overwrite").parquet(f"{root}/unpublished")
     return read_message_folder(spark, path).select("key", "value", "topic")
 
