@@ -155,3 +155,17 @@ def test_time_range_reads_prune_the_event_date_layout(spark, odd):
     assert rows_of_spark(got) == rows_of_spark(want)
     plan_text = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan_text
+
+
+def test_price_outliers_against_exact_medians(spark, sf001):
+    got = {r["price_id"] + str(r["price"]) for r in jobs.price_outlier_ticks(spark, sf001).collect()}
+    staged = jobs.stage_ticks(spark, sf001).withColumn("hour", F.date_trunc("hour", "recorded_at"))
+    groups = staged.groupBy("symbol", "hour").agg(F.collect_list(F.struct("price_id", "price")).alias("t")).collect()
+    want = set()
+    for g in groups:
+        prices = sorted(float(t["price"]) for t in g["t"])
+        median = prices[max(1, math.ceil(0.5 * len(prices))) - 1]
+        for t in g["t"]:
+            if median and (float(t["price"]) / median > 5 or float(t["price"]) / median < 0.2):
+                want.add(t["price_id"] + str(t["price"]))
+    assert got == want and len(want) > 0

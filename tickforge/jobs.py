@@ -298,3 +298,8 @@ def approx_hourly_price_quantiles(spark: SparkSession, tables_dir: str, as_of=No
 def approx_gap_percentiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Approximate median and 99th percentile gap per symbol and day."""
     return approx.approx_gap_percentiles(tick_gaps(spark, tables_dir, as_of))
+
+
+def price_outlier_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks priced over five times above or below their symbol-hour median."""
+    return approx.price_outlier_ticks(staged_ticks(spark, tables_dir))

@@ -53,3 +53,30 @@ def approx_gap_percentiles(gaps: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
         F.col("q")[1].alias("gap_p99"),
         "max_gap_seconds",
     )
+
+
+def price_outlier_ticks(staged: DataFrame, factor: float = 5.0, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Staged ticks priced more than ``factor`` times above or below their
+    symbol-hour median - fat-finger prints that distort bar highs and lows.
+
+    The median per (symbol, hour) is a mergeable percentile sketch (one small
+    summary per group crosses the shuffle).  The medians - one row per
+    symbol-hour - are joined back on (symbol, hour): broadcast when Spark's
+    size estimate allows, else a shuffle join whose busy keys adaptive
+    execution splits.
+    """
+    hour = F.date_trunc("hour", F.col("recorded_at"))
+    ticks = staged.select("price_id", "symbol", "recorded_at", "price").withColumn("hour", hour)
+    medians = ticks.groupBy("symbol", "hour").agg(
+        F.percentile_approx(F.col("price"), 0.5, accuracy).alias("hour_median")
+    )
+    joined = ticks.join(medians, ["symbol", "hour"])
+    ratio = F.try_divide(F.col("price"), F.col("hour_median"))
+    return joined.filter((ratio > factor) | (ratio < 1 / factor)).select(
+        "price_id",
+        "symbol",
+        "recorded_at",
+        "price",
+        "hour_median",
+        ratio.cast("double").alias("ratio_to_median"),
+    )
