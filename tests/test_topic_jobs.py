@@ -180,3 +180,18 @@ def test_bounded_state_deduplication(spark, sf001):
     kept = spark.read.parquet(f"{root}/out")
     keys = topic_jobs.backfill_raw_from_topic(spark, sf001).select("symbol", "timestamp").distinct().count()
     assert kept.count() == keys
+
+
+def test_backfill_keeps_rejects_beside_the_raw_rows(spark, odd):
+    from tickforge.plans import ingest
+    from tickforge.session import run_folder
+
+    path = f"{run_folder(spark, 'backfill_test')}/log"
+    raw = ingest.backfill_raw_from_topic(
+        tables.read_messages(spark, odd), tables.read_wire_schemas(spark, odd), "2026-04-02 00:00:00", path
+    )
+    rejects = ingest.read_backfill_rejects(spark, path)
+    assert raw.count() + rejects.count() == tables.read_messages(spark, odd).count()
+    original = tables.read_messages(spark, odd)
+    kept = original.join(rejects.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    assert rows_of_spark(rejects.drop("reject_reason")) == rows_of_spark(kept.select(*original.columns))

@@ -132,26 +132,25 @@ def backfill_raw_from_topic(
     wire_schemas: DataFrame,
     load_time,
     out_path: str | None = None,
-    rejects_path: str | None = None,
 ) -> DataFrame:
     """Rebuild raw ticks in one batch from every retained message.
 
-    With ``out_path``, the rebuilt table is written there (a new location)
-    and rejected messages with their reasons go to ``rejects_path``; the
-    decoded messages are materialized once, so both outputs come from one
-    decoding pass.  Returns the raw rows.
+    With ``out_path``, the messages are decoded once and written there as an
+    ingest log partitioned by outcome - the rebuilt raw table and, beside it,
+    the rejected messages with their reasons (the same layout the streaming
+    ingestion writes) - and the raw rows are read back from it.  Without it,
+    the raw rows are returned as a lazy plan.
     """
     decoded = decode_topic(messages, wire_schemas)
     if out_path is None:
         return accepted_to_raw(decoded, load_time)
-    decoded_path = f"{out_path.rstrip('/')}/_decoded"
-    decoded.write.mode("errorifexists").parquet(decoded_path)
-    stored = decoded.sparkSession.read.schema(decoded.schema).parquet(decoded_path)
-    raw = accepted_to_raw(stored, load_time)
-    raw.write.mode("errorifexists").parquet(f"{out_path.rstrip('/')}/raw_ticks")
-    if rejects_path:
-        rejected_messages(stored).write.mode("errorifexists").parquet(rejects_path)
-    return decoded.sparkSession.read.parquet(f"{out_path.rstrip('/')}/raw_ticks").select(*RAW_COLUMNS)
+    ingest_log_rows(decoded, load_time).write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
+    return raw_from_log(decoded.sparkSession.read.parquet(out_path))
+
+
+def read_backfill_rejects(spark, out_path: str) -> DataFrame:
+    """Rejected messages of a backfill written to ``out_path``."""
+    return dead_letters_from_log(spark.read.parquet(out_path))
 
 
 def upsert_by_id(existing: DataFrame, batch: DataFrame) -> DataFrame:

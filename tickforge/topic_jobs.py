@@ -156,8 +156,7 @@ def backfill_raw_from_topic(spark: SparkSession, tables_dir: str, load_time=STAN
         tables.read_messages(spark, tables_dir),
         tables.read_wire_schemas(spark, tables_dir),
         load_time,
-        out_path=root,
-        rejects_path=f"{root}/rejected_messages",
+        out_path=f"{root}/ingest_log",
     )
 
 
