@@ -115,13 +115,6 @@ def dead_letters_from_log(log: DataFrame) -> DataFrame:
     )
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Rejected messages, byte for byte, with their reason (a dead-letter row)."""
-    return decoded.filter(F.col("reject_reason").isNotNull()).select(
-        *[f.name for f in MESSAGES.fields], "reject_reason"
-    )
-
-
 def decode_topic(messages: DataFrame, wire_schemas: DataFrame, subject: str = TICK_SUBJECT) -> DataFrame:
     """Messages decoded against the schemas registered for ``subject``."""
     return decode_messages(messages, registered_tick_schemas(wire_schemas, subject))
