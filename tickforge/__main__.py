@@ -29,8 +29,10 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params[:2]]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names == ["spark", "tables_dir"] and optional_rest:
                 found[name] = fn
     return found
 
