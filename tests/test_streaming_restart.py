@@ -98,3 +98,34 @@ def test_publishing_a_batch_twice_leaves_one_copy(spark, odd):
     assert stored.count() == messages.count()
     quotes = tables.read_quotes(spark, odd).count()
     assert messages.count() + rejected.count() == quotes
+
+
+def test_stream_publishing_resumes_without_skipping_quotes(spark, odd):
+    from tickforge.plans import publish
+    from tickforge.sources.codec import encodable, encode_ticks
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    quotes = tables.read_quotes(spark, odd)
+    cut = quotes.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    quotes.filter(F.col("timestamp") <= cut).write.parquet(f"{root}/quotes/part=1")
+    instruments = tables.read_instruments(spark, odd)
+
+    def run_once():
+        stream = spark.readStream.schema(tables.QUOTES).parquet(f"{root}/quotes/*")
+        messages = encode_ticks(publish.enriched_quotes(stream, instruments).filter(encodable()))
+        (
+            messages.writeStream.format("parquet")
+            .option("path", f"{root}/topic")
+            .option("checkpointLocation", f"{root}/ck")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
+    run_once()
+    quotes.filter(F.col("timestamp") > cut).write.parquet(f"{root}/quotes/part=2")
+    run_once()
+    run_once()
+    published = spark.read.parquet(f"{root}/topic").select("key", "value")
+    batch, _ = publish.quote_messages(quotes, instruments)
+    assert rows_of_spark(published) == rows_of_spark(batch.select("key", "value"))
