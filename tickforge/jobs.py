@@ -130,6 +130,12 @@ def daily_bars_from_hourly(spark: SparkSession, tables_dir: str, as_of=None) ->
     return bars.daily_bars_from_hourly(hourly)
 
 
+def late_tick_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars as emitted at hour close (one hour of lateness allowed) next to
+    the final bars, for every bar a later tick changed."""
+    return bars.late_tick_bar_corrections(staged_ticks(spark, tables_dir))
+
+
 def hour_over_hour_change(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each hourly bar's close against the previous bar's close."""
     staged = staged_ticks(spark, tables_dir)

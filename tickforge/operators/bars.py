@@ -131,8 +131,12 @@ def daily_bars(staged: DataFrame) -> DataFrame:
 
 
 def daily_bars_from_hourly(hourly: DataFrame) -> DataFrame:
-    """Roll hourly bars up to daily bars (bars are mergeable summaries)."""
-    order_first = F.struct(F.col("hour"))
+    """Roll hourly bars up to daily bars (bars are mergeable summaries).
+
+    Each hour occurs once per symbol, so ordering by the bare hour is
+    deterministic and keeps the aggregation hash-based.
+    """
+    order_first = F.col("hour")
     daily = hourly.groupBy(
         F.col("symbol"), F.date_trunc("day", F.col("hour")).alias("day")
     ).agg(
@@ -256,3 +260,37 @@ def missing_hours(staged: DataFrame, as_of, lookback: str | None = "7 days") ->
         .distinct()
     )
     return _hour_span(hours).join(hours, ["symbol", "hour"], "left_anti")
+
+
+def late_tick_bar_corrections(staged: DataFrame, grace: str = "1 hour") -> DataFrame:
+    """How late ticks changed hourly bars after their hour closed.
+
+    A tick is on time when it was ingested at most ``grace`` after the end of
+    its hour (or has no ingestion time); a stream with that lateness bound
+    would have emitted the bar from the on-time ticks only.  For every bar
+    with a late tick, returns the bar as emitted at close next to the final
+    bar, and the close correction.  Both bars come from one aggregation:
+    the at-close values are conditional aggregates over on-time ticks
+    (``min_by``/``max_by`` skip rows whose ordering key is NULL).
+    """
+    hour = F.date_trunc("hour", F.col("recorded_at"))
+    deadline = hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {grace}")
+    on_time = F.col("ingested_at").isNull() | (F.col("ingested_at") <= deadline)
+    order = _tick_order()
+    on_time_order = F.when(on_time, order)
+    on_time_price = F.when(on_time, F.col("price"))
+    out = staged.groupBy(F.col("symbol"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("update_count"),
+        F.count_if(~on_time).alias("late_ticks"),
+        F.min_by(on_time_price, on_time_order).alias("open_at_close"),
+        F.min_by("price", order).alias("hour_open"),
+        F.max(on_time_price).alias("high_at_close"),
+        F.max("price").alias("hour_high"),
+        F.min(on_time_price).alias("low_at_close"),
+        F.min("price").alias("hour_low"),
+        F.max_by(on_time_price, on_time_order).alias("close_at_close"),
+        F.max_by("price", order).alias("hour_close"),
+    )
+    return out.filter(F.col("late_ticks") > 0).withColumn(
+        "close_correction", (F.col("hour_close") - F.col("close_at_close")).try_cast(DEC)
+    )

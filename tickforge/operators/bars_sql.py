@@ -161,3 +161,22 @@ WHERE symbol = (SELECT symbol FROM top)
   AND recorded_at >= TIMESTAMP '2026-03-16 13:00:00' AND recorded_at < TIMESTAMP '2026-03-16 16:00:00'
 ORDER BY recorded_at, price
 """
+
+LATE_TICK_BAR_CORRECTIONS = f"""
+WITH {STAGED},
+t AS (SELECT *, date_trunc('hour', recorded_at) AS hour,
+             ingested_at IS NULL OR ingested_at <= date_trunc('hour', recorded_at) + INTERVAL 2 HOUR AS on_time
+      FROM staged),
+b AS (
+  SELECT symbol, hour, count(*) AS update_count, count(*) FILTER (WHERE NOT on_time) AS late_ticks,
+         first(price ORDER BY recorded_at, price) FILTER (WHERE on_time) AS open_at_close,
+         first(price ORDER BY recorded_at, price) AS hour_open,
+         max(price) FILTER (WHERE on_time) AS high_at_close, max(price) AS hour_high,
+         min(price) FILTER (WHERE on_time) AS low_at_close, min(price) AS hour_low,
+         last(price ORDER BY recorded_at, price) FILTER (WHERE on_time) AS close_at_close,
+         last(price ORDER BY recorded_at, price) AS hour_close
+  FROM t GROUP BY 1, 2
+)
+SELECT *, CAST(hour_close - close_at_close AS DECIMAL(18,4)) AS close_correction
+FROM b WHERE late_ticks > 0
+"""

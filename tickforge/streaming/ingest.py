@@ -40,10 +40,10 @@ INGEST_LOG = T.StructType(
 
 @dataclass(frozen=True)
 class Trigger:
-    """How a stream is driven: until caught up (``available_now``), or on a
-    fixed interval such as ``'1 second'``."""
+    """How a stream is driven: without ``interval``, process everything
+    available, commit and stop (a catch-up or scheduled run); with it, run
+    continuously with one micro-batch per interval, e.g. ``'1 second'``."""
 
-    available_now: bool = True
     interval: str | None = None
 
     def apply(self, writer):
