@@ -42,6 +42,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SYMBOL_CHARS = 10
 
+# Reject reasons, in the order they are checked.
+EMPTY, UNDECODABLE, CONTRACT = "empty", "undecodable", "contract"
+
 # Tick record fields in wire order: (name, avro type, optional).
 TICK_FIELDS = [
     ("symbol", "string", False),
@@ -204,20 +207,20 @@ def decode_body(buf: bytes, fields: list[tuple[str, str, bool]]) -> dict:
 def decode_value(value: bytes | None, registered: dict[int, list]) -> tuple[int | None, str | None, dict | None]:
     """``(schema_id, reject_reason, fields)`` of one framed message value."""
     if value is None or len(value) == 0:
-        return None, "empty", None
+        return None, EMPTY, None
     if len(value) < 5 or value[0] != 0:
-        return None, "undecodable", None
+        return None, UNDECODABLE, None
     schema_id = int.from_bytes(value[1:5], "big", signed=True)
     fields = registered.get(schema_id)
     if fields is None:
-        return schema_id, "undecodable", None
+        return schema_id, UNDECODABLE, None
     try:
         record = decode_body(value, fields)
     except _Malformed:
-        return schema_id, "undecodable", None
+        return schema_id, UNDECODABLE, None
     symbol = record.get("symbol")
     if symbol is not None and len(symbol) > MAX_SYMBOL_CHARS:
-        return schema_id, "contract", record
+        return schema_id, CONTRACT, record
     return schema_id, None, record
 
 
