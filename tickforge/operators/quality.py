@@ -243,38 +243,30 @@ def duplicate_ticks(staged: DataFrame) -> DataFrame:
     """Staged ticks sharing a symbol and time, and whether they are replays.
 
     A group is a replay when all its rows agree on every staged column except
-    ``ingested_at`` (NULL equal to NULL).  Two aggregation levels - per
-    (symbol, time, price), then per (symbol, time) - give copies and distinct
-    prices exactly; every other column is equal across a group when its
-    values are all NULL, or none is NULL and its minimum equals its maximum.
-    Both levels are partial aggregates with small keys.
+    ``ingested_at`` (NULL equal to NULL).  Three aggregation levels - per
+    distinct content, per price, per (symbol, time) - give copies, distinct
+    prices and distinct contents exactly; each level is a partial aggregate,
+    so a group with many copies is reduced before it is shuffled.  (Carrying
+    min/max/count buffers per column through two levels instead was slower:
+    wider shuffle rows for the same row count.)
     """
-    others = [c for c in staged.columns if c not in ("price_id", "symbol", "recorded_at", "price", "ingested_at")]
-    per_price = staged.groupBy("symbol", "recorded_at", "price_id", "price").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.min(c).alias(f"_min_{c}") for c in others],
-        *[F.max(c).alias(f"_max_{c}") for c in others],
-        *[F.count(c).alias(f"_cnt_{c}") for c in others],
+    content_cols = [c for c in staged.columns if c != "ingested_at"]
+    per_content = staged.groupBy(*content_cols).agg(F.count(F.lit(1)).alias("n"))
+    per_price = per_content.groupBy("symbol", "recorded_at", "price_id", "price").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("contents")
     )
     grouped = per_price.groupBy("symbol", "recorded_at", "price_id").agg(
-        F.sum("_n").alias("copies"),
+        F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("distinct_prices"),
-        *[F.min(f"_min_{c}").alias(f"_min_{c}") for c in others],
-        *[F.max(f"_max_{c}").alias(f"_max_{c}") for c in others],
-        *[F.sum(f"_cnt_{c}").alias(f"_cnt_{c}") for c in others],
+        F.sum("contents").alias("_contents"),
     )
-    replay = F.col("distinct_prices") == 1
-    for c in others:
-        all_null = F.col(f"_cnt_{c}") == 0
-        all_equal = (F.col(f"_cnt_{c}") == F.col("copies")) & (F.col(f"_min_{c}") == F.col(f"_max_{c}"))
-        replay = replay & (all_null | all_equal)
     return grouped.filter(F.col("copies") >= 2).select(
         "symbol",
         "recorded_at",
         "price_id",
         F.col("copies").cast("long").alias("copies"),
         F.col("distinct_prices").cast("long").alias("distinct_prices"),
-        F.coalesce(replay, F.lit(False)).alias("replay"),
+        (F.col("_contents") == 1).alias("replay"),
     )
 
 
