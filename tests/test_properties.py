@@ -142,3 +142,14 @@ def test_consumer_lag_brute_force(spark, sf001):
         want[p] = int(len(g) if c is None else (g["offset"] >= c).sum())
     got = {r["partition"]: r["lag_messages"] for r in topic_jobs.consumer_lag(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_tick_corrections_cover_the_bars_late_ticks_touched(spark, sf001):
+    from tickforge import mart_jobs
+
+    corrections = jobs.late_tick_bar_corrections(spark, sf001).select("symbol", "hour", "update_count", "late_ticks")
+    touched = mart_jobs.bars_touched_by_late_ticks(spark, sf001).select("symbol", "hour", "update_count", "late_ticks")
+    assert rows_of_spark(corrections) == rows_of_spark(touched)
+    final = jobs.hourly_bars_all_history(spark, sf001).select("symbol", "hour", "hour_close")
+    joined = jobs.late_tick_bar_corrections(spark, sf001).join(final.withColumnRenamed("hour_close", "f"), ["symbol", "hour"])
+    assert joined.filter(F.col("f") != F.col("hour_close")).count() == 0
