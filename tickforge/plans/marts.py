@@ -5,9 +5,12 @@
   one shared ``as_of``; the not-null audit runs beside it and only warns.
 * :func:`backfill_hourly_bars` / :func:`backfill_daily_quality` write the
   whole history, partitioned by day, so later reads prune by date.
-* :func:`merge_hourly_bars` / :func:`merge_daily_quality` recompute only what
-  new ticks touch and replace those rows in a new snapshot.  Re-running a
-  merge with the same input gives the same table.
+* :func:`merge_bars` / :func:`merge_quality` recompute only the bars and
+  symbol-days new ticks touch and merge them by key into the day-partitioned
+  table, rewriting only the touched days.  Re-running a merge with the same
+  input gives the same table.
+* :func:`compact_raw_ticks` rewrites raw ticks into the event-date layout;
+  :func:`bars_touched_by_late_ticks` reports bars changed after their hour.
 """
 
 from __future__ import annotations
