@@ -129,3 +129,32 @@ def test_stream_publishing_resumes_without_skipping_quotes(spark, odd):
     published = spark.read.parquet(f"{root}/topic").select("key", "value")
     batch, _ = publish.quote_messages(quotes, instruments)
     assert rows_of_spark(published) == rows_of_spark(batch.select("key", "value"))
+
+
+def test_tick_streams_keep_every_table_current_across_restarts(spark, sf001):
+    from tickforge.streaming.service import start_tick_streams, tick_table_paths
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = f"{root}/topic"
+    later = _split_topic(spark, sf001, topic)
+    registered = registered_tick_schemas(tables.read_wire_schemas(spark, sf001))
+
+    def run_once():
+        queries = start_tick_streams(spark, stream_message_folder(spark, f"{topic}/*"), registered, root)
+        for q in queries.values():
+            q.awaitTermination()
+
+    run_once()
+    later.write.parquet(f"{topic}/part=2")
+    run_once()
+    paths = tick_table_paths(root)
+    raw = stream_ingest.read_raw_ticks(spark, paths["ingest_log"])
+    staged = stage_ticks(raw)
+    assert spark.read.parquet(paths["staged_ticks"]).count() == staged.count()
+    want_bars = staged.groupBy("symbol", F.date_trunc("hour", "recorded_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("update_count"), F.max_by("price", F.struct("recorded_at", "price")).alias("c")
+    )
+    got_bars = stream_bars.read_bars(spark, paths["hourly_bars"]).select("symbol", "hour", "update_count", F.col("hour_close").alias("c"))
+    assert rows_of_spark(got_bars) == rows_of_spark(want_bars)
+    prices = read_latest(spark, paths["latest_prices"])
+    assert prices.agg(F.sum("updates")).first()[0] == staged.count()
