@@ -25,8 +25,8 @@ from tickforge.operators import audit, bars, quality
 from tickforge.operators.joins import small_side
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.staging import register_staged_view, stage_ticks
-from tickforge.session import enable_checkpoints
-from tickforge.sources.partitioned import merge_into_partitions, write_partitioned
+from tickforge.session import run_folder
+from tickforge.sources.partitioned import materialize, merge_into_partitions, remove_staging, write_partitioned
 from tickforge.sources.snapshots import publish_next, read_latest
 
 
@@ -105,6 +105,7 @@ def affected_quality(
     new_staged: DataFrame,
     as_of,
     thresholds: QualityThresholds = QualityThresholds(),
+    staging: str | None = None,
 ) -> DataFrame:
     """Quality rows of every symbol-day new ticks affect, recomputed.
 
@@ -112,7 +113,8 @@ def affected_quality(
     tick, the next day that has ticks.  Those days are recomputed from all
     ticks of the affected days plus each one's previous day with ticks (which
     supplies the gap across midnight).  Neighbouring days come from a window
-    by symbol over the per-day list, one row per symbol-day.
+    by symbol over the per-day list, one row per symbol-day.  With
+    ``staging``, the key set (used three times) is written there once.
     """
     new_days = _touched(new_staged, "day", "date")
     days = stored.select("symbol", "date").unionByName(new_days).distinct()
@@ -125,8 +127,6 @@ def affected_quality(
         touched.filter(F.col("next_date").isNotNull()).select("symbol", F.col("next_date").alias("date"))
     ).distinct()
     with_prev = neighbours.join(affected, ["symbol", "date"], "left_semi")
-    # The key sets are small and used twice: materialize them once.
-    enable_checkpoints(stored.sparkSession)
     keys = (
         with_prev.select("symbol", "date", F.lit(True).alias("affected"))
         .unionByName(
@@ -136,8 +136,9 @@ def affected_quality(
         )
         .groupBy("symbol", "date")
         .agg(F.max("affected").alias("affected"))
-        .checkpoint()
     )
+    if staging:
+        keys = materialize(keys, f"{staging}/keys")
     affected = keys.filter("affected").select("symbol", "date")
     ticks = all_staged.withColumn("date", F.date_trunc("day", F.col("recorded_at"))).join(
         small_side(keys.select("symbol", "date")), ["symbol", "date"], "left_semi"
@@ -157,9 +158,14 @@ def merge_bars(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as
 def merge_quality(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as_of) -> None:
     """Recompute the symbol-days new ticks affect and merge them into the
     quality table (partitioned by ``day``)."""
-    stored = all_staged.sparkSession.read.parquet(table_path).select("symbol", "date")
-    changed = affected_quality(stored, all_staged, new_staged, as_of).withColumn("day", F.to_date("date"))
-    merge_into_partitions(changed, table_path, ["symbol", "date"], "day")
+    spark = all_staged.sparkSession
+    staging = run_folder(spark, "merge_staging")
+    try:
+        stored = spark.read.parquet(table_path).select("symbol", "date")
+        changed = affected_quality(stored, all_staged, new_staged, as_of, staging=staging)
+        merge_into_partitions(changed.withColumn("day", F.to_date("date")), table_path, ["symbol", "date"], "day")
+    finally:
+        remove_staging(spark, staging)
 
 
 def bars_touched_by_late_ticks(staged: DataFrame, grace: str = "1 hour") -> DataFrame:

@@ -7,9 +7,12 @@ dynamic partition overwrite.  Its cost follows the size of the touched
 partitions, not of the table, which is what keeps per-batch merges into a
 long history affordable.
 
-The merged partitions are checkpointed before the write: the write replaces
-files the merge reads, so the plan must not be re-evaluated against them.
-Merging the same change set again gives the same table.
+The change set and the merged partitions are each written once to a
+staging folder under the shared checkpoint root and read back (a written
+table cuts the lineage in one job, where ``checkpoint()`` on an uncached plan
+computes it twice).  The final write replaces files the merge reads, so the
+plan must not be re-evaluated against them.  The staging folders are removed
+after the merge.  Merging the same change set again gives the same table.
 """
 
 from __future__ import annotations
@@ -18,16 +21,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators.joins import small_side
-from tickforge.session import enable_checkpoints
+from tickforge.session import run_folder
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` (a new staging folder) and read it back."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_staging(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this module created for one merge."""
+    fs, p, _ = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -67,8 +86,15 @@ def merge_into_partitions(
     ``path`` partitioned by ``partition_col`` (see :func:`write_partitioned`
     for ``cluster_by``)."""
     spark = changed.sparkSession
-    enable_checkpoints(spark)
-    changed = changed.checkpoint()
+    staging = run_folder(spark, "merge_staging")
+    try:
+        _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging)
+    finally:
+        remove_staging(spark, staging)
+
+
+def _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging) -> None:
+    changed = materialize(changed, f"{staging}/changed")
     if not table_exists(spark, path):
         write_partitioned(changed, path, partition_col, cluster_by=cluster_by)
         return
@@ -88,5 +114,5 @@ def merge_into_partitions(
         cond = current[k].eqNullSafe(changed_keys[f"_key_{k}"])
         match = cond if match is None else match & cond
     kept = current.join(changed_keys, match, "left_anti")
-    merged = kept.unionByName(changed.select(*current.columns)).checkpoint()
+    merged = materialize(kept.unionByName(changed.select(*current.columns)), f"{staging}/merged")
     write_partitioned(merged, path, partition_col, dynamic=True, cluster_by=cluster_by)
