@@ -48,14 +48,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tickforge/{job}/{uuid.uuid4().hex}"
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint()`` at the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/tickforge/_rdd_checkpoints")
-    return root
-
-
 def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
