@@ -280,8 +280,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter(_can_link(percent, ("x_rank", "x_n"), ("rank", "n")))
         .select(*_pair("x_node", "node"))
     )
-    links = links.union(count.links(rest))
-    joined = components(links)
+    more = count.links(rest)
+    if not more.isEmpty():
+        joined = components(links.union(more))
 
     named = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
