@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.common import ascii_lower, read_table, stored
+from tickforge.operators.joins import small_side
 
 # SHA-256 names a text; its length and a second, unrelated hash verify the match.
 TEXT = ["digest", "length", "check"]
@@ -76,6 +77,16 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`exact_duplicates` keeps.  Rows with a null id stay."""
+    gone = stored(exact_duplicates(docs, id_col, text_col, keep).filter("not kept").select(id_col, "keep_id"), "exact_copies")
+    left = docs.join(small_side(gone.select(id_col).distinct()), id_col, "left_anti").select(docs.columns)
+    repeated = gone.filter(F.col(id_col) == F.col("keep_id")).select(id_col).distinct()
+    if repeated.isEmpty():
+        return left
+    return left.union(docs.join(small_side(repeated), id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))
+
+
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, the one with the largest id."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")

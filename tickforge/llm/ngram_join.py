@@ -292,6 +292,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, unchanged, but of each component only the one with the smallest id.  Rows with a null id stay."""
+    found = near_duplicates(docs, id_col, text_col, words, percent)
+    gone = stored(found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near_copies")
+    return docs.join(small_side(gone), id_col, "left_anti").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
