@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.llm.common import short_batches
 from tickforge.llm.shingles import shingle_sets
 
 FRACTION = 1 / 8
@@ -90,4 +91,4 @@ def fingerprint_texts(df: DataFrame, texts: dict[str, str], words: int = 5) -> D
             yield pa.RecordBatch.from_arrays(columns, [*others, *texts.values()])
 
     schema = T.StructType([df.schema[c] for c in others] + [T.StructField(c, T.BinaryType()) for c in texts.values()])
-    return df.mapInArrow(run, schema)
+    return df.transform(short_batches).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.common import read_table
+from tickforge.llm.common import read_table, short_batches
 
 # First code points of the ranges that tell scripts apart; 0 is Latin, -1 no script.
 SCRIPT_RANGES = [
@@ -184,7 +184,7 @@ def train_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMo
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros((SCRIPTS + 1, 0), bool))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    counted = usable.filter(draw < share[F.col("lang")]).mapInArrow(_count_grams, "lang string, feature long, n long")
+    counted = usable.filter(draw < share[F.col("lang")]).transform(short_batches).mapInArrow(_count_grams, "lang string, feature long, n long")
     table = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(((1 << GRAM_BITS) + SCRIPTS, len(languages)))
     column = np.searchsorted(languages, table.column("lang").to_pylist()) if table.num_rows else []
@@ -255,7 +255,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([T.StructField(id_col, docs.schema["id"].dataType)]).add("lang_pred", "string").add("score", "double")
     span = T.StructType().add("start", "long").add("end", "long").add("lang", "string")
-    return docs.mapInArrow(run, schema.add("spans", T.ArrayType(span)))
+    return docs.transform(short_batches).mapInArrow(run, schema.add("spans", T.ArrayType(span)))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -267,7 +267,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
             found = label_texts(shared.value, _texts(batch, text_col))
             yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(short_batches).mapInArrow(run, docs.schema)
 
 
 def held_out(id_col: str = "doc_id"):

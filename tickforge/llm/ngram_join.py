@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.common import read_table, stored
+from tickforge.llm.common import read_table, short_batches, stored
 from tickforge.llm.components import components
 from tickforge.llm.shingles import mix, shingle_sets
 from tickforge.operators.joins import small_side
@@ -52,23 +52,17 @@ def _describe(words: int, id_type: pa.DataType):
     """Per document its set's size and signature; per task its n-gram counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, pending, waiting = np.zeros(1 << COUNTER_BITS, np.uint32), [], 0
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         names = ["id", "n", "sum", "xor", "chunk", "counts"]
         for batch in batches:
             rows = []
             for s in shingle_sets(_texts(batch, "text"), words):
                 other = mix(s)
                 rows.append((len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(other) if len(s) else 0))
-                pending.append(s)
-                waiting += len(s)
-                if waiting > 1 << 21:
-                    counters += _counted(pending)
-                    pending, waiting = [], 0
+                np.add.at(counters, _counter(s), np.uint32(1))
             found = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
             none = [pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(found[:, i]) for i in range(3)), *none], names)
-        if pending:
-            counters += _counted(pending)
         filled = [i for i in range(0, len(counters), CHUNK) if counters[i : i + CHUNK].any()]
         for i in filled:
             part = counters[i : i + CHUNK]
@@ -83,10 +77,6 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _counted(sets: list[np.ndarray]) -> np.ndarray:
-    return np.bincount(_counter(np.concatenate(sets)), minlength=1 << COUNTER_BITS).astype(np.uint32)
-
-
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -128,7 +118,7 @@ def _postings(words: int, percent: int, common, mean: float):
                 who.append(np.full(len(early), node))
                 ranks.append(np.arange(len(early)))
                 sizes.append(np.full(len(early), len(s)))
-                if len(keys) == 1024:
+                if len(keys) == 256:
                     yield _joined(keys, parts, who, ranks, sizes)
                     keys, parts, who, ranks, sizes = [], [], [], [], []
             if keys:
@@ -216,7 +206,7 @@ class _Counter:
     def links(self, pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.distinct(), "near_pairs")
         wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "near_nodes")
-        cut = self.texts.join(small_side(wanted), "node", "left_semi").mapInArrow(
+        cut = self.texts.join(small_side(wanted), "node", "left_semi").transform(short_batches).mapInArrow(
             _segments(self.words, self.common), "node long, fragment long, n long, grams array<long>"
         )
         cut = stored(cut, "near_segments")
@@ -243,7 +233,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = docs.schema["id"].dataType
     described = T.StructType([T.StructField("id", id_type)]).add("n", "long").add("sum", "long").add("xor", "long").add("chunk", "long").add("counts", "binary")
     arrow_type = docs.select("id").limit(0).toArrow().schema.field("id").type
-    found = stored(docs.mapInArrow(_describe(words, arrow_type), described), "ngram_sets")
+    found = stored(docs.transform(short_batches).mapInArrow(_describe(words, arrow_type), described), "ngram_sets")
     sets = found.filter("chunk is null").select("id", "n", "sum", "xor")
     levels, mean = _commonness(found.filter("chunk is not null").select("chunk", "counts"))
     common = spark.sparkContext.broadcast(levels)
@@ -255,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     texts = docs.join(nodes.select("id", "node"), "id").select("node", "text")
     lists = (
-        texts.mapInArrow(_postings(words, percent, common, mean), ", ".join(f"{c} long" for c in LISTED))
+        texts.transform(short_batches).mapInArrow(_postings(words, percent, common, mean), ", ".join(f"{c} long" for c in LISTED))
         .repartition("key", "part")
         .sortWithinPartitions("key", "part", "rank", "node")
         .mapInArrow(_shared_lists, ", ".join(f"{c} long" for c in LED))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.common import read_table, running_total, spread, stored
+from tickforge.llm.common import read_table, running_total, short_batches, spread, stored
 from tickforge.llm.tokens import default_tokenizer, in_blocks, word_tokenizer
 
 CAPACITY = 4096
@@ -135,7 +135,7 @@ def pack_documents(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([docs.schema["id"]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
-    pieces = stored(docs.mapInArrow(_pieces(tokenizer or default_tokenizer(), capacity, end_id), schema), "pieces")
+    pieces = stored(docs.transform(short_batches).mapInArrow(_pieces(tokenizer or default_tokenizer(), capacity, end_id), schema), "pieces")
 
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = spark.createDataFrame(

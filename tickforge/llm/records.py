@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.llm.common import read_table
+from tickforge.llm.common import read_table, short_batches
 from tickforge.llm.tokens import default_tokenizer, in_blocks, word_tokenizer
 from tickforge.session import run_folder
 
@@ -111,7 +111,7 @@ def write_records(
     spark = docs.sparkSession
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")
-    framed = ordered.mapInArrow(_framed(tokenizer or default_tokenizer(), end_id), "record binary")
+    framed = ordered.transform(short_batches).mapInArrow(_framed(tokenizer or default_tokenizer(), end_id), "record binary")
     framed.select(F.col("record").cast("string")).write.text(f"{folder}/records", lineSep="\n")
     index = _files(spark, folder).mapInArrow(_digests, _TYPES)
     index.select("file", "offset", "length", "doc_id", "n_tokens").write.parquet(f"{folder}/index")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.common import read_table, stored
+from tickforge.llm.common import read_table, short_batches, stored
 
 # In the order in which spans at the same place are listed.
 KINDS = ["assign", "access", "hex", "token"]
@@ -99,7 +99,7 @@ def find_secrets(
     for name in FOUND[:3]:
         schema = schema.add(name, "long")
     schema = schema.add("base_sha256", "string").add("found", T.ArrayType(span))
-    scanned = stored(docs.mapInArrow(_scan, schema).withColumn("row", F.monotonically_increasing_id()), "secret_candidates")
+    scanned = stored(docs.transform(short_batches).mapInArrow(_scan, schema).withColumn("row", F.monotonically_increasing_id()), "secret_candidates")
 
     spans = scanned.filter(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s")).select("row", "repository", "owner", "s.*")
     # Reduce to distinct places before counting, so a value copied everywhere never meets in one task.

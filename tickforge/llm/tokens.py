@@ -15,7 +15,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words whose ids a worker keeps, about 200 bytes each.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 PUNCTUATION = b".,;:!?"
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
