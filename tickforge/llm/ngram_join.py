@@ -166,23 +166,21 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from emit(rest)
 
 
-def _segments(words: int, common):
-    """Each document's set, cut at the same places of the global order."""
+def _segments(words: int, common, fragments: range):
+    """The chosen fragments of each document's set, cut at the same places of the global order, and the sizes of all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, cuts, hashes, sizes = [], [], [], []
+            rows = []
             for node, s in zip(batch.column("node").to_pylist(), shingle_sets(_texts(batch, "text"), words), strict=True):
                 place = s // np.uint64((1 << 64) // (FRAGMENTS - 1) + 1)
                 place[common.value[_counter(s)] > 0] = FRAGMENTS - 1
-                for fragment in range(FRAGMENTS):
-                    nodes.append(node)
-                    cuts.append(fragment)
-                    sizes.append(len(s))
-                    hashes.append(s[place == fragment].view(np.int64))
-            offsets = np.cumsum([0, *map(len, hashes)])
-            grams = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(cuts, pa.int64()), pa.array(sizes, pa.int64()), grams], ["node", "fragment", "n", "grams"])
+                sizes = np.bincount(place.astype(np.int64), minlength=FRAGMENTS)
+                rows += [(node, f, sizes, s[place == f].view(np.int64)) for f in fragments]
+            node, fragment, sizes, grams = zip(*rows, strict=True) if rows else ((), (), (), ())
+            longs = pa.list_(pa.int64())
+            columns = [pa.array(node, pa.int64()), pa.array(fragment, pa.int64()), pa.array(sizes, longs), pa.array(grams, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "sizes", "grams"])
 
     return run
 
@@ -200,21 +198,36 @@ def _pair(a: str, b: str) -> list[Column]:
 class _Counter:
     """Counts the overlaps of given pairs, fragment by fragment."""
 
-    def __init__(self, texts: DataFrame, words: int, percent: int, common):
-        self.texts, self.words, self.percent, self.common = texts, words, percent, common
+    def __init__(self, docs: DataFrame, nodes: DataFrame, words: int, percent: int, common):
+        self.docs, self.nodes, self.words, self.percent, self.common = docs, nodes, words, percent, common
+
+    def _overlaps(self, pairs: DataFrame, fragments: range) -> DataFrame:
+        """Per pair, the overlap in ``fragments``, the most that fragments after the first can add, and both sizes."""
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = small_side(stored(ends.join(self.nodes.select("id", "node"), "node"), "near_nodes"))
+        cut = self.docs.join(wanted, "id").select("node", "text").transform(short_batches)
+        cut = stored(
+            cut.mapInArrow(_segments(self.words, self.common, fragments), "node long, fragment long, sizes array<long>, grams array<long>"),
+            "near_segments",
+        )
+        a, b = (cut.select(F.col("node").alias(x), "fragment", F.col("sizes").alias(f"sizes_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
+        total = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda s, n: s + n)
+        later = F.slice(F.zip_with("sizes_a", "sizes_b", lambda x, y: F.least(x, y)), 2, FRAGMENTS)
+        partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select(
+            "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("partial"),
+            total(later).alias("later"), (total(F.col("sizes_a")) + total(F.col("sizes_b"))).alias("sizes"),
+        )
+        # A repeated row brings the same segment again: count it once.
+        once = partial.groupBy("a", "b", "fragment", "later", "sizes").agg(F.max("partial").alias("partial"))
+        return once.groupBy("a", "b", "later", "sizes").agg(F.sum("partial").alias("both"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct(), "near_pairs")
-        wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "near_nodes")
-        cut = self.texts.join(small_side(wanted), "node", "left_semi").transform(short_batches).mapInArrow(
-            _segments(self.words, self.common), "node long, fragment long, n long, grams array<long>"
-        )
-        cut = stored(cut, "near_segments")
-        a, b = (cut.select(F.col("node").alias(x), "fragment", F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-        partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "n_a", "n_b", overlap.alias("partial"))
-        total = partial.groupBy("a", "b").agg(F.sum("partial").alias("both"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-        return stored(total.filter(100 * F.col("both") >= self.percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b"), "near_links")
+        """The pairs that reach the threshold.  Most others already fall short after the first fragment."""
+        enough = lambda both: (100 + self.percent) * both >= self.percent * F.col("sizes")
+        first = self._overlaps(stored(pairs.distinct(), "near_pairs"), range(1))
+        able = stored(first.filter(enough(F.col("both") + F.col("later"))).select("a", "b", F.col("both").alias("before")), "near_pairs")
+        rest = self._overlaps(able.select("a", "b"), range(1, FRAGMENTS)).join(able, ["a", "b"])
+        return stored(rest.filter(enough(F.col("both") + F.col("before"))).select("a", "b"), "near_links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -224,7 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``words``-grams is at least ``percent`` in a hundred; ``component_id`` is
     the smallest id reachable over links.  Null or blank texts have an empty
     set and link with nothing, not even each other.  Documents with equal sets
-    are always one component.  A row with a null id takes part in links but
+    are always one component.  Rows may repeat an id only with the same text.  A row with a null id takes part in links but
     names a component only by another row's id.  Only the two named columns
     are read.  An empty table gives an empty result.
     """
@@ -252,7 +265,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     lists = stored(lists, "ngram_lists")
 
-    count = _Counter(texts, words, percent, common)
+    count = _Counter(docs, nodes, words, percent, common)
     to_leader = lists.filter("node <> lead").filter(_can_link(percent, ("rank", "n"), ("lead_rank", "lead_n"))).select(*_pair("node", "lead"))
     heads = lists.filter("node = lead").select("key", "node", "rank", "n")
     top = heads.groupBy("key").agg(F.min(F.struct("rank", "node", "n")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
