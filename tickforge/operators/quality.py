@@ -134,7 +134,7 @@ def daily_quality(
         F.max("last_record").alias("last_record"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        round_dec(F.try_divide(F.sum("sum_price"), F.sum("n_price"))).alias("avg_price"),
+        round_dec(F.try_divide(F.sum("sum_price").cast("decimal(28,4)"), F.sum("n_price"))).alias("avg_price"),
         F.max("max_gap_us").alias("max_gap_us"),
         F.sum("large_moves").alias("large_moves"),
     )

@@ -12,7 +12,7 @@ staging folder under the shared checkpoint root and read back (a written
 table cuts the lineage in one job, where ``checkpoint()`` on an uncached plan
 computes it twice).  The final write replaces files the merge reads, so the
 plan must not be re-evaluated against them.  The staging folders are removed
-after the merge.  Merging the same change set again gives the same table.
+once the merge has succeeded; a failed merge keeps them, so no row is lost.  Merging the same change set again gives the same table.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = _fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    """Whether the folder holds data.  Not every committer leaves a marker file, so none is asked for."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
@@ -89,8 +90,11 @@ def merge_into_partitions(
     staging = run_folder(spark, "merge_staging")
     try:
         _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging)
-    finally:
-        remove_staging(spark, staging)
+    except Exception as error:
+        # The write may have removed partitions already: these rows are then their only copy.
+        error.add_note(f"The merged rows of the touched partitions are kept in {staging}/merged")
+        raise
+    remove_staging(spark, staging)
 
 
 def _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging) -> None:
