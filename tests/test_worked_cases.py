@@ -155,6 +155,12 @@ def quality_of(spark, rows, thresholds=QualityThresholds()):
     }
 
 
+def test_mean_price_is_rounded_once(spark):
+    prices = [1.0001] * 100 + [1.0] * 101
+    rows = [("AAA", "2024-01-10 10:00:00", p, 1, None, None) for p in prices]
+    assert daily_quality(staged_rows(spark, rows), AS_OF, "7 days").first()["avg_price"] == Decimal("1.0000")
+
+
 def test_gap_across_midnight(spark):
     q = quality_of(spark, [("AAA", "2024-01-09 23:58:00", None), ("AAA", "2024-01-10 00:04:00", None)])
     first, second = q[("AAA", "2024-01-09")], q[("AAA", "2024-01-10")]

@@ -139,7 +139,7 @@ def key_symbol_mismatches(decoded: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        F.when(F.col("key").isNotNull(), F.decode(F.col("key"), "UTF-8")).alias("key_text"),
+        F.when(F.col("key").isNotNull(), F.make_valid_utf8(F.col("key").cast("string"))).alias("key_text"),
         "symbol",
     )
 

@@ -113,6 +113,10 @@ def parse_record_schema(schema_json: str) -> list[tuple[str, str, bool]]:
     return fields
 
 
+# The years 1 to 9999 in epoch milliseconds.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
     result = 0
     shift = 0
@@ -125,6 +129,8 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
         if not b & 0x80:
             break
         shift += 7
+    if result >> 64:
+        raise _Malformed
     return (result >> 1) ^ -(result & 1), pos
 
 
@@ -224,6 +230,14 @@ def decode_value(value: bytes | None, registered: dict[int, list]) -> tuple[int
     return schema_id, None, record
 
 
+def decode_tick(value: bytes | None, registered: dict[int, list]) -> tuple[int | None, str | None, dict | None]:
+    """Like :func:`decode_value`, but rejects a time that no timestamp can hold: converting it would fail the whole batch."""
+    schema_id, reason, record = decode_value(value, registered)
+    if record and not FIRST_MS <= (record.get("timestamp") or 0) <= LAST_MS:
+        return schema_id, UNDECODABLE, None
+    return schema_id, reason, record
+
+
 def _decode_batches(registered: dict[int, list]):
     names = [f.name for f in DECODED_FIELDS]
 
@@ -234,7 +248,7 @@ def _decode_batches(registered: dict[int, list]):
             append_id, append_reason = cols["schema_id"].append, cols["reject_reason"].append
             field_lists = [(key, cols[name].append) for key, name in _DECODED_SOURCES]
             for v in values:
-                schema_id, reason, rec = decode_value(v, registered)
+                schema_id, reason, rec = decode_tick(v, registered)
                 append_id(schema_id)
                 append_reason(reason)
                 if rec is None:
