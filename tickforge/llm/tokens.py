@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
-from tokenizers import Tokenizer
+import numpy as np
+from tokenizers import Encoding, Tokenizer
 
-# Words whose ids a worker keeps, about 200 bytes each.
-KEPT_WORDS = 400_000
-PUNCTUATION = b".,;:!?"
-LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Words whose ids a worker keeps, about 300 bytes each.
+KEPT_WORDS = 800_000
+# Letters, then closing marks: the tokenizer looks at the two apart, and at letters in lower case.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%*]*)")
 
 
 def default_tokenizer() -> str:
@@ -31,8 +33,10 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = {i for token, i in vocabulary.items() if token.endswith("</w>")}
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without special tokens."""
@@ -44,39 +48,36 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = words - self.known.keys()
-        # Closing punctuation after a letter or digit is a token run of its own.
-        cores = {w: c for w in new if (c := w.rstrip(PUNCTUATION)) != w and c[-1:].isalnum()}
-        tails = {w: w[len(c) :] for w, c in cores.items()}
-        parts = (new - cores.keys()) | set(cores.values()) | set(tails.values())
-        self._encode_parts(parts - self.known.keys())
-        for word, core in cores.items():
-            self.known[word] = self.known[core] + self.known[tails[word]]
-
-    def _encode_parts(self, parts: set[bytes]) -> None:
-        plain, other = [], []
-        for part in parts:
-            word = part.decode()
-            (plain if LETTERS.fullmatch(word) else other).append(word)
-        for i in range(0, len(plain), 256):
-            some = plain[i : i + 256]
-            ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
-            self._keep(some, ids)
-        for i in range(0, len(other), 4096):
-            some = other[i : i + 4096]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word.encode()] = _packed(code.ids)
-
-    def _keep(self, words: list[str], ids: list[int]) -> None:
-        """Cut the ids of ``words``, each a single run of letters, at the tokens that end a word."""
-        ends = [i + 1 for i, token in enumerate(ids) if token in self.ends_word]
-        for word, a, b in zip(words, [0, *ends[:-1]], ends, strict=True):
-            self.known[word.encode()] = _packed(ids[a:b])
-
-
-def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+            self.known, self.letters = {}, {}
+        plain, other = {}, {""}
+        for word in words - self.known.keys():
+            text = word.decode()
+            if found := PLAIN.fullmatch(text):
+                plain[word] = letters, marks = found[1].lower(), found[2]
+                other.add(marks)
+            else:
+                other.add(text)
+        self._learn_letters(list({letters for letters, _ in plain.values()} - self.letters.keys()))
+        whole = self._encode_each(list(other))
+        letters_ids = self.letters
+        self.known.update({word: letters_ids[letters] + whole[marks] for word, (letters, marks) in plain.items()})
+        self.known.update({text.encode(): ids for text, ids in whole.items()})
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode many words in one text and cut its ids at the tokens that end a word."""
+        groups = [words[i : i + 256] for i in range(0, len(words), 256)]
+        for group, code in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            ids = np.array(code.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            packed = ids.tobytes()
+            self.letters.update({w: packed[a:b] for w, a, b in zip(group, [0, *ends[:-1]], ends, strict=True)})
+
+    def _encode_each(self, texts: list[str]) -> dict[str, bytes]:
+        return {text: np.array(code.ids, "<u4").tobytes() for text, code in zip(texts, self._encode(texts), strict=True)}
+
+    def _encode(self, texts: list[str]) -> Iterator[Encoding]:
+        for i in range(0, len(texts), 4096):
+            yield from self.tokenizer.encode_batch_fast(texts[i : i + 4096], add_special_tokens=False)
 
 
 @lru_cache(maxsize=2)
