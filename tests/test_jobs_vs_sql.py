@@ -43,6 +43,8 @@ CASES = {
     "price_change": (jobs.price_change, enrich_sql.PRICE_CHANGE),
     "daily_bars_from_hourly": (jobs.daily_bars_from_hourly, bars_sql.DAILY_BARS),
     "busiest_symbols_daily": (jobs.busiest_symbols_daily, quality_sql.BUSIEST_SYMBOLS_DAILY),
+    "hourly_return_correlation": (jobs.hourly_return_correlation, bars_sql.HOURLY_RETURN_CORRELATION),
+    "quote_jump_check": (jobs.quote_jump_check, bars_sql.QUOTE_JUMPS),
     "late_tick_bar_corrections": (jobs.late_tick_bar_corrections, bars_sql.LATE_TICK_BAR_CORRECTIONS),
 }
 

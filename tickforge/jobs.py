@@ -143,6 +143,11 @@ def hour_over_hour_change(spark: SparkSession, tables_dir: str, as_of=None) -> D
     return bars.hour_over_hour_change(hourly)
 
 
+def hourly_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the hourly returns of every two symbols move together, over all history."""
+    return bars.hourly_return_correlation(hourly_bars_all_history(spark, tables_dir))
+
+
 def filled_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Hourly bars with empty hours filled from the previous close."""
     staged = staged_ticks(spark, tables_dir)
@@ -286,6 +291,12 @@ def symbol_time_range(
     return pointintime.symbol_time_range(staged, symbol, start, end)
 
 
+def quote_jump_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending quotes against their symbol's last stored price; jumps of more than ten percent are flagged."""
+    staged = staged_ticks(spark, tables_dir)
+    return pointintime.quote_jumps(tables.read_quotes(spark, tables_dir), staged)
+
+
 # --- approximate statistics -----------------------------------------------------------
 
 

@@ -209,6 +209,35 @@ def hour_over_hour_change(hourly: DataFrame) -> DataFrame:
     )
 
 
+def hourly_return_correlation(hourly: DataFrame, min_hours: int = 10) -> DataFrame:
+    """Correlation of the hourly returns of every two symbols.
+
+    A return compares a bar's close with the close of the hour just before.
+    Symbols meet in the hours in which both have one, and each map task sums
+    up its hours per pair before the shuffle, so the rows that cross the
+    network grow with the pairs, not with the ticks.  Pairs with fewer than
+    ``min_hours`` common hours are left out; the correlation is NULL when one
+    of the two has the same return throughout.
+    """
+    w = Window.partitionBy("symbol").orderBy("hour")
+    close, earlier = F.col("hour_close").cast("double"), F.lag("hour_close").over(w).cast("double")
+    returns = (
+        hourly.select("symbol", "hour", close.alias("close"), earlier.alias("earlier"), F.lag("hour").over(w).alias("prev_hour"))
+        .filter((F.col("prev_hour") + F.expr("INTERVAL 1 HOUR") == F.col("hour")) & (F.col("earlier") != 0))
+        .select("symbol", "hour", (F.col("close") / F.col("earlier") - 1).alias("return"))
+    )
+    a, b = (returns.select("hour", F.col("symbol").alias(f"symbol_{x}"), F.col("return").alias(x)) for x in "ab")
+    pairs = a.join(b, "hour").filter("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("hours"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("r"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"),
+    )
+    bounded = F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0))
+    return pairs.filter(F.col("hours") >= min_hours).select(
+        "symbol_a", "symbol_b", "hours", F.when(F.col("vary"), bounded).alias("correlation")
+    )
+
+
 def _hour_span(symbol_hours: DataFrame) -> DataFrame:
     """Every UTC hour from each symbol's first to its last listed hour."""
     spans = symbol_hours.groupBy("symbol").agg(

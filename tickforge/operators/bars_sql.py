@@ -180,3 +180,34 @@ b AS (
 SELECT *, CAST(hour_close - close_at_close AS DECIMAL(18,4)) AS close_correction
 FROM b WHERE late_ticks > 0
 """
+
+HOURLY_RETURN_CORRELATION = f"""
+WITH bars AS ({HOURLY_BARS_BACKFILL}),
+r AS (
+  SELECT b.symbol, b.hour, CAST(b.hour_close AS DOUBLE) / CAST(p.hour_close AS DOUBLE) - 1 AS r
+  FROM bars b JOIN bars p ON p.symbol = b.symbol AND p.hour = b.hour - INTERVAL 1 HOUR
+  WHERE p.hour_close <> 0
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM r a JOIN r b ON a.hour = b.hour AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+QUOTE_JUMPS = f"""
+WITH {STAGED},
+q AS (SELECT row_number() OVER () AS n, symbol, "timestamp", {r4('price')} AS price FROM quotes),
+l AS (
+  SELECT n, max({{'t': s.recorded_at, 'p': s.price}}) AS last
+  FROM q JOIN staged s ON s.symbol = q.symbol AND epoch_us(s.recorded_at) <= q."timestamp" * 1000
+  GROUP BY n
+),
+m AS (
+  SELECT q.*, last.t AS last_time, last.p AS last_price,
+         {r4('(price - last.p) * 100 / NULLIF(last.p, 0)')} AS move_percent
+  FROM q LEFT JOIN l USING (n)
+)
+SELECT symbol, "timestamp", price, last_time, last_price, move_percent,
+       coalesce(abs(move_percent) > 10, false) AS jump
+FROM m
+"""
