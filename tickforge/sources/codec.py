@@ -93,23 +93,28 @@ class _Malformed(Exception):
     pass
 
 
-def parse_record_schema(schema_json: str) -> list[tuple[str, str, bool]]:
-    """Flat Avro record schema text to ``[(field, primitive type, optional)]``."""
-    schema = json.loads(schema_json)
+PRIMITIVES = ("string", "bytes", "long", "int", "double", "float", "boolean", "null")
+
+
+def parse_record_schema(schema_json: str) -> list[tuple[str, str | tuple, int | None]]:
+    """Flat Avro record schema text to ``[(field, type, place of null in its union or None)]``.
+
+    The type of an enum is the tuple of its symbols.  Raises ``ValueError``
+    for nested types and for unions other than null and one type.
+    """
     fields = []
-    for f in schema["fields"]:
-        t = f["type"]
-        optional = False
+    for f in json.loads(schema_json)["fields"]:
+        t, null_at = f["type"], None
         if isinstance(t, list):
-            branches = [b for b in t if b != "null"]
-            if len(t) != 2 or t[0] != "null" or len(branches) != 1:
+            if len(t) != 2 or t.count("null") != 1:
                 raise ValueError(f"unsupported union for field {f['name']}: {t}")
-            t, optional = branches[0], True
+            null_at = t.index("null")
+            t = t[1 - null_at]
         if isinstance(t, dict):
-            t = t.get("type")
-        if t not in ("string", "bytes", "long", "int", "double", "float", "boolean", "null"):
+            t = tuple(t["symbols"]) if t.get("type") == "enum" else t.get("type")
+        if not isinstance(t, tuple) and t not in PRIMITIVES:
             raise ValueError(f"unsupported type for field {f['name']}: {t}")
-        fields.append((f["name"], t, optional))
+        fields.append((f["name"], t, null_at))
     return fields
 
 
@@ -134,7 +139,12 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
     return (result >> 1) ^ -(result & 1), pos
 
 
-def _read_value(buf: bytes, pos: int, kind: str):
+def _read_value(buf: bytes, pos: int, kind: str | tuple):
+    if isinstance(kind, tuple):
+        index, pos = _read_varint(buf, pos)
+        if not 0 <= index < len(kind):
+            raise _Malformed
+        return kind[index], pos
     if kind == "long" or kind == "int":
         return _read_varint(buf, pos)
     if kind == "double":
@@ -163,7 +173,7 @@ def _read_value(buf: bytes, pos: int, kind: str):
     return None, pos
 
 
-def decode_body(buf: bytes, fields: list[tuple[str, str, bool]]) -> dict:
+def decode_body(buf: bytes, fields: list[tuple[str, str | tuple, int | None]]) -> dict:
     """Decode exactly one record from ``buf``; raise when bytes are left over.
 
     Single-byte varints and union branches (the common case) are read inline;
@@ -173,24 +183,19 @@ def decode_body(buf: bytes, fields: list[tuple[str, str, bool]]) -> dict:
     end = len(buf)
     out = {}
     unpack = struct.unpack_from
-    for name, kind, optional in fields:
-        if optional:
+    for name, kind, null_at in fields:
+        if null_at is not None:
             if pos >= end:
                 raise _Malformed
-            b = buf[pos]
-            if b == 0:
-                out[name] = None
-                pos += 1
-                continue
-            if b == 2:
-                pos += 1
+            if buf[pos] < 0x80:  # an odd byte is a negative number, which names no branch
+                branch, pos = buf[pos] / 2, pos + 1
             else:
                 branch, pos = _read_varint(buf, pos)
-                if branch == 0:
-                    out[name] = None
-                    continue
-                if branch != 1:
-                    raise _Malformed
+            if branch == null_at:
+                out[name] = None
+                continue
+            if branch != 1 - null_at:
+                raise _Malformed
         if kind == "double":
             if pos + 8 > end:
                 raise _Malformed
@@ -277,20 +282,16 @@ def registered_tick_schemas(wire_schemas: DataFrame, subject: str = TICK_SUBJECT
     """Field layouts of the schemas registered for ``subject``, by schema id.
 
     The registry holds one row per schema version, so collecting it is small.
-    Schemas whose text is not a flat record are skipped (not decodable here).
+    Raises ``ValueError`` for a schema that cannot be read: leaving it out
+    would reject all of its messages.
     """
-    rows = (
-        wire_schemas.filter(F.col("subject") == subject)
-        .select("schema_id", "schema_json")
-        .collect()
-    )
-    out = {}
-    for r in rows:
+    found = {}
+    for row in wire_schemas.filter(F.col("subject") == subject).select("schema_id", "schema_json").collect():
         try:
-            out[int(r["schema_id"])] = parse_record_schema(r["schema_json"])
-        except (ValueError, KeyError, TypeError):
-            continue
-    return out
+            found[int(row["schema_id"])] = parse_record_schema(row["schema_json"])
+        except (ValueError, KeyError, TypeError) as error:
+            raise ValueError(f"schema {row['schema_id']} of {subject} cannot be read: {error}") from error
+    return found
 
 
 def decode_messages(messages: DataFrame, registered: dict[int, list]) -> DataFrame:
