@@ -31,7 +31,7 @@ SCRIPTS = 15
 GRAM_BITS = 16
 SWITCH_COST = 12.0
 UNDETERMINED = "und"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _FROM = np.array([a for a, _ in SCRIPT_RANGES])
 _SCRIPT = np.array([s for _, s in SCRIPT_RANGES])

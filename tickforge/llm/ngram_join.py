@@ -34,8 +34,11 @@ from tickforge.llm.shingles import mix, shingle_sets
 from tickforge.operators.joins import small_side
 
 COUNTER_BITS = 22
-CHUNK = 1 << 16
+# Counters travel in pieces of so many, small enough for a thousand pieces to fit in a worker.
+CHUNK = 1 << 12
 FRAGMENTS = 8
+# Fragments counted for every pair.  One holds no more n-grams than a linked pair may lack, so one alone rules out few.
+FIRST = 2
 # A list of more documents than this is dealt into parts.
 PART_ROWS = 4096
 
@@ -202,7 +205,7 @@ class _Counter:
         self.docs, self.nodes, self.words, self.percent, self.common = docs, nodes, words, percent, common
 
     def _overlaps(self, pairs: DataFrame, fragments: range) -> DataFrame:
-        """Per pair, the overlap in ``fragments``, the most that fragments after the first can add, and both sizes."""
+        """Per pair, the overlap in ``fragments``, the most that the fragments after them can add, and both sizes."""
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = small_side(stored(ends.join(self.nodes.select("id", "node"), "node"), "near_nodes"))
         cut = self.docs.join(wanted, "id").select("node", "text").transform(short_batches)
@@ -212,7 +215,7 @@ class _Counter:
         )
         a, b = (cut.select(F.col("node").alias(x), "fragment", F.col("sizes").alias(f"sizes_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
         total = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda s, n: s + n)
-        later = F.slice(F.zip_with("sizes_a", "sizes_b", lambda x, y: F.least(x, y)), 2, FRAGMENTS)
+        later = F.slice(F.zip_with("sizes_a", "sizes_b", lambda x, y: F.least(x, y)), fragments.stop + 1, FRAGMENTS)
         partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select(
             "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("partial"),
             total(later).alias("later"), (total(F.col("sizes_a")) + total(F.col("sizes_b"))).alias("sizes"),
@@ -222,11 +225,11 @@ class _Counter:
         return once.groupBy("a", "b", "later", "sizes").agg(F.sum("partial").alias("both"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold.  Most others already fall short after the first fragment."""
+        """The pairs that reach the threshold.  Most others already fall short after the first fragments."""
         enough = lambda both: (100 + self.percent) * both >= self.percent * F.col("sizes")
-        first = self._overlaps(stored(pairs.distinct(), "near_pairs"), range(1))
+        first = self._overlaps(stored(pairs.distinct(), "near_pairs"), range(FIRST))
         able = stored(first.filter(enough(F.col("both") + F.col("later"))).select("a", "b", F.col("both").alias("before")), "near_pairs")
-        rest = self._overlaps(able.select("a", "b"), range(1, FRAGMENTS)).join(able, ["a", "b"])
+        rest = self._overlaps(able.select("a", "b"), range(FIRST, FRAGMENTS)).join(able, ["a", "b"])
         return stored(rest.filter(enough(F.col("both") + F.col("before"))).select("a", "b"), "near_links")
 
 

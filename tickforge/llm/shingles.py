@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _GAP = re.compile(rb"[\x09-\x0d ]")
 
