@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tickforge.jobs import LOOKBACK, resolve_as_of
 from tickforge.operators import bars
 from tickforge.operators.staging import stage_ticks
-from tickforge.plans import ingest, marts
+from tickforge.plans import ingest, marts, scheduled
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
+from tickforge.sources.snapshots import read_latest
 from tickforge.stream_jobs import run_ingestion
 from tickforge.streaming import ingest as stream_ingest
 from tickforge.topic_jobs import STANDARD_LOAD_TIME
@@ -22,6 +23,11 @@ from tickforge.topic_jobs import STANDARD_LOAD_TIME
 log = logging.getLogger(__name__)
 
 
+def _warn(audit: DataFrame) -> None:
+    for w in audit.filter(F.col("status") == "warn").collect():
+        log.warning("not-null audit: %s is NULL in %d raw rows", w["column_name"], w["failures"])
+
+
 def refresh_marts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Refresh both marts over the raw table; one row per mart written."""
     use_utc(spark)
@@ -29,11 +35,28 @@ def refresh_marts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     out_dir = run_folder(spark, "refresh_marts")
     raw = tables.read_raw_ticks(spark, tables_dir)
     result = marts.refresh_marts(raw, out_dir, as_of, LOOKBACK)
-    for w in result.audit.filter(F.col("status") == "warn").collect():
-        log.warning("not-null audit: %s is NULL in %d raw rows", w["column_name"], w["failures"])
+    _warn(result.audit)
     return marts.refresh_summary(spark, result, as_of)
 
 
+def scheduled_update(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None, runs: int = 2) -> DataFrame:
+    """Ingest what the topic holds beyond the committed position, replace both marts, commit; returns the stored quality mart.
+
+    The tables last under ``root`` and the next call goes on from there; a new
+    root starts from the given raw ticks and positions.  Each of the ``runs``
+    takes only messages that no earlier one has committed.
+    """
+    use_utc(spark)
+    as_of = resolve_as_of(spark, as_of)
+    root = root or run_folder(spark, "scheduled_update")
+    scheduled.start_tables(tables.read_raw_ticks(spark, tables_dir), tables.read_committed_offsets(spark, tables_dir), root)
+    messages, schemas = tables.read_messages(spark, tables_dir), tables.read_wire_schemas(spark, tables_dir)
+    for _ in range(runs):
+        result = scheduled.scheduled_update(messages, schemas, root, as_of, STANDARD_LOAD_TIME)
+        _warn(result.audit)
+    return read_latest(spark, result.daily_quality)
+
+
 def hourly_bars_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Backfill hourly bars over all history into a table partitioned by day."""
     use_utc(spark)

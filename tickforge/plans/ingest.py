@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.functions.time import as_timestamp
-from tickforge.operators.joins import small_side
-from tickforge.sources.partitioned import merge_into_partitions
+from tickforge.sources.partitioned import merge_into_partitions, replace_partitions
 from tickforge.sources.codec import decode_messages, registered_tick_schemas
 from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, RAW_TICKS, TICK_SUBJECT
 
@@ -146,16 +145,16 @@ def read_backfill_rejects(spark, out_path: str) -> DataFrame:
     return dead_letters_from_log(spark.read.parquet(out_path))
 
 
-def upsert_by_id(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Existing rows whose id the batch does not hold, plus every batch row.
+def reload_event_days(rows: DataFrame, table_path: str, first_day, last_day) -> None:
+    """Replace event days of a raw table laid out by ``event_date`` with what ``rows`` hold for them.
 
-    A batch row replaces the existing row with the same id; merging the same
-    batch again, or part of it, changes nothing.  The batch's ids are
-    broadcast when their count is proven small, so the existing table is not
-    shuffled; otherwise both sides shuffle on the unique ``id``.
+    Both days are included.  A day for which there are no rows keeps its
+    stored ones, so reloading from a topic that has forgotten a day loses
+    nothing.
     """
-    kept = existing.join(small_side(batch.select("id")), "id", "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS))
+    dated = rows.select(*RAW_COLUMNS).withColumn("event_date", F.to_date(F.col("timestamp")))
+    chosen = dated.filter(F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    replace_partitions(chosen, table_path, "event_date", cluster_by=["symbol", "timestamp"])
 
 
 def merge_raw_by_id(batch: DataFrame, table_path: str) -> None:

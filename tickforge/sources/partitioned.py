@@ -17,6 +17,9 @@ once the merge has succeeded; a failed merge keeps them, so no row is lost.  Mer
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +78,26 @@ def write_partitioned(
     writer.parquet(path)
 
 
+@contextmanager
+def _staging(spark: SparkSession) -> Iterator[str]:
+    """A staging folder, removed once the table has been written and kept when that fails."""
+    folder = run_folder(spark, "merge_staging")
+    try:
+        yield folder
+    except Exception as error:
+        # The write may have removed partitions already: these rows are then their only copy.
+        error.add_note(f"The merged rows of the touched partitions are kept in {folder}/merged")
+        raise
+    remove_staging(spark, folder)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> None:
+    """Give each partition that ``rows`` fall in exactly these rows; all other partitions stay as they are."""
+    with _staging(rows.sparkSession) as staging:
+        merged = materialize(rows, f"{staging}/merged")
+        write_partitioned(merged, path, partition_col, dynamic=True, cluster_by=cluster_by)
+
+
 def merge_into_partitions(
     changed: DataFrame,
     path: str,
@@ -87,14 +110,8 @@ def merge_into_partitions(
     ``path`` partitioned by ``partition_col`` (see :func:`write_partitioned`
     for ``cluster_by``)."""
     spark = changed.sparkSession
-    staging = run_folder(spark, "merge_staging")
-    try:
+    with _staging(spark) as staging:
         _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging)
-    except Exception as error:
-        # The write may have removed partitions already: these rows are then their only copy.
-        error.add_note(f"The merged rows of the touched partitions are kept in {staging}/merged")
-        raise
-    remove_staging(spark, staging)
 
 
 def _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging) -> None:

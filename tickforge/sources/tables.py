@@ -98,6 +98,10 @@ def read_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quotes", QUOTES)
 
 
+# Where ingestion stands: the next offset to read of each topic and partition.
+COMMITTED_OFFSETS = T.StructType().add("topic", "string").add("partition", "long").add("committed_offset", "long")
+
+
 def read_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "instruments", INSTRUMENTS)
 
@@ -106,6 +110,10 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tick_messages", MESSAGES)
 
 
+def read_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "committed_offsets", COMMITTED_OFFSETS)
+
+
 def read_wire_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wire_schemas", WIRE_SCHEMAS)
 

@@ -79,7 +79,7 @@ def stream_drop_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = stream_ingest.raw_tick_stream(_topic_stream(spark, tables_dir), _registered(spark, tables_dir))
     q = stream_ingest.start_drop_replays(raw, f"{root}/deduplicated", f"{root}/_checkpoints")
     q.awaitTermination()
-    return spark.read.schema(tables.RAW_TICKS).parquet(f"{root}/deduplicated")
+    return tables.read_raw_ticks_laid_out(spark, f"{root}/deduplicated")
 
 
 def stream_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

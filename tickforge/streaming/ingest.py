@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.operators.staging import stage_ticks
-from tickforge.plans.ingest import accepted_to_raw, dead_letters_from_log, ingest_log_rows, raw_from_log
+from tickforge.plans.ingest import RAW_WITH_DATE, accepted_to_raw, dead_letters_from_log, ingest_log_rows, raw_from_log
 from tickforge.sources.codec import decode_messages
-from tickforge.sources.tables import MESSAGES, RAW_TICKS
+from tickforge.sources.partitioned import merge_into_partitions
+from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, RAW_TICKS
 
 # Columns of the ingest log written by :func:`start_ingestion`.
 INGEST_LOG = T.StructType(
@@ -119,28 +120,31 @@ def start_drop_replays(
     trigger: Trigger = CATCH_UP,
     watermark: str | None = None,
 ) -> StreamingQuery:
-    """Keep the first arriving copy of each (symbol, event time).
-
-    Streaming deduplication keeps the seen keys in the checkpointed state
-    store, across micro-batches and restarts.  Without ``watermark`` no tick
-    is dropped for lateness and the state grows with the distinct ticks.
-    With ``watermark`` (e.g. ``'3 days'``) keys are forgotten once the event
-    time watermark passes them, which bounds the state; replays arriving
-    within that delay are still removed, and ticks later than the watermark
-    are dropped by Spark.
+    """Keep one copy of each (symbol, event time).
+
+    The checkpointed state store remembers the ticks seen, across
+    micro-batches and restarts.  Without ``watermark`` the copy with the
+    lowest id, that is the lowest offset of its partition, stays in a table
+    partitioned by ``event_date``, in whatever order the copies are read; no
+    tick is dropped for lateness and the state grows with the distinct ticks.
+    With ``watermark`` (e.g. ``'3 days'``) the first copy to arrive stays and
+    ticks are forgotten once the event time watermark passes them, which
+    bounds the state; replays arriving within that delay are still removed,
+    and ticks later than the watermark are dropped by Spark.
     """
+    tick = ["symbol", "timestamp"]
     if watermark:
-        deduplicated = raw_stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(
-            ["symbol", "timestamp"]
-        )
+        deduplicated = raw_stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(tick)
+        writer = deduplicated.writeStream.format("parquet").option("path", out_path)
     else:
-        deduplicated = raw_stream.dropDuplicates(["symbol", "timestamp"])
-    writer = (
-        deduplicated.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", f"{checkpoint}/deduplicated")
-    )
-    return trigger.apply(writer).start()
+        lowest = F.min_by(F.struct(*RAW_COLUMNS), F.col("id")).alias("kept")
+        changed = raw_stream.groupBy(*tick).agg(lowest).select("kept.*").withColumn("event_date", F.to_date("timestamp"))
+
+        def merge(batch: DataFrame, _: int) -> None:
+            merge_into_partitions(batch, out_path, tick, "event_date", schema=RAW_WITH_DATE, cluster_by=tick)
+
+        writer = changed.writeStream.outputMode("update").foreachBatch(merge)
+    return trigger.apply(writer.option("checkpointLocation", f"{checkpoint}/deduplicated")).start()
 
 
 def await_all(queries) -> None:

@@ -160,6 +160,17 @@ def backfill_raw_from_topic(spark: SparkSession, tables_dir: str, load_time=STAN
     )
 
 
+def reload_event_days(
+    spark: SparkSession, tables_dir: str, first_day="2026-03-10", last_day="2026-03-12", load_time=STANDARD_LOAD_TIME
+) -> DataFrame:
+    """Repair the stored raw table: the chosen event days are replaced with what the topic holds for them."""
+    use_utc(spark)
+    table = f"{run_folder(spark, 'reload_event_days')}/raw_ticks"
+    compact_raw_ticks(tables.read_raw_ticks(spark, tables_dir), table)
+    ingest.reload_event_days(ingest.accepted_to_raw(_decoded(spark, tables_dir), load_time), table, first_day, last_day)
+    return tables.read_raw_ticks_laid_out(spark, table)
+
+
 def upsert_raw_by_offset(spark: SparkSession, tables_dir: str, load_time=STANDARD_LOAD_TIME) -> DataFrame:
     """Merge the topic's ticks into the raw table by position id.
 
