@@ -9,6 +9,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
+from tickforge.llm import ngram_join
 from tickforge.llm.ngram_join import document_near_duplicates, near_duplicates
 
 
@@ -71,6 +72,18 @@ def test_families_of_edited_copies_and_a_passage_most_documents_share(documents)
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_documents_alone_in_their_part_of_a_list(documents, monkeypatch):
+    """Made-up words: many exact copies and one near copy leave two documents in lists of many parts."""
+    monkeypatch.setattr(ngram_join, "PART_ROWS", 2)
+    draw = random.Random(7)
+    rows = []
+    for _ in range(20):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(80)]
+        rows += [base] * 12 + [[*base[:40], "changed", *base[41:]]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(rows)]
+    assert result(near_duplicates(documents(rows))) == brute_force(rows)
+
+
 def test_short_blank_and_repeated_texts(documents):
     rows = [(1, "one two"), (2, "One  TWO"), (3, "two one"), (4, None), (5, ""), (6, " \n"), (7, "a b c d e"), (8, "a b c d e f")]
     assert result(near_duplicates(documents(rows))) == brute_force(rows)

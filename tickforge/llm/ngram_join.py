@@ -106,7 +106,7 @@ def _first(n: np.ndarray | int, part: float | int, of: int) -> int:
 
 
 def _postings(words: int, percent: int, common, mean: float):
-    """Each document's early n-grams with their place in its order."""
+    """Each document's early n-grams with their place in its order.  A list in one piece is part 0; dealt parts count from 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +117,8 @@ def _postings(words: int, percent: int, common, mean: float):
                 early = np.argsort(level, kind="stable")[: _first(len(s), percent, 100)]
                 keys.append(s[early])
                 lists = np.ceil(mean * 2.0 ** (level[early] + 1.0) / PART_ROWS) * (level[early] > 0)
-                parts.append(int(mix(np.array([node], np.uint64))[0] >> np.uint64(11)) % np.maximum(lists, 1).astype(np.int64))
+                dealt = int(mix(np.array([node], np.uint64))[0] >> np.uint64(11)) % np.maximum(lists, 1).astype(np.int64)
+                parts.append(np.where(lists > 1, dealt + 1, 0))
                 who.append(np.full(len(early), node))
                 ranks.append(np.arange(len(early)))
                 sizes.append(np.full(len(early), len(s)))
@@ -142,7 +143,10 @@ LED = [*LISTED, "lead", "lead_rank", "lead_n"]
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings sorted by list and rank, drop lists of one document and name each list's leader."""
+    """From postings sorted by list and rank, name each list's leader and drop lists of one document.
+
+    A document alone in a dealt part stays, as the part's leader: other parts may hold more documents with its n-gram.
+    """
     rest = {c: np.zeros(0, np.int64) for c in LISTED}
 
     def emit(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +155,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         at = np.flatnonzero(new)
         lengths = np.diff(at)
         lead = np.repeat(at[:-1], lengths)
-        keep = np.repeat(lengths > 1, lengths)
+        keep = np.repeat(lengths > 1, lengths) | (rows["part"] > 0)
         if keep.any():
             led = {f"lead{s}": rows[c][lead][keep] for s, c in (("", "node"), ("_rank", "rank"), ("_n", "n"))}
             yield _long_batch(**{c: v[keep] for c, v in rows.items()}, **led)
