@@ -2,9 +2,9 @@
 
 A worker finds candidates by pattern.  Their hashes are then counted over the
 whole corpus by distinct repositories and owners: a value that several owners
-have is an example out of some manual; one that a single owner has looks live.
-Long random-looking tokens match no pattern of their own and count as secrets
-only if a single owner has them.
+or many repositories have is an example out of some manual; a rarer one looks
+live.  Long random-looking tokens match no pattern of their own and count as
+secrets only if they look live.
 """
 
 from __future__ import annotations
@@ -81,16 +81,25 @@ FOUND = ["n_assign", "n_access", "n_hex", "base_sha256", "found"]
 
 
 def find_secrets(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", id_col: str = "doc_id", text_col: str = "text", example_owners: int = 2
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    example_owners: int = 2,
+    example_repositories: int = 10,
 ) -> DataFrame:
-    """One row per input row: ``id_col, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_example``.
+    """One row per input row: ``id_col, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_example, spread``.
 
     ``spans`` lists every secret as kind:start:end in code points, end
     exclusive; ``base_sha256`` is the digest of this list without the
-    ``token`` kind.  A value with at least ``example_owners`` distinct owners
-    counts as an example, any other as live.  Null owners are one owner.  A
-    null text has no secrets.  Rows that repeat an id keep their own results.
-    Only the named columns are read; an empty table gives an empty result.
+    ``token`` kind.  ``spread`` tells, for each of ``spans``, how many distinct
+    ``owners`` and ``repositories`` have its value.  A value with at least
+    ``example_owners`` owners or ``example_repositories`` repositories counts
+    as an example, any other as live.  A repository is told by its owner and
+    name.  Null owners are one owner.  A null text has no secrets.  Rows that
+    repeat an id keep their own results.  Only the named columns are read; an
+    empty table gives an empty result.
     """
     columns = {"id": id_col, "repository": repository, "owner": owner, "text": text_col}
     docs = docs.select(*(F.col(c).alias(name) for name, c in columns.items()))
@@ -106,18 +115,25 @@ def find_secrets(
     places = spans.groupBy("value", "owner", "repository").count()
     owners = places.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = spans.join(spread, "value").withColumn("live", F.col("owners") < example_owners).filter("kind < 3 or live")
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
+    judged = spans.join(spread, "value").withColumn("live", live).filter("kind < 3 or live")
     texts = F.transform(F.array_sort("all"), lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"]))
+    counts = F.transform(F.array_sort("all"), lambda s: F.struct(s["owners"].alias("owners"), s["repositories"].alias("repositories")))
     per_row = (
         judged.groupBy("row")
-        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("all"), F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example"))
-        .select("row", F.array_join(texts, ",").alias("spans"), "n_live", "n_example")
+        .agg(
+            F.collect_list(F.struct("start", "kind", "end", "owners", "repositories")).alias("all"),
+            F.count_if("live").alias("n_live"),
+            F.count_if(~F.col("live")).alias("n_example"),
+        )
+        .select("row", F.array_join(texts, ",").alias("spans"), "n_live", "n_example", counts.alias("spread"))
     )
     return scanned.join(per_row, "row", "left").select(
         F.col("id").alias(id_col),
         *FOUND[:4],
         F.coalesce("spans", F.lit("")).alias("spans"),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")),
+        F.coalesce("spread", F.array()).alias("spread"),
     )
 
 
