@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tickforge.llm.language_id import best_labels, document_languages, identify_languages, train_languages
+from tickforge.llm.language_id import best_labels, document_languages, identify_languages, keep_identified, train_languages
 
 # Made-up training sentences.
 ENGLISH = "the cat and the dog went with their friends to that house where they think about nothing "
@@ -50,6 +50,13 @@ def test_texts_without_letters_and_unknown_scripts(model, documents):
     assert found[5] == ("en", 1.0) and found[4][1] == found[6][1] == 0 and found[4][0] in model.languages
 
 
+def test_texts_in_several_languages_are_kept(model, documents):
+    mixed = ENGLISH * 2 + GERMAN * 2 + RUSSIAN
+    rows = [(1, mixed), (2, ENGLISH), (3, "ไทย " * 20 + "the cat"), (4, "12 34"), (5, None)]
+    assert identify_languages(documents(rows[:1]), model).first().score < 0.5
+    assert sorted(r.doc_id for r in keep_identified(documents(rows), model).collect()) == [1, 2]
+
+
 def test_nothing_to_learn_from_and_an_empty_table(documents):
     empty = train_languages(documents([]))
     assert [tuple(r)[1:3] for r in identify_languages(documents([(1, "some text")]), empty).collect()] == [("und", 0.0)]

@@ -196,8 +196,8 @@ def train_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMo
     return LanguageModel(languages, (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32), np.vstack([used, nowhere]))
 
 
-def label_texts(model: LanguageModel, texts: list[bytes]) -> Iterator[tuple[str, float, list[dict]]]:
-    """Language, score and spans of each text."""
+def label_texts(model: LanguageModel, texts: list[bytes]) -> Iterator[tuple[str, float, list[dict], float]]:
+    """Language, score and spans of each text, and the part of its letters that belongs to any language."""
     for block in _blocks(texts):
         words = find_words(block)
         labels = best_labels(model.word_scores(words), words.bounds) if model.languages else None
@@ -212,10 +212,11 @@ def _label(model: LanguageModel, text: bytes, words: Words, labels: np.ndarray,
     """The ``k``-th text of a block, which begins at byte ``at``."""
     a, b = words.bounds[k], words.bounds[k + 1]
     if a == b or not model.languages or not (text.lower() != text.upper() or any(map(str.isalpha, text.decode()))):
-        return UNDETERMINED, 0.0, []
+        return UNDETERMINED, 0.0, [], 0.0
     own, letters = labels[a:b], (words.last - words.first)[a:b]
     best = int(np.bincount(own, letters).argmax())
-    score = float((letters * known[a:b])[own == best].sum() / letters.sum())
+    counted = letters * known[a:b]
+    score = float(counted[own == best].sum() / letters.sum())
     cut = np.r_[0, np.flatnonzero(np.diff(own)) + 1, b - a]
     spans, chars, seen = [], 0, 0
     for i, j in zip(cut[:-1], cut[1:], strict=True):
@@ -224,7 +225,7 @@ def _label(model: LanguageModel, text: bytes, words: Words, labels: np.ndarray,
         length = len(text[start:end].decode())
         spans.append({"start": chars, "end": chars + length, "lang": model.languages[own[i]]})
         chars, seen = chars + length, end
-    return model.languages[best], score, spans
+    return model.languages[best], score, spans, float(counted.sum() / letters.sum())
 
 
 def _texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
@@ -248,7 +249,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(label_texts(shared.value, _texts(batch, "text")))
-            lang, score, spans = zip(*found, strict=True) if found else ((), (), ())
+            lang, score, spans, _ = zip(*found, strict=True) if found else ((), (), (), ())
             columns = [batch.column("id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, SPANS)]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "lang_pred", "score", "spans"])
 
@@ -258,14 +259,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return docs.transform(short_batches).mapInArrow(run, schema.add("spans", T.ArrayType(span)))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language with at least ``least_score``."""
+def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has at least ``least_share`` of its letters in learned languages, one or several."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = label_texts(shared.value, _texts(batch, text_col))
-            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found], pa.bool_()))
+            yield batch.filter(pa.array([lang != UNDETERMINED and share >= least_share for lang, _, _, share in found], pa.bool_()))
 
     return docs.transform(short_batches).mapInArrow(run, docs.schema)
 
