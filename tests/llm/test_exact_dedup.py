@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from tickforge.llm.exact_dedup import document_duplicates, exact_duplicates
+from tickforge.llm.exact_dedup import document_duplicates, drop_exact_duplicates, exact_duplicates
 from tickforge.llm.exact_dedup_sql import DOCUMENT_DUPLICATES
 
 from .conftest import spark_rows, sql_rows
@@ -35,6 +35,12 @@ def test_a_text_that_most_rows_share_and_repeated_rows(documents):
     assert sorted(r.kept for r in rows if r.doc_id == 1000) == [False, True]
 
 
+def test_an_id_that_names_several_texts_loses_only_the_copy(documents):
+    docs = documents([(3, "A"), (5, "a"), (5, "B"), (6, "C"), (6, "C"), (6, "D"), (None, "A")])
+    kept = [(r.doc_id, r.text) for r in drop_exact_duplicates(docs).collect()]
+    assert sorted(kept, key=repr) == [(3, "A"), (5, "B"), (6, "C"), (6, "D"), (None, "A")]
+
+
 def test_result_does_not_depend_on_the_tree(documents):
     docs = documents([(i, f"text {i % 7}") for i in range(60)])
     assert spark_rows(exact_duplicates(docs)) == spark_rows(exact_duplicates(docs, runs=5, fan_in=2))
