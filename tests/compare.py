@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_ticks", "quotes", "instruments", "tick_messages", "wire_schemas", "events", "documents")
+TABLES = ("raw_ticks", "quotes", "instruments", "tick_messages", "wire_schemas", "events", "documents", "embeddings", "benchmark")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
