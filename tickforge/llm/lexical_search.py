@@ -174,11 +174,10 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFram
     asked = items.filter("item_id is not null").groupBy(F.col("item_id").cast("long").alias("id")).agg(F.min("text").alias("text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
     with rows_per_batch(docs.sparkSession, 500):
-        item_terms = stored(postings(asked).filter(F.col("term") != b""), "item_terms")
+        item_terms = stored(postings(asked), "item_terms")
         terms = stored(item_terms.select("term").distinct().withColumn("number", F.monotonically_increasing_id()), "terms")
-        wanted = terms.select("term").union(docs.sparkSession.createDataFrame([(b"",)], "term binary"))
-        found = stored(postings(texts).join(wanted, "term", "left_semi"), "postings")
-    asked_terms = item_terms.join(terms, "term").groupBy(F.col("doc_id").alias("query_id"))
+        found = stored(postings(texts).join(terms.select("term"), "term", "left_semi"), "postings")
+    asked_terms = item_terms.filter(F.col("term") != b"").join(terms, "term").groupBy(F.col("doc_id").alias("query_id"))
     queries = asked_terms.agg(F.collect_list(F.struct("number", F.col("tf").alias("times"))).alias("terms"))
     numbered = impacts(found).join(terms, "term").select("row", F.col("doc_id").alias("id"), F.col("number").alias("term"), "impact")
     blocks = F.pmod(F.xxhash64("row"), F.lit(1 + found.count() // BLOCK_POSTINGS)).alias("block")

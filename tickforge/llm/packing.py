@@ -111,6 +111,7 @@ def _pieces(path: str, capacity: int, end_id: int):
             columns = [batch.column("id").take(pa.array(source, pa.int64())), pa.array(piece, pa.int32())]
             columns += [pa.array(c, pa.int64()) for c in (start, length, crc)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"])
+        tokenizer.forget()
 
     return run
 

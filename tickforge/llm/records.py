@@ -12,7 +12,7 @@ Flag bit 0 says that the id is set, bit 1 that token ids take four bytes
 instead of two.  A checksum is masked so that records may hold records.  Files
 follow one another in the order of ids.  The index, a Parquet table, gives the
 file, offset and length of every record, so a reader can visit them in any
-order.  Both are written by Spark's own writers: a task that is lost or runs
+order, and what the file was found to hold there when it was read back.  Both are written by Spark's own writers: a task that is lost or runs
 twice leaves no half-written file behind.
 """
 
@@ -73,6 +73,7 @@ def _framed(path: str, end_id: int):
             for block in in_blocks(batch.column("text").to_pylist()):
                 records = [frame(next(ids), tokens + end) for tokens in tokenizer.encode(block)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+        tokenizer.forget()
 
     return run
 
@@ -113,12 +114,11 @@ def write_records(
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")
     framed = ordered.transform(short_batches).mapInArrow(_framed(tokenizer or default_tokenizer(), end_id), "record binary")
     framed.select(F.col("record").cast("string")).write.text(f"{folder}/records", lineSep="\n")
-    index = _files(spark, folder).mapInArrow(_digests, _TYPES)
-    index.select("file", "offset", "length", "doc_id", "n_tokens").write.parquet(f"{folder}/index")
+    _files(spark, folder).mapInArrow(_digests, _TYPES).write.parquet(f"{folder}/index")
 
 
 def read_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: ``doc_id, start, n_tokens, ids_crc32``, all checksums verified.
+    """One row per record: ``doc_id, start, n_tokens, ids_crc32``, as read back from the files, all checksums verified.
 
     ``start`` counts the token ids of all records before it.
     """
@@ -127,8 +127,7 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    found = _files(spark, folder).mapInArrow(_digests, _TYPES).join(files, "file")
-    return found.select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
+    return index.join(files, "file").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

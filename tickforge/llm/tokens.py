@@ -9,25 +9,37 @@ tokenizer.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
-# Words whose ids a worker keeps, about 300 bytes each.
-KEPT_WORDS = 800_000
-# Letters, then closing marks: the tokenizer looks at the two apart, and at letters in lower case.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%*]*)")
+# Words whose ids a worker keeps, about 200 bytes each.
+KEPT_WORDS = 500_000
+# Marks at the end of a word, which the tokenizer looks at apart from the word.
+MARKS = b".,;:!?#$%*&"
+# Case matters in texts that hold either: the first byte of accents that NFC joins to some small letters but not to
+# their capitals, and the beginning of special tokens.
+ACCENT, SPECIAL = b"\xcc", b"<|"
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _is_plain(word: bytes) -> bool:
+    return word.isalpha() or word.decode().isalpha()
+
+
+def _letters(word: bytes) -> bytes:
+    """The letters before a word's closing marks; the whole word if it holds anything else."""
+    letters = word.rstrip(MARKS)
+    return letters if _is_plain(letters) else word
+
+
 class WordTokenizer:
-    """Encodes texts to little-endian 32-bit ids with a tokenizer file that splits at white space."""
+    """Encodes texts to little-endian 32-bit ids with a tokenizer file that splits at white space and ignores case."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -35,58 +47,58 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the words met so far; called when a task ends, since its worker lives on."""
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without special tokens."""
+        data = [text.encode() for text in texts]
         # Splitting bytes cuts at ASCII white space alone, which every text may be cut at.
-        words = [text.encode().split() for text in texts]
+        words = [(d if ACCENT in d or SPECIAL in d else d.lower()).split() for d in data]
         self._learn(set().union(*words))
         known = self.known
         return [b"".join([known[w] for w in ws]) for ws in words]
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > KEPT_WORDS:
-            self.known, self.letters = {}, {}
-        plain, other = {}, {""}
-        for word in words - self.known.keys():
-            text = word.decode()
-            if found := PLAIN.fullmatch(text):
-                plain[word] = letters, marks = found[1].lower(), found[2]
-                other.add(marks)
-            else:
-                other.add(text)
-        self._learn_letters(list({letters for letters, _ in plain.values()} - self.letters.keys()))
-        whole = self._encode_each(list(other))
-        letters_ids = self.letters
-        self.known.update({word: letters_ids[letters] + whole[marks] for word, (letters, marks) in plain.items()})
-        self.known.update({text.encode(): ids for text, ids in whole.items()})
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode many words in one text and cut its ids at the tokens that end a word."""
-        groups = [words[i : i + 256] for i in range(0, len(words), 256)]
-        for group, code in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
-            ids = np.array(code.ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            self.forget()
+        known = self.known
+        bare = {word: _letters(word) for word in words if word not in known}
+        parts = {word[len(letters) :] for word, letters in bare.items()}.union(bare.values())
+        parts = [part for part in parts if part not in known]
+        plain = [part for part in parts if _is_plain(part)]
+        for i in range(0, len(plain), 256):
+            self._learn_plain(plain[i : i + 256])
+        self._learn_each([part for part in parts if part not in known])
+        known.update({word: known[letters] + known[word[len(letters) :]] for word, letters in bare.items()})
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Encode many words of letters in one text and cut its ids at the tokens that end a word."""
+        (ids,) = self._ids([b" ".join(words)])
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(words):  # otherwise the tokenizer takes some letter for a mark
             packed = ids.tobytes()
-            self.letters.update({w: packed[a:b] for w, a, b in zip(group, [0, *ends[:-1]], ends, strict=True)})
+            self.known.update({w: packed[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)})
 
-    def _encode_each(self, texts: list[str]) -> dict[str, bytes]:
-        return {text: np.array(code.ids, "<u4").tobytes() for text, code in zip(texts, self._encode(texts), strict=True)}
+    def _learn_each(self, words: list[bytes]) -> None:
+        self.known.update({word: ids.tobytes() for word, ids in zip(words, self._ids(words), strict=True)})
 
-    def _encode(self, texts: list[str]) -> Iterator[Encoding]:
+    def _ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         for i in range(0, len(texts), 4096):
-            yield from self.tokenizer.encode_batch_fast(texts[i : i + 4096], add_special_tokens=False)
+            for code in self.tokenizer.encode_batch_fast([t.decode() for t in texts[i : i + 4096]], add_special_tokens=False):
+                yield np.array(code.ids, "<u4")
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per file and worker, so its words serve all tasks of the worker."""
+    """One tokenizer per file and worker."""
     return WordTokenizer(path)
 
 
-def in_blocks(texts: list[str | None], size: int = 1 << 20):
+def in_blocks(texts: list[str | None], size: int = 1 << 18):
     """Runs of texts of about ``size`` characters, so that a block's words fit in memory; null is empty."""
     block, held = [], 0
     for text in texts:
