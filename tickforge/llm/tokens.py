@@ -29,7 +29,8 @@ def default_tokenizer() -> str:
 
 
 def _is_plain(word: bytes) -> bool:
-    return word.isalpha() or word.decode().isalpha()
+    """Whether a word is of letters alone, in lower case too: one capital turns into a letter and an accent."""
+    return word.isalpha() or word.decode().lower().isalpha()
 
 
 def _letters(word: bytes) -> bytes:
