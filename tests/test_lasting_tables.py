@@ -12,6 +12,7 @@ from tickforge import jobs, mart_jobs, topic_jobs
 from tickforge.operators.quality import daily_quality
 from tickforge.operators.staging import stage_ticks
 from tickforge.sources import tables
+from tickforge.sources.partitioned import read_partitioned
 from tickforge.sources.snapshots import read_latest
 from tickforge.streaming.ingest import start_drop_replays
 
@@ -41,9 +42,9 @@ def test_scheduled_runs_take_each_message_once(spark, odd, tmp_path):
     stored = lambda: rows(tables.read_raw_ticks_laid_out(spark, f"{root}/raw_ticks"))
     assert 0 < len(new) < len(messages) and stored() == rows(expected)
     assert first == rows(daily_quality(stage_ticks(expected), jobs.resolve_as_of(spark, None), jobs.LOOKBACK))
-    offsets = rows(read_latest(spark, f"{root}/committed_offsets"))
+    offsets = rows(read_latest(spark, root, "committed_offsets"))
     assert rows(mart_jobs.scheduled_update(spark, odd, root=root, runs=1)) == first
-    assert stored() == rows(expected) and rows(read_latest(spark, f"{root}/committed_offsets")) == offsets
+    assert stored() == rows(expected) and rows(read_latest(spark, root, "committed_offsets")) == offsets
 
 
 @pytest.mark.parametrize("files_at_once", [1, 2])
@@ -54,4 +55,4 @@ def test_lowest_offset_stays_whatever_is_read_first(spark, tmp_path, files_at_on
         spark.createDataFrame(ticks, tables.RAW_TICKS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(tables.RAW_TICKS).option("maxFilesPerTrigger", files_at_once).parquet(str(tmp_path / "in"))
     start_drop_replays(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
-    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [3, 8]
+    assert sorted(r.id for r in read_partitioned(spark, str(tmp_path / "out")).collect()) == [3, 8]

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tickforge import jobs, mart_jobs, topic_jobs
 from tickforge.operators import bars, bars_sql, quality, quality_sql
 from tickforge.operators.staging import stage_ticks
+from tickforge.plans import marts
 from tickforge.sources import tables
+from tickforge.sources.partitioned import read_partitioned
+from tickforge.sources.snapshots import read_latest
 
 from .compare import assert_same, rows_of_spark
 
@@ -35,8 +38,11 @@ def test_table_jobs_match_sql(spark, scale, job, sql):
     assert_same(job(spark, tables_dir(scale)), tables_dir(scale), sql)
 
 
-def test_refresh_marts_writes_both_marts(spark, sf001):
-    summary = {r["mart"]: r["row_count"] for r in mart_jobs.refresh_marts(spark, sf001).collect()}
+def test_refresh_marts_writes_both_marts(spark, sf001, tmp_path):
+    for as_of in ("2026-03-16 00:00:00", AS_OF):
+        summary = {r["mart"]: r["row_count"] for r in mart_jobs.refresh_marts(spark, sf001, as_of, str(tmp_path)).collect()}
+    for name, job in (("hourly_bars", jobs.hourly_bars), ("daily_quality", jobs.daily_quality)):
+        assert rows_of_spark(read_latest(spark, str(tmp_path), name)) == rows_of_spark(job(spark, sf001))
     assert summary["hourly_bars"] == jobs.hourly_bars(spark, sf001).count()
     assert summary["daily_quality"] == jobs.daily_quality(spark, sf001).count()
 
@@ -56,21 +62,20 @@ def test_incremental_bars_equal_a_full_rebuild(spark, scale):
 
 
 def test_merges_are_idempotent(spark, odd):
-    from tickforge.plans import marts
     from tickforge.session import run_folder
 
     raw = tables.read_raw_ticks(spark, odd)
     new_raw = topic_jobs.backfill_raw_from_topic(spark, odd)
     for backfill, merge in (
-        (marts.backfill_hourly_bars, mart_jobs.merge_new_hourly_bars),
-        (marts.backfill_daily_quality, mart_jobs.merge_new_daily_quality),
+        (marts.backfill_hourly_bars, marts.merge_bars),
+        (marts.backfill_daily_quality, marts.merge_quality),
     ):
         table = f"{run_folder(spark, 'merge_test')}/t"
         backfill(raw, table, AS_OF)
         merge(table, raw, new_raw, AS_OF)
-        once = rows_of_spark(spark.read.parquet(table))
+        once = rows_of_spark(read_partitioned(spark, table))
         merge(table, raw, new_raw, AS_OF)
-        assert rows_of_spark(spark.read.parquet(table)) == once
+        assert rows_of_spark(read_partitioned(spark, table)) == once
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -157,6 +162,31 @@ def test_time_range_reads_prune_the_event_date_layout(spark, odd):
     assert "PartitionFilters: [isnotnull(event_date" in plan_text
 
 
+def test_merges_read_only_the_touched_days(spark, odd, tmp_path):
+    import datetime as dt
+
+    path = str(tmp_path / "raw")
+    marts.compact_raw_ticks(tables.read_raw_ticks(spark, odd), path)
+    days = [dt.date(2026, 3, d) for d in (9, 10, 12)]
+    laid_out = read_partitioned(spark, path)
+    found = tables.on_days(laid_out, days)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_date" in plan and "LessThan(timestamp" in plan
+    want = laid_out.filter(F.to_date("timestamp").isin(days))
+    assert rows_of_spark(found) == rows_of_spark(want) and tables.on_days(laid_out, []).count() == 0
+
+    new = tables.read_raw_ticks(spark, odd).filter(F.to_date("timestamp") == days[1]).limit(5).withColumn("id", F.col("id") + 1)
+    for backfill, merge, mart in (
+        (marts.backfill_hourly_bars, marts.merge_bars, bars.hourly_bars_unordered),
+        (marts.backfill_daily_quality, marts.merge_quality, lambda *a: quality.daily_quality(*a, ordered=False)),
+    ):
+        table = str(tmp_path / merge.__name__)
+        backfill(laid_out, table, AS_OF)
+        merge(table, laid_out, new, AS_OF)
+        full = mart(stage_ticks(laid_out.select(*tables.RAW_COLUMNS).unionByName(new)), AS_OF, None)
+        assert rows_of_spark(read_partitioned(spark, table).select(*full.columns)) == rows_of_spark(full)
+
+
 def test_price_outliers_against_exact_medians(spark, sf001):
     got = {r["price_id"] + str(r["price"]) for r in jobs.price_outlier_ticks(spark, sf001).collect()}
     staged = jobs.stage_ticks(spark, sf001).withColumn("hour", F.date_trunc("hour", "recorded_at"))

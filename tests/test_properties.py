@@ -133,9 +133,7 @@ def test_republished_messages_decode_to_the_raw_rows(spark, odd):
 
 def test_consumer_lag_brute_force(spark, sf001):
     msgs = _messages(spark, sf001)
-    last_load = tables.read_raw_ticks(spark, sf001).agg(F.max("processed_at")).first()[0]
-    consumed = msgs[pd.to_datetime(msgs["timestamp"]) <= pd.Timestamp(last_load)]
-    committed = consumed.groupby("partition")["offset"].max() + 1
+    committed = {r.partition: r.committed_offset for r in tables.read_committed_offsets(spark, sf001).collect()}
     want = {}
     for p, g in msgs.groupby("partition"):
         c = committed.get(p)

@@ -77,7 +77,7 @@ def test_current_prices_survive_a_restart(spark, odd):
     raw.filter((F.col("id") > cut) | F.col("id").isNull()).write.parquet(f"{root}/raw/part=2")
     run_once()
     run_once()
-    got = read_latest(spark, f"{root}/prices").drop("ingested_at")
+    got = read_latest(spark, f"{root}/prices", "latest_prices").drop("ingested_at")
     order = F.struct("recorded_at", "price")
     want = stage_ticks(raw).groupBy("symbol").agg(
         F.max_by("recorded_at", order).alias("last_time"),
@@ -156,5 +156,5 @@ def test_tick_streams_keep_every_table_current_across_restarts(spark, sf001):
     )
     got_bars = stream_bars.read_bars(spark, paths["hourly_bars"]).select("symbol", "hour", "update_count", F.col("hour_close").alias("c"))
     assert rows_of_spark(got_bars) == rows_of_spark(want_bars)
-    prices = read_latest(spark, paths["latest_prices"])
+    prices = read_latest(spark, paths["snapshots"], "latest_prices")
     assert prices.agg(F.sum("updates")).first()[0] == staged.count()

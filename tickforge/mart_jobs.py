@@ -15,6 +15,7 @@ from tickforge.operators.staging import stage_ticks
 from tickforge.plans import ingest, marts, scheduled
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
+from tickforge.sources.partitioned import read_partitioned
 from tickforge.sources.snapshots import read_latest
 from tickforge.stream_jobs import run_ingestion
 from tickforge.streaming import ingest as stream_ingest
@@ -28,15 +29,17 @@ def _warn(audit: DataFrame) -> None:
         log.warning("not-null audit: %s is NULL in %d raw rows", w["column_name"], w["failures"])
 
 
-def refresh_marts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Refresh both marts over the raw table; one row per mart written."""
+def refresh_marts(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Refresh both marts over the raw table; one row per mart written.
+
+    They replace those under ``root``, which later calls may name again; a new folder is taken without one.
+    """
     use_utc(spark)
     as_of = resolve_as_of(spark, as_of)
-    out_dir = run_folder(spark, "refresh_marts")
+    root = root or run_folder(spark, "refresh_marts")
     raw = tables.read_raw_ticks(spark, tables_dir)
-    result = marts.refresh_marts(raw, out_dir, as_of, LOOKBACK)
-    _warn(result.audit)
-    return marts.refresh_summary(spark, result, as_of)
+    _warn(marts.refresh_marts(raw, root, as_of, LOOKBACK))
+    return marts.refresh_summary(spark, root, as_of)
 
 
 def scheduled_update(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None, runs: int = 2) -> DataFrame:
@@ -52,9 +55,8 @@ def scheduled_update(spark: SparkSession, tables_dir: str, as_of=None, root: str
     scheduled.start_tables(tables.read_raw_ticks(spark, tables_dir), tables.read_committed_offsets(spark, tables_dir), root)
     messages, schemas = tables.read_messages(spark, tables_dir), tables.read_wire_schemas(spark, tables_dir)
     for _ in range(runs):
-        result = scheduled.scheduled_update(messages, schemas, root, as_of, STANDARD_LOAD_TIME)
-        _warn(result.audit)
-    return read_latest(spark, result.daily_quality)
+        _warn(scheduled.scheduled_update(messages, schemas, root, as_of, STANDARD_LOAD_TIME))
+    return read_latest(spark, root, "daily_quality")
 
 
 def hourly_bars_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -62,7 +64,7 @@ def hourly_bars_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     use_utc(spark)
     path = f"{run_folder(spark, 'hourly_bars_backfill')}/hourly_bars"
     marts.backfill_hourly_bars(tables.read_raw_ticks(spark, tables_dir), path, resolve_as_of(spark, as_of))
-    return spark.read.parquet(path).drop("day")
+    return read_partitioned(spark, path).drop("day")
 
 
 def daily_quality_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -70,7 +72,7 @@ def daily_quality_backfill(spark: SparkSession, tables_dir: str, as_of=None) ->
     use_utc(spark)
     path = f"{run_folder(spark, 'daily_quality_backfill')}/daily_quality"
     marts.backfill_daily_quality(tables.read_raw_ticks(spark, tables_dir), path, resolve_as_of(spark, as_of))
-    return spark.read.parquet(path).drop("day")
+    return read_partitioned(spark, path).drop("day")
 
 
 def compact_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def compact_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = f"{run_folder(spark, 'compact_raw_ticks')}/raw_ticks"
     marts.compact_raw_ticks(tables.read_raw_ticks(spark, tables_dir), out)
-    return spark.read.parquet(out).select(*tables.RAW_COLUMNS, "event_date")
+    return read_partitioned(spark, out).select(*tables.RAW_COLUMNS, "event_date")
 
 
 def bars_touched_by_late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,17 +100,6 @@ def _new_raw_rows(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
-def merge_new_hourly_bars(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
-    """Merge the bars ``new_raw``'s ticks touch into the bars table at
-    ``table``, recomputing them over ``raw`` and ``new_raw`` together."""
-    marts.merge_bars(table, stage_ticks(raw.unionByName(new_raw)), stage_ticks(new_raw), as_of)
-
-
-def merge_new_daily_quality(table: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
-    """Merge the symbol-days ``new_raw``'s ticks affect into the quality table."""
-    marts.merge_quality(table, stage_ticks(raw.unionByName(new_raw)), stage_ticks(new_raw), as_of)
-
-
 def incremental_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Backfill bars over the raw table, then merge in the bars the topic's
     newly ingested ticks touch."""
@@ -118,8 +109,8 @@ def incremental_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) ->
     raw = tables.read_raw_ticks(spark, tables_dir)
     table = f"{root}/hourly_bars"
     marts.backfill_hourly_bars(raw, table, as_of)
-    merge_new_hourly_bars(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
-    return spark.read.parquet(table).drop("day")
+    marts.merge_bars(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
+    return read_partitioned(spark, table).drop("day")
 
 
 def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -131,8 +122,8 @@ def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None)
     raw = tables.read_raw_ticks(spark, tables_dir)
     table = f"{root}/daily_quality"
     marts.backfill_daily_quality(raw, table, as_of)
-    merge_new_daily_quality(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
-    return spark.read.parquet(table).drop("day")
+    marts.merge_quality(table, raw, _new_raw_rows(spark, tables_dir, root), as_of)
+    return read_partitioned(spark, table).drop("day")
 
 
 def hourly_bars_after_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

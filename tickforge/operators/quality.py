@@ -102,6 +102,7 @@ def daily_quality(
     thresholds: QualityThresholds = QualityThresholds(),
     ordered: bool = True,
     bucket: str = "hour",
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """The daily quality report over ticks at or after ``as_of - lookback``.
 
@@ -117,11 +118,18 @@ def daily_quality(
     default; 'minute' spreads a burst where one symbol-hour holds a large
     share of all ticks over sixty times more tasks).  Any bucket up to a day
     gives the same report.
+
+    Where ``staged`` holds only some of a symbol's days, ``previous`` (``symbol,
+    date, previous_record``) tells the last tick before each of them.
     """
     t = thresholds
     hourly = _hourly_summary(in_lookback(staged, as_of, lookback), t.move_pct, bucket)
     ws = Window.partitionBy("symbol").orderBy("hour")
-    cross_gap = micros_between(F.col("first_record"), F.lag("last_record").over(ws))
+    before = F.lag("last_record").over(ws)
+    if previous is not None:
+        hourly = hourly.withColumn("date", F.date_trunc("day", F.col("hour"))).join(previous, ["symbol", "date"], "left")
+        before = F.greatest(before, "previous_record")
+    cross_gap = micros_between(F.col("first_record"), before)
     hourly = hourly.withColumn(
         "max_gap_us", F.greatest(F.col("max_gap_in_hour_us"), cross_gap)
     )

@@ -16,14 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickforge.functions.time import as_timestamp
 from tickforge.sources.partitioned import merge_into_partitions, replace_partitions
 from tickforge.sources.codec import decode_messages, registered_tick_schemas
-from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, RAW_TICKS, TICK_SUBJECT
-
-RAW_WITH_DATE = T.StructType(list(RAW_TICKS.fields) + [T.StructField("event_date", T.DateType())])
+from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, TICK_SUBJECT
 
 ID_BASE = 1 << 62
 PARTITION_SHIFT = 48
@@ -157,14 +154,16 @@ def reload_event_days(rows: DataFrame, table_path: str, first_day, last_day) ->
     replace_partitions(chosen, table_path, "event_date", cluster_by=["symbol", "timestamp"])
 
 
-def merge_raw_by_id(batch: DataFrame, table_path: str) -> None:
+def merge_raw_by_id(batch: DataFrame, table_path: str, ids_move: bool = False) -> None:
     """Merge raw rows into a raw table laid out by ``event_date``.
 
     A message always carries the same event time, so a re-delivered row lands
     in the same event date as its first copy: only the batch's event dates
-    are read and rewritten.
+    are read and rewritten.  Rows of other origin may come back under their
+    id with a corrected time; ``ids_move`` replaces them on any date, for
+    which the ids of the whole table are read.
     """
     rows = batch.select(*RAW_COLUMNS).withColumn("event_date", F.to_date(F.col("timestamp")))
     merge_into_partitions(
-        rows, table_path, ["id"], "event_date", schema=RAW_WITH_DATE, cluster_by=["symbol", "timestamp"]
+        rows, table_path, ["id"], "event_date", cluster_by=["symbol", "timestamp"], keys_move=ids_move
     )

@@ -1,8 +1,8 @@
 """Mart refreshes, backfills and incremental merges.
 
 * :func:`refresh_marts` stages the raw table as a view (no stored copy) and
-  replaces both marts in full, each as a new committed snapshot, stamped with
-  one shared ``as_of``; the not-null audit runs beside it and only warns.
+  replaces both marts in full and in one step, stamped with one shared
+  ``as_of``; the not-null audit runs beside it and only warns.
 * :func:`backfill_hourly_bars` / :func:`backfill_daily_quality` write the
   whole history, partitioned by day, so later reads prune by date.
 * :func:`merge_bars` / :func:`merge_quality` recompute only the bars and
@@ -15,54 +15,48 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.time import as_timestamp
+from tickforge.functions.time import as_timestamp, interval_micros, to_datetime
 from tickforge.operators import audit, bars, quality
 from tickforge.operators.joins import small_side
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.staging import register_staged_view, stage_ticks
 from tickforge.session import run_folder
-from tickforge.sources.partitioned import materialize, merge_into_partitions, remove_staging, write_partitioned
-from tickforge.sources.snapshots import publish_next, read_latest
+from tickforge.sources.partitioned import materialize, merge_into_partitions, read_partitioned, remove_staging, write_partitioned
+from tickforge.sources.snapshots import publish, read_latest
+from tickforge.sources.tables import RAW_COLUMNS, from_day, on_days
 
+MARTS = ("hourly_bars", "daily_quality")
 
-@dataclass
-class RefreshResult:
-    hourly_bars: str
-    daily_quality: str
-    audit: DataFrame
 
+def refresh_marts(
+    raw: DataFrame, root: str, as_of, lookback: str = "7 days", with_tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rebuild the tables ``hourly_bars`` and ``daily_quality`` of ``root``.
 
-def refresh_marts(raw: DataFrame, out_dir: str, as_of, lookback: str = "7 days") -> RefreshResult:
-    """Rebuild ``hourly_bars`` and ``daily_quality`` under ``out_dir``.
-
-    Each mart is written as the next snapshot of its table: readers keep the
-    previous complete version until the new one has committed.  Returns the
-    tables' roots and the audit result (a warning report, never an error).
+    Both change in one step, together with any further tables given, so
+    readers never see marts of different refreshes.  A raw table laid out by
+    event date is read from the first day of the lookback on.  Returns the
+    audit of the whole raw table (a warning report, never an error).
     """
-    staged = register_staged_view(raw)
-    hourly_root = f"{out_dir.rstrip('/')}/hourly_bars"
-    quality_root = f"{out_dir.rstrip('/')}/daily_quality"
-    publish_next(bars.hourly_bars_unordered(staged, as_of, lookback), hourly_root)
-    publish_next(quality.daily_quality(staged, as_of, lookback, ordered=False), quality_root)
-    return RefreshResult(hourly_root, quality_root, audit.not_null_audit(raw))
+    first = to_datetime(as_of) - dt.timedelta(microseconds=interval_micros(lookback))
+    staged = register_staged_view(from_day(raw, first.date()))
+    marts = {
+        "hourly_bars": bars.hourly_bars_unordered(staged, as_of, lookback),
+        "daily_quality": quality.daily_quality(staged, as_of, lookback, ordered=False),
+    }
+    publish(root, marts | (with_tables or {}))
+    return audit.not_null_audit(raw)
 
 
-def refresh_summary(spark, result: RefreshResult, as_of) -> DataFrame:
+def refresh_summary(spark, root: str, as_of) -> DataFrame:
     """One row per mart written: name, row count, ``calculated_at``."""
-    parts = []
-    for name, root in (("hourly_bars", result.hourly_bars), ("daily_quality", result.daily_quality)):
-        table = read_latest(spark, root)
-        parts.append(
-            table.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("mart"), "row_count", as_timestamp(as_of).alias("calculated_at")
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    counts = [read_latest(spark, root, name).agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count")) for name in MARTS]
+    return counts[0].unionByName(counts[1]).withColumn("calculated_at", as_timestamp(as_of))
 
 
 def backfill_hourly_bars(raw: DataFrame, table_path: str, as_of) -> None:
@@ -81,88 +75,61 @@ def backfill_daily_quality(raw: DataFrame, table_path: str, as_of, thresholds=Qu
     write_partitioned(out, table_path, "day")
 
 
-def _touched(new_staged: DataFrame, bucket: str, name: str) -> DataFrame:
-    return new_staged.select("symbol", F.date_trunc(bucket, F.col("recorded_at")).alias(name)).distinct()
-
+def merge_bars(table_path: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
+    """Recompute the bars that new ticks touch over all ticks, and merge them
+    into the bars table (partitioned by ``day``).
 
-def touched_bars(all_staged: DataFrame, new_staged: DataFrame, as_of) -> DataFrame:
-    """Every bar a new tick touches, recomputed from all ticks.
-
-    Only the touched (symbol, hour) keys are recomputed: the staged ticks are
-    semi-joined to them first (the key set is as small as the new input), so
-    untouched hours are never aggregated again.
+    Of the raw table, only the touched days are read, and of these only the
+    touched hours of each symbol are aggregated.
     """
-    touched = _touched(new_staged, "hour", "hour")
-    ticks = all_staged.withColumn("hour", F.date_trunc("hour", F.col("recorded_at"))).join(
-        small_side(touched), ["symbol", "hour"], "left_semi"
-    )
-    return bars.hourly_bars_unordered(ticks.drop("hour"), as_of, None)
+    new = stage_ticks(new_raw)
+    hour = F.date_trunc("hour", F.col("recorded_at"))
+    touched = new.select("symbol", hour.alias("hour")).distinct()
+    days = [r.day for r in touched.select(F.to_date("hour").alias("day")).distinct().collect()]
+    ticks = stage_ticks(on_days(raw, days).select(*RAW_COLUMNS)).unionByName(new)
+    ticks = ticks.withColumn("hour", hour).join(small_side(touched), ["symbol", "hour"], "left_semi").drop("hour")
+    changed = bars.hourly_bars_unordered(ticks, as_of, None).withColumn("day", F.to_date("hour"))
+    merge_into_partitions(changed, table_path, ["symbol", "hour"], "day")
 
 
-def affected_quality(
-    stored: DataFrame,
-    all_staged: DataFrame,
-    new_staged: DataFrame,
-    as_of,
-    thresholds: QualityThresholds = QualityThresholds(),
-    staging: str | None = None,
-) -> DataFrame:
-    """Quality rows of every symbol-day new ticks affect, recomputed.
+def affected_days(stored: DataFrame, new_staged: DataFrame) -> DataFrame:
+    """``symbol, date, previous_record`` of every quality row that new ticks change.
 
     A new tick changes its own day and, through the gap of the symbol's next
-    tick, the next day that has ticks.  Those days are recomputed from all
-    ticks of the affected days plus each one's previous day with ticks (which
-    supplies the gap across midnight).  Neighbouring days come from a window
-    by symbol over the per-day list, one row per symbol-day.  With
-    ``staging``, the key set (used three times) is written there once.
+    tick, the next day that has ticks.  ``previous_record`` is the symbol's
+    last tick before the day.  ``stored`` holds a row per symbol and day, so
+    the window over a symbol's days is small.
     """
-    new_days = _touched(new_staged, "day", "date")
-    days = stored.select("symbol", "date").unionByName(new_days).distinct()
-    w = Window.partitionBy("symbol").orderBy("date")
-    neighbours = days.select(
-        "symbol", "date", F.lag("date").over(w).alias("prev_date"), F.lead("date").over(w).alias("next_date")
-    )
-    touched = neighbours.join(new_days, ["symbol", "date"], "left_semi")
-    affected = touched.select("symbol", "date").unionByName(
-        touched.filter(F.col("next_date").isNotNull()).select("symbol", F.col("next_date").alias("date"))
-    ).distinct()
-    with_prev = neighbours.join(affected, ["symbol", "date"], "left_semi")
-    keys = (
-        with_prev.select("symbol", "date", F.lit(True).alias("affected"))
-        .unionByName(
-            with_prev.filter(F.col("prev_date").isNotNull()).select(
-                "symbol", F.col("prev_date").alias("date"), F.lit(False).alias("affected")
-            )
-        )
-        .groupBy("symbol", "date")
-        .agg(F.max("affected").alias("affected"))
-    )
-    if staging:
-        keys = materialize(keys, f"{staging}/keys")
-    affected = keys.filter("affected").select("symbol", "date")
-    ticks = all_staged.withColumn("date", F.date_trunc("day", F.col("recorded_at"))).join(
-        small_side(keys.select("symbol", "date")), ["symbol", "date"], "left_semi"
-    )
-    return quality.daily_quality(ticks.drop("date"), as_of, None, thresholds, ordered=False).join(
-        affected, ["symbol", "date"], "left_semi"
-    )
-
-
-def merge_bars(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as_of) -> None:
-    """Recompute the bars new ticks touch and merge them into the bars table
-    (partitioned by ``day``); only the touched days are rewritten."""
-    changed = touched_bars(all_staged, new_staged, as_of).withColumn("day", F.to_date("hour"))
-    merge_into_partitions(changed, table_path, ["symbol", "hour"], "day")
-
-
-def merge_quality(table_path: str, all_staged: DataFrame, new_staged: DataFrame, as_of) -> None:
-    """Recompute the symbol-days new ticks affect and merge them into the
-    quality table (partitioned by ``day``)."""
-    spark = all_staged.sparkSession
+    day = F.date_trunc("day", F.col("recorded_at")).alias("date")
+    new = new_staged.groupBy("symbol", day).agg(F.max("recorded_at").alias("last_record"), F.lit(True).alias("touched"))
+    known = stored.select("symbol", "date", "last_record", F.lit(False).alias("touched"))
+    days = known.unionByName(new).groupBy("symbol", "date").agg(F.max("last_record").alias("last_record"), F.max("touched").alias("touched"))
+    earlier = Window.partitionBy("symbol").orderBy("date")
+    return days.select(
+        "symbol", "date", F.lag("last_record").over(earlier).alias("previous_record"),
+        (F.col("touched") | F.lag("touched", 1, False).over(earlier)).alias("affected"),
+    ).filter("affected").drop("affected")
+
+
+def merge_quality(
+    table_path: str, raw: DataFrame, new_raw: DataFrame, as_of, thresholds: QualityThresholds = QualityThresholds()
+) -> None:
+    """Recompute the symbol-days that new ticks affect over all ticks, and
+    merge them into the quality table (partitioned by ``day``).
+
+    Of the raw table, only the affected days are read: what a day needs to
+    know of the one before is in the stored row.
+    """
+    spark = raw.sparkSession
     staging = run_folder(spark, "merge_staging")
     try:
-        stored = spark.read.parquet(table_path).select("symbol", "date")
-        changed = affected_quality(stored, all_staged, new_staged, as_of, staging=staging)
+        new = stage_ticks(new_raw)
+        affected = materialize(affected_days(read_partitioned(spark, table_path), new), staging)
+        days = [r.day for r in affected.select(F.to_date("date").alias("day")).distinct().collect()]
+        ticks = stage_ticks(on_days(raw, days).select(*RAW_COLUMNS)).unionByName(new)
+        ticks = ticks.withColumn("date", F.date_trunc("day", F.col("recorded_at")))
+        ticks = ticks.join(small_side(affected.select("symbol", "date")), ["symbol", "date"], "left_semi").drop("date")
+        changed = quality.daily_quality(ticks, as_of, None, thresholds, ordered=False, previous=affected)
         merge_into_partitions(changed.withColumn("day", F.to_date("date")), table_path, ["symbol", "date"], "day")
     finally:
         remove_staging(spark, staging)
@@ -185,21 +152,13 @@ def bars_touched_by_late_ticks(staged: DataFrame, grace: str = "1 hour") -> Data
     return out.filter(F.col("late_ticks") > 0)
 
 
-def compact_raw_ticks(raw: DataFrame, out_path: str, num_partitions: int | None = None) -> str:
+def compact_raw_ticks(raw: DataFrame, out_path: str) -> str:
     """Rewrite raw ticks partitioned by event date, sorted by symbol and time.
 
-    Range partitioning on (event_date, symbol, timestamp) gives each task a
-    contiguous slice of that order, so every file holds a narrow symbol and
-    time range and its Parquet statistics let symbol/time filters skip most
-    row groups.  The rewrite goes to a new location; a live stream sink is
-    never rewritten in place.
+    Every file then holds a narrow symbol and time range, and its Parquet
+    statistics let symbol/time filters skip most row groups.  The rewrite goes
+    to a new location; a live stream sink is never rewritten in place.
     """
-    with_date = raw.withColumn("event_date", F.to_date(F.col("timestamp")))
-    keys = ["event_date", "symbol", "timestamp"]
-    ranged = (
-        with_date.repartitionByRange(num_partitions, *keys)
-        if num_partitions
-        else with_date.repartitionByRange(*keys)
-    )
-    ranged.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy("event_date").parquet(out_path)
+    dated = raw.withColumn("event_date", F.to_date(F.col("timestamp")))
+    write_partitioned(dated, out_path, "event_date", cluster_by=["symbol", "timestamp"])
     return out_path

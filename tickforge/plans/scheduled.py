@@ -1,9 +1,9 @@
 """One scheduled run of the whole platform on lasting tables.
 
 Under one root lie ``raw_ticks`` (by event date), ``rejected`` messages, the
-two marts and ``committed_offsets``.  Positions are committed last.  A run that
-stops earlier reads the same messages again when repeated, and merging them by
-position adds no copies.
+two marts and ``committed_offsets``.  The marts and the positions change last,
+and in one step.  A run that stops earlier reads the same messages again when
+repeated, and merging them by position adds no copies.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tickforge.operators.joins import small_side
 from tickforge.plans.ingest import dead_letters_from_log, decode_topic, ingest_log_rows, merge_raw_by_id, raw_from_log
-from tickforge.plans.marts import RefreshResult, compact_raw_ticks, refresh_marts
+from tickforge.plans.marts import compact_raw_ticks, refresh_marts
 from tickforge.session import run_folder
-from tickforge.sources.partitioned import materialize, merge_into_partitions, table_exists
-from tickforge.sources.snapshots import publish_next, read_latest
-from tickforge.sources.tables import COMMITTED_OFFSETS, read_raw_ticks_laid_out
+from tickforge.sources.partitioned import materialize, merge_into_partitions, read_partitioned, table_exists
+from tickforge.sources.snapshots import publish, read_latest
 
 
 def start_tables(raw: DataFrame, committed: DataFrame, root: str) -> None:
@@ -25,8 +24,8 @@ def start_tables(raw: DataFrame, committed: DataFrame, root: str) -> None:
     spark = raw.sparkSession
     if not table_exists(spark, f"{root}/raw_ticks"):
         compact_raw_ticks(raw, f"{root}/raw_ticks")
-    if read_latest(spark, f"{root}/committed_offsets") is None:
-        publish_next(committed, f"{root}/committed_offsets")
+    if read_latest(spark, root, "committed_offsets") is None:
+        publish(root, {"committed_offsets": committed})
 
 
 def uncommitted(messages: DataFrame, committed: DataFrame) -> DataFrame:
@@ -46,14 +45,13 @@ def positions_after(committed: DataFrame, log: DataFrame) -> DataFrame:
     return committed.unionByName(read).groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
 
 
-def scheduled_update(messages: DataFrame, wire_schemas: DataFrame, root: str, as_of, load_time) -> RefreshResult:
-    """Ingest what lies beyond the committed positions, replace both marts, commit."""
+def scheduled_update(messages: DataFrame, wire_schemas: DataFrame, root: str, as_of, load_time) -> DataFrame:
+    """Ingest what lies beyond the committed positions, replace both marts, commit; returns the audit of the raw table."""
     spark = messages.sparkSession
-    committed = read_latest(spark, f"{root}/committed_offsets", COMMITTED_OFFSETS)
+    committed = read_latest(spark, root, "committed_offsets")
     decoded = decode_topic(uncommitted(messages, committed), wire_schemas)
     log = materialize(ingest_log_rows(decoded, load_time), run_folder(spark, "scheduled_update_log"))
     merge_raw_by_id(raw_from_log(log), f"{root}/raw_ticks")
     merge_into_partitions(dead_letters_from_log(log), f"{root}/rejected", ["topic", "partition", "offset"], "reject_reason")
-    result = refresh_marts(read_raw_ticks_laid_out(spark, f"{root}/raw_ticks"), root, as_of)
-    publish_next(positions_after(committed, log), f"{root}/committed_offsets")
-    return result
+    raw = read_partitioned(spark, f"{root}/raw_ticks")
+    return refresh_marts(raw, root, as_of, with_tables={"committed_offsets": positions_after(committed, log)})

@@ -1,42 +1,23 @@
-"""Key-based merges into a Parquet table partitioned by a date column.
-
-A merge touches only the partitions its rows fall in: those partitions are
-read (Spark prunes the rest through the partition filter), the rows whose key
-the change set holds are replaced, and the partitions are written back with
-dynamic partition overwrite.  Its cost follows the size of the touched
-partitions, not of the table, which is what keeps per-batch merges into a
-long history affordable.
-
-The change set and the merged partitions are each written once to a
-staging folder under the shared checkpoint root and read back (a written
-table cuts the lineage in one job, where ``checkpoint()`` on an uncached plan
-computes it twice).  The final write replaces files the merge reads, so the
-plan must not be re-evaluated against them.  The staging folders are removed
-once the merge has succeeded; a failed merge keeps them, so no row is lost.  Merging the same change set again gives the same table.
+"""Tables partitioned by one column, such as a date, into which rows are merged by key.
+
+A merge reads the partitions its rows fall in, replaces the rows whose key the
+change set holds, and writes these partitions to a new folder.  One commit
+(:mod:`tickforge.sources.commits`) then swaps them in.  Its cost follows the
+size of the touched partitions, not of the table.  A merge that dies at any
+point leaves the table as it was, and merging the same change set again gives
+the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators.joins import small_side
 from tickforge.session import run_folder
+from tickforge.sources import commits
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds data.  Not every committer leaves a marker file, so none is asked for."""
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
+NAME = "rows"
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
@@ -47,55 +28,56 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
 
 def remove_staging(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder this module created for one merge."""
-    fs, p, _ = _fs(spark, folder)
+    fs, p, _ = commits._fs(spark, folder)
     fs.delete(p, True)
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partition_col: str,
-    dynamic: bool = False,
-    cluster_by: list[str] | None = None,
-) -> None:
-    """Write ``df`` partitioned by ``partition_col``.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return commits.table(spark, path, NAME) is not None
 
-    Without ``cluster_by``, rows are hash-partitioned on the partition value,
-    so each value is written by one task as one file - right for summary
-    tables with bounded rows per value.  With ``cluster_by`` (for tick
-    tables), rows are range-partitioned on the partition value and those
-    columns and sorted within tasks, so a large day is split across many
-    tasks and every file covers a narrow, sorted key range.
-    """
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table; filters on the partition column decide which folders are read."""
+    return commits.read(spark, path, NAME)
+
+
+def _write(df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None) -> dict[str, str]:
+    """Write new partitions and return the folder of each, by its name."""
     if cluster_by:
         keys = [partition_col, *cluster_by]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     else:
         df = df.repartition(partition_col)
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    folder = commits.new_folder(path, NAME)
+    df.write.partitionBy(partition_col).parquet(f"{path}/{folder}")
+    fs, at, _ = commits._fs(df.sparkSession, f"{path}/{folder}")
+    names = [s.getPath().getName() for s in fs.listStatus(at) if s.isDirectory() and "=" in s.getPath().getName()]
+    return {name: f"{folder}/{name}" for name in names}
 
 
-@contextmanager
-def _staging(spark: SparkSession) -> Iterator[str]:
-    """A staging folder, removed once the table has been written and kept when that fails."""
-    folder = run_folder(spark, "merge_staging")
-    try:
-        yield folder
-    except Exception as error:
-        # The write may have removed partitions already: these rows are then their only copy.
-        error.add_note(f"The merged rows of the touched partitions are kept in {folder}/merged")
-        raise
-    remove_staging(spark, folder)
+def _by_partition(folders: list[str]) -> dict[str, str]:
+    return {f.rsplit("/", 1)[1]: f for f in folders}
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> None:
+    """Make ``df`` the whole table at ``path``, partitioned by ``partition_col``.
+
+    Without ``cluster_by``, rows are hash-partitioned on the partition value,
+    so each value is written by one task as one file - right for summary
+    tables with bounded rows per value.  With ``cluster_by`` (for tick
+    tables), rows are range-partitioned on the partition value and those
+    columns and sorted within tasks, so a large day is split across many
+    tasks and every file covers a narrow, sorted key range.
+    """
+    folders = _write(df, path, partition_col, cluster_by)
+    commits.commit(df.sparkSession, path, {NAME: (df.schema, sorted(folders.values()))})
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> None:
     """Give each partition that ``rows`` fall in exactly these rows; all other partitions stay as they are."""
-    with _staging(rows.sparkSession) as staging:
-        merged = materialize(rows, f"{staging}/merged")
-        write_partitioned(merged, path, partition_col, dynamic=True, cluster_by=cluster_by)
+    stored = commits.table(rows.sparkSession, path, NAME)
+    folders = _by_partition(stored["folders"]) | _write(rows, path, partition_col, cluster_by)
+    commits.commit(rows.sparkSession, path, {NAME: (rows.schema, sorted(folders.values()))})
 
 
 def merge_into_partitions(
@@ -103,37 +85,43 @@ def merge_into_partitions(
     path: str,
     keys: list[str],
     partition_col: str,
-    schema=None,
     cluster_by: list[str] | None = None,
+    keys_move: bool = False,
 ) -> None:
     """Replace or insert ``changed`` rows, matched on ``keys``, in the table at
     ``path`` partitioned by ``partition_col`` (see :func:`write_partitioned`
-    for ``cluster_by``)."""
-    spark = changed.sparkSession
-    with _staging(spark) as staging:
-        _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging)
+    for ``cluster_by``).
 
-
-def _merge(spark, changed, path, keys, partition_col, schema, cluster_by, staging) -> None:
-    changed = materialize(changed, f"{staging}/changed")
-    if not table_exists(spark, path):
-        write_partitioned(changed, path, partition_col, cluster_by=cluster_by)
+    A stored row is looked for in the partitions of the changed rows.  With
+    ``keys_move`` it may lie in any: then the keys of the whole table are read.
+    """
+    spark = changed.sparkSession
+    stored = commits.table(spark, path, NAME)
+    if stored is None:
+        write_partitioned(changed, path, partition_col, cluster_by)
         return
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    table = reader.parquet(path)
-    # The touched partition values (a few dates) become a literal filter, so
-    # the scan reads only those partitions.
-    values = [r[0] for r in changed.select(partition_col).distinct().collect()]
-    part = F.col(partition_col)
-    wanted = part.isin([v for v in values if v is not None])
-    if any(v is None for v in values):
-        wanted = wanted | part.isNull()
-    current = table.filter(wanted)
-    changed_keys = small_side(changed.select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
-    match = None
-    for k in keys:
-        cond = current[k].eqNullSafe(changed_keys[f"_key_{k}"])
-        match = cond if match is None else match & cond
-    kept = current.join(changed_keys, match, "left_anti")
-    merged = materialize(kept.unionByName(changed.select(*current.columns)), f"{staging}/merged")
-    write_partitioned(merged, path, partition_col, dynamic=True, cluster_by=cluster_by)
+    staging = run_folder(spark, "merge_staging")
+    try:
+        changed = materialize(changed, staging)
+        changed_keys = small_side(changed.select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
+        same_key = lambda rows: [rows[k].eqNullSafe(changed_keys[f"_key_{k}"]) for k in keys]
+        touched = changed.select(partition_col).distinct()
+        if keys_move:
+            table = read_partitioned(spark, path)
+            touched = touched.union(table.join(changed_keys, same_key(table), "left_semi").select(partition_col)).distinct()
+        values = [r[0] for r in touched.collect()]  # a few dates
+        folders = _by_partition(stored["folders"])
+        held = {name: f for name, f in folders.items() if name in {_partition_name(spark, partition_col, v) for v in values}}
+        current = commits.read(spark, path, NAME, list(held.values()))
+        merged = current.join(changed_keys, same_key(current), "left_anti").unionByName(changed.select(*current.columns))
+        written = _write(merged, path, partition_col, cluster_by)
+        kept = {name: f for name, f in folders.items() if name not in held}
+        commits.commit(spark, path, {NAME: (current.schema, sorted((kept | written).values()))})
+    finally:
+        remove_staging(spark, staging)
+
+
+def _partition_name(spark: SparkSession, column: str, value) -> str:
+    """The folder that Spark names for a partition value."""
+    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return escaped.getPartitionPathString(column, None if value is None else str(value))

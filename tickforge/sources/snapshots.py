@@ -1,82 +1,28 @@
-"""Versioned table snapshots on plain Parquet.
+"""Tables that are replaced as a whole, several of them at once if need be.
 
-A table that is replaced or merged into (the marts, the bars table, the
-current-price table, a merged raw table) is stored as numbered snapshot
-folders ``<root>/v=<n>``.  A writer only ever creates a new version; the
-Parquet committer writes ``_SUCCESS`` when the job commits, and readers pick
-the highest version that has it.  So readers never see a half-written table,
-and the previous version stays readable while the next one is written.
-Writing the same version again (a retried batch) replaces only that version,
-which makes per-batch merges idempotent.
+The marts of one refresh, or the current prices after a micro-batch, are
+written to new folders and then become the current ones in a single commit
+(:mod:`tickforge.sources.commits`).  Readers never see tables of two different
+refreshes, and the previous ones stay readable while new ones are written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+from tickforge.sources import commits
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:010d}"
+def publish(root: str, tables: dict[str, DataFrame]) -> None:
+    """Replace tables of ``root`` by these, all in one step."""
+    written = {}
+    for name, df in tables.items():
+        folder = commits.new_folder(root, name)
+        df.write.parquet(f"{root}/{folder}")
+        written[name] = (df.schema, [folder])
+    commits.commit(next(iter(tables.values())).sparkSession, root, written)
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
-
-
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write has committed, ascending."""
-    fs, path, jvm = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX) :]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def write_snapshot(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``.
-
-    With ``partition_by``, rows are first hash-partitioned on those columns so
-    each table partition is written by one task (one file per partition value
-    rather than one per task and value).  Use it for summary tables whose rows
-    per partition value are bounded (bars or quality rows of one day), not for
-    raw ticks.
-    """
-    path = snapshot_path(root, version)
-    if partition_by:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest complete version of the table, or None when there is none."""
-    version = latest_version(spark, root)
-    if version is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(snapshot_path(root, version))
-
-
-def publish_next(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return it."""
-    current = latest_version(df.sparkSession, root)
-    version = 0 if current is None else current + 1
-    write_snapshot(df, root, version, partition_by)
-    return version
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current table ``name`` of ``root``, or None when there is none."""
+    return commits.read(spark, root, name)

@@ -7,11 +7,14 @@ the rest and pushes filters into the Parquet reader).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.functions.time import as_timestamp, to_datetime
+from tickforge.sources.partitioned import read_partitioned
 
 RAW_TICKS = T.StructType(
     [
@@ -129,22 +132,42 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
+def from_day(raw: DataFrame, first: dt.date) -> DataFrame:
+    """Raw ticks, without those stored under earlier event dates if the table is laid out by them.
+
+    Spark does not derive a partition filter from one on ``timestamp``; this adds it.
+    """
+    return raw.filter(F.col("event_date") >= F.lit(first)) if "event_date" in raw.columns else raw
+
+
+def on_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The raw ticks of some UTC days.
+
+    Runs of days become ranges of ``timestamp``, by which Parquet skips row
+    groups; a table laid out by event date is read on these dates alone.
+    """
+    wanted, days = F.lit(False), sorted(set(days))
+    for i, day in enumerate(days):
+        if not i or day - days[i - 1] > dt.timedelta(1):
+            first = day
+        if i + 1 == len(days) or days[i + 1] - day > dt.timedelta(1):
+            wanted |= (F.col("timestamp") >= as_timestamp(first)) & (F.col("timestamp") < as_timestamp(day + dt.timedelta(1)))
+    if "event_date" in raw.columns:
+        raw = raw.filter(F.col("event_date").isin(days))
+    return raw.filter(wanted)
+
+
 def read_raw_ticks_laid_out(spark: SparkSession, path: str, since=None, until=None) -> DataFrame:
     """Raw ticks from the event-date layout written by the compaction job.
 
     A time range on ``timestamp`` is also applied to the ``event_date``
-    partition column, so only the partitions it covers are listed and read
-    (Spark does not derive a partition filter from the timestamp by itself);
-    within them, Parquet statistics of the symbol/time-sorted files skip row
-    groups.  ``until`` is exclusive.
+    partition column, so only the partitions it covers are read; within them,
+    Parquet statistics of the symbol/time-sorted files skip row groups.
+    ``until`` is exclusive.
     """
-    schema = T.StructType(list(RAW_TICKS.fields) + [T.StructField("event_date", T.DateType())])
-    df = spark.read.schema(schema).parquet(path)
+    df = read_partitioned(spark, path)
     if since is not None:
-        df = df.filter(
-            (F.col("event_date") >= F.lit(to_datetime(since).date()))
-            & (F.col("timestamp") >= as_timestamp(since))
-        )
+        df = from_day(df, to_datetime(since).date()).filter(F.col("timestamp") >= as_timestamp(since))
     if until is not None:
         df = df.filter(
             (F.col("event_date") <= F.lit(to_datetime(until).date()))

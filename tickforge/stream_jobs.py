@@ -109,9 +109,9 @@ def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "latest_prices")
     raw = tables.stream_table(spark, tables_dir, "raw_ticks", tables.RAW_TICKS)
-    q = stream_bars.start_latest_prices(stage_ticks(raw), f"{root}/latest_prices", f"{root}/_checkpoints")
+    q = stream_bars.start_latest_prices(stage_ticks(raw), root, f"{root}/_checkpoints")
     q.awaitTermination()
-    return read_latest(spark, f"{root}/latest_prices")
+    return read_latest(spark, root, "latest_prices")
 
 
 def stream_publish_ticks(spark: SparkSession, tables_dir: str, partitions: int = publish.DEFAULT_PARTITIONS) -> DataFrame:

@@ -6,14 +6,11 @@ store.  In *update* mode each micro-batch emits only the keys it changed, and
 a failure writes the same rows again and a restart never applies a batch
 twice.
 
-The current-price table (one row per symbol) is kept as versioned snapshots
-(:mod:`tickforge.sources.snapshots`): version ``n`` is version ``n-1`` with
-the changed symbols replaced, and the version number is the micro-batch id.
-
-The bars table is partitioned by day and merged per micro-batch with
-dynamic partition overwrite of the touched days only
-(:mod:`tickforge.sources.partitioned`), so a batch costs what it touches, not
-the size of the history.
+The current-price table (one row per symbol) is replaced as a whole
+(:mod:`tickforge.sources.snapshots`).  The bars table is partitioned by day,
+and a micro-batch rewrites the days it touches
+(:mod:`tickforge.sources.partitioned`), so it costs what it touches, not the
+size of the history.
 
 A bounded-lateness variant (:func:`start_watermarked_bars`) emits each bar
 once when its hour closes, in append mode, and drops ticks later than the
@@ -27,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.functions.numeric import DEC, mean4, percent_change4
-from tickforge.sources.partitioned import merge_into_partitions
-from tickforge.sources.snapshots import complete_versions, read_latest, snapshot_path, write_snapshot
+from tickforge.sources.partitioned import merge_into_partitions, read_partitioned
+from tickforge.sources.snapshots import publish, read_latest
 from tickforge.streaming.ingest import CATCH_UP, Trigger
 
 
@@ -78,20 +75,6 @@ def merge_by_key(current: DataFrame | None, changed: DataFrame, keys: list[str])
     return kept.unionByName(changed)
 
 
-def _snapshot_merger(table_root: str, keys: list[str], finish):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = finish(batch)
-        earlier = [v for v in complete_versions(spark, table_root) if v < batch_id]
-        previous = earlier[-1] if earlier else None
-        current = (
-            spark.read.parquet(snapshot_path(table_root, previous)) if previous is not None else None
-        )
-        write_snapshot(merge_by_key(current, changed, keys), table_root, batch_id)
-
-    return merge
-
-
 def _bar_partition_merger(table_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = _finish_bars(batch, F.current_timestamp()).withColumn("day", F.to_date("hour"))
@@ -120,7 +103,7 @@ def start_hourly_bars(
 
 def read_bars(spark, table_path: str) -> DataFrame:
     """The maintained bars table (without its ``day`` partition column)."""
-    return spark.read.parquet(table_path).drop("day")
+    return read_partitioned(spark, table_path).drop("day")
 
 
 def start_watermarked_bars(
@@ -179,23 +162,23 @@ def _finish_prices(state: DataFrame) -> DataFrame:
 
 
 def start_latest_prices(
-    staged_stream: DataFrame, table_root: str, checkpoint: str, trigger: Trigger = CATCH_UP
+    staged_stream: DataFrame, root: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Maintain one current-price row per symbol.
+    """Maintain the table ``latest_prices`` of ``root``, one row per symbol.
 
     The state keeps, per symbol, the greatest (recorded_at, price) seen, so a
     late tick never replaces a newer one; ``updates`` counts every staged
     tick once, restarts included.
     """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        current = read_latest(batch.sparkSession, root, "latest_prices")
+        publish(root, {"latest_prices": merge_by_key(current, _finish_prices(batch), ["symbol"])})
+
     writer = (
         latest_price_state(staged_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/latest_prices")
-        .foreachBatch(_snapshot_merger(table_root, ["symbol"], _finish_prices))
+        .foreachBatch(merge)
     )
     return trigger.apply(writer).start()
-
-
-def read_table(spark, table_root: str) -> DataFrame | None:
-    """Newest committed snapshot of a maintained table."""
-    return read_latest(spark, table_root)

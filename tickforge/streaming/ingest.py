@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.operators.staging import stage_ticks
-from tickforge.plans.ingest import RAW_WITH_DATE, accepted_to_raw, dead_letters_from_log, ingest_log_rows, raw_from_log
+from tickforge.plans.ingest import accepted_to_raw, dead_letters_from_log, ingest_log_rows, raw_from_log
 from tickforge.sources.codec import decode_messages
 from tickforge.sources.partitioned import merge_into_partitions
 from tickforge.sources.tables import MESSAGES, RAW_COLUMNS, RAW_TICKS
@@ -141,7 +141,7 @@ def start_drop_replays(
         changed = raw_stream.groupBy(*tick).agg(lowest).select("kept.*").withColumn("event_date", F.to_date("timestamp"))
 
         def merge(batch: DataFrame, _: int) -> None:
-            merge_into_partitions(batch, out_path, tick, "event_date", schema=RAW_WITH_DATE, cluster_by=tick)
+            merge_into_partitions(batch, out_path, tick, "event_date", cluster_by=tick)
 
         writer = changed.writeStream.outputMode("update").foreachBatch(merge)
     return trigger.apply(writer.option("checkpointLocation", f"{checkpoint}/deduplicated")).start()

@@ -31,7 +31,7 @@ def tick_table_paths(root: str) -> dict[str, str]:
         "ingest_log": f"{root}/ingest_log",
         "staged_ticks": f"{root}/staged_ticks",
         "hourly_bars": f"{root}/hourly_bars",
-        "latest_prices": f"{root}/latest_prices",
+        "snapshots": f"{root}/snapshots",
         "checkpoints": f"{root}/_checkpoints",
     }
 
@@ -54,6 +54,6 @@ def start_tick_streams(
     queries["staged_ticks"] = start_staging(raw, paths["staged_ticks"], ck, trigger)
     queries["hourly_bars"] = stream_bars.start_hourly_bars(stage_ticks(raw), paths["hourly_bars"], ck, trigger)
     queries["latest_prices"] = stream_bars.start_latest_prices(
-        stage_ticks(raw), paths["latest_prices"], ck, trigger
+        stage_ticks(raw), paths["snapshots"], ck, trigger
     )
     return queries

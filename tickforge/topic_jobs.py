@@ -72,20 +72,9 @@ def replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partition, messages the raw table's loader had not consumed.
-
-    The loader's committed position per partition is taken as one past the
-    last offset the broker had appended by the raw table's latest load time:
-    messages appended after the last load are still pending.
-    """
+    """Per partition, the messages that ingestion has not committed yet."""
     use_utc(spark)
-    messages = tables.read_messages(spark, tables_dir)
-    last_load = tables.read_raw_ticks(spark, tables_dir).agg(F.max("processed_at")).first()[0]
-    consumed = messages.filter(F.col("timestamp") <= F.lit(last_load))
-    committed = consumed.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("committed_offset")
-    )
-    return msg.consumer_lag(messages, committed)
+    return msg.consumer_lag(tables.read_messages(spark, tables_dir), tables.read_committed_offsets(spark, tables_dir))
 
 
 # --- publishing -------------------------------------------------------------------
@@ -175,7 +164,7 @@ def upsert_raw_by_offset(spark: SparkSession, tables_dir: str, load_time=STANDAR
     """Merge the topic's ticks into the raw table by position id.
 
     The raw table is kept in the event-date layout; a merge rewrites only the
-    event dates the batch touches.  The batch is merged twice to show that a
+    event dates that hold rows of the batch, old or new.  The batch is merged twice to show that a
     re-delivered batch changes nothing.
     """
     use_utc(spark)
@@ -189,5 +178,5 @@ def upsert_raw_by_offset(spark: SparkSession, tables_dir: str, load_time=STANDAR
         out_path=f"{root}/batch",
     )
     for _ in range(2):
-        ingest.merge_raw_by_id(batch, table)
-    return spark.read.schema(tables.RAW_TICKS).parquet(table).select(*tables.RAW_COLUMNS)
+        ingest.merge_raw_by_id(batch, table, ids_move=True)
+    return tables.read_raw_ticks_laid_out(spark, table)
