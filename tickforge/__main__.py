@@ -6,7 +6,8 @@
 
 The job names are the functions of :mod:`tickforge.jobs`,
 :mod:`tickforge.topic_jobs`, :mod:`tickforge.mart_jobs` and
-:mod:`tickforge.stream_jobs`.  With an output path the result is written as
+:mod:`tickforge.stream_jobs`.  ``--root`` names the folder in which a job's
+tables last, so that the next run goes on from there.  With an output path the result is written as
 Parquet (overwriting that path); without one, ``--show`` rows are printed.
 """
 
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--as-of", dest="as_of")
+    parser.add_argument("--root", help="where the job's tables last, for jobs that write any")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     use_utc(spark)
     if args.as_of:
         spark.conf.set("tickforge.as_of", args.as_of)
-    result = registry[args.job](spark, args.tables_dir)
+    lasting = {"root": args.root} if args.root else {}
+    result = registry[args.job](spark, args.tables_dir, **lasting)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickforge.sources.tables import MESSAGES, TICK_TOPIC
 
@@ -29,46 +30,37 @@ class KafkaTopic:
     topic: str = TICK_TOPIC
     options: dict = field(default_factory=dict)
 
+    def source_options(self, min_partitions: int) -> dict:
+        """Consumer settings: from the earliest retained offset on first start.
+
+        Messages are keyed by symbol, so the busiest symbol crowds one topic
+        partition.  ``min_partitions`` makes Spark split large topic partitions
+        into several offset ranges, so one hot partition is decoded by many tasks.
+        """
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "minPartitions": str(min_partitions),
+            **self.options,
+        }
+
     def read_stream(
         self,
         spark: SparkSession,
         max_offsets_per_trigger: int | None = None,
         min_partitions: int | None = None,
     ) -> DataFrame:
-        """The topic as a stream, from the earliest retained offset on first start.
-
-        Messages are keyed by symbol, so the busiest symbol crowds one topic
-        partition.  ``min_partitions`` (default: the cluster's default
-        parallelism) makes Spark split large topic partitions into several
-        offset ranges, so one hot partition is decoded by many tasks.
-        """
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
-        )
+        """The topic as a stream, split for the cluster's default parallelism unless told otherwise."""
+        options = self.source_options(min_partitions or spark.sparkContext.defaultParallelism)
         if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return reader.load().select(*[F.col(f.name) for f in MESSAGES.fields])
+            options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        return spark.readStream.format("kafka").options(**options).load().select(*MESSAGES.names)
 
     def read_batch(self, spark: SparkSession, min_partitions: int | None = None) -> DataFrame:
-        """Every retained message, earliest to latest offset, as one batch
-        (large topic partitions split as in :meth:`read_stream`)."""
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
-        )
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return reader.load().select(*[F.col(f.name) for f in MESSAGES.fields])
+        """Every retained message, earliest to latest offset, as one batch."""
+        options = {"endingOffsets": "latest", **self.source_options(min_partitions or spark.sparkContext.defaultParallelism)}
+        return spark.read.format("kafka").options(**options).load().select(*MESSAGES.names)
 
     def producer_options(self) -> dict:
         """Producer settings: all replicas acknowledge, idempotent retries, LZ4."""
@@ -79,6 +71,7 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             "kafka.compression.type": "lz4",
             "kafka.retries": "3",
+            "kafka.retry.backoff.ms": "1000",
         }
         opts.update(self.options)
         return opts
@@ -87,6 +80,14 @@ class KafkaTopic:
         """Send ``key, value`` rows to the topic."""
         messages.select("key", "value").write.format("kafka").options(**self.producer_options()).save()
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """Sends the ``key, value`` rows of a stream to the topic once started.
+
+        A micro-batch that failed midway is sent again, so consumers may see
+        messages twice: ingestion can drop such replays.
+        """
+        return messages.select("key", "value").writeStream.format("kafka").options(**self.producer_options())
+
 
 def key_partition(key: Column, partitions: int) -> Column:
     """Topic partition of a message, a function of its key bytes only."""
