@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tickforge.sources.codec import decode_tick, parse_record_schema
+from tickforge.sources.codec import parse_record_schema
+
+from .one_message import decode_value
 
 SCHEMA = '{"type": "record", "name": "tick", "fields": [{"name": "symbol", "type": "string"}, {"name": "timestamp", "type": "long"}]}'
 
@@ -22,4 +24,4 @@ def varint(n: int) -> bytes:
 )
 def test_time_out_of_range(time, reason):
     message = b"\0\0\0\0\1\6AAA" + time
-    assert decode_tick(message, {1: parse_record_schema(SCHEMA)})[1] == reason
+    assert decode_value(message, {1: parse_record_schema(SCHEMA)})[1] == reason

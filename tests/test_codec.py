@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import struct
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from tickforge.sources import codec
 
+from .one_message import decode_value, read_value
+
 TICK_SCHEMA = json.dumps(
     {
         "type": "record",
@@ -80,7 +83,7 @@ def test_golden_encoding():
 
 
 def test_golden_decoding():
-    schema_id, reason, rec = codec.decode_value(bytes.fromhex(GOLDEN_HEX), REGISTERED)
+    schema_id, reason, rec = decode_value(bytes.fromhex(GOLDEN_HEX), REGISTERED)
     assert (schema_id, reason) == (1, None)
     assert rec == GOLDEN_TICK
 
@@ -98,7 +101,7 @@ def test_golden_decoding():
     ],
 )
 def test_reject_reasons(value, reason):
-    assert codec.decode_value(value, REGISTERED)[1] == reason
+    assert decode_value(value, REGISTERED)[1] == reason
 
 
 def test_symbol_limit_counts_characters_not_bytes():
@@ -106,8 +109,8 @@ def test_symbol_limit_counts_characters_not_bytes():
     ten = dict(GOLDEN_TICK, symbol="ÄÖÜÉÈÀÇÑÅØ")
     eleven = dict(GOLDEN_TICK, symbol="ABCDEFGHIJK")
     values = codec.encode_batch(_batch([ten, eleven]), 1).column("value").to_pylist()
-    assert codec.decode_value(values[0], REGISTERED)[1] is None
-    sid, reason, rec = codec.decode_value(values[1], REGISTERED)
+    assert decode_value(values[0], REGISTERED)[1] is None
+    sid, reason, rec = decode_value(values[1], REGISTERED)
     assert reason == "contract" and rec["symbol"] == "ABCDEFGHIJK"
 
 
@@ -116,28 +119,50 @@ def test_second_schema_version_with_extra_field():
     with_venue = b"\x00" + (3).to_bytes(4, "big") + body + b"\x02\x06XEA"
     without = b"\x00" + (3).to_bytes(4, "big") + body + b"\x00"
     for v in (with_venue, without):
-        sid, reason, rec = codec.decode_value(v, REGISTERED)
+        sid, reason, rec = decode_value(v, REGISTERED)
         assert (sid, reason, rec["price"]) == (3, None, 101.5)
-    assert codec.decode_value(b"\x00" + (3).to_bytes(4, "big") + body, REGISTERED)[1] == "undecodable"
+    assert decode_value(b"\x00" + (3).to_bytes(4, "big") + body, REGISTERED)[1] == "undecodable"
 
 
 def test_doubles_are_copied_bit_for_bit():
     tick = dict(GOLDEN_TICK, price=float("nan"), change=float("inf"), change_percent=-0.0, high=float("-inf"))
     value = codec.encode_batch(_batch([tick]), 1).column("value")[0].as_py()
-    _, reason, rec = codec.decode_value(value, REGISTERED)
+    _, reason, rec = decode_value(value, REGISTERED)
     assert reason is None
     assert math.isnan(rec["price"]) and rec["change"] == float("inf") and rec["high"] == float("-inf")
     assert struct.pack("<d", rec["change_percent"]) == struct.pack("<d", -0.0)
 
 
 def test_large_and_negative_longs_round_trip():
-    for ts, vol in [(0, 0), (-1, -1), (2**62, 2**63 - 1), (-(2**63), 1)]:
+    for ts, vol in [(0, 0), (-1, -1), (codec.LAST_MS, 2**63 - 1), (codec.FIRST_MS, -(2**63))]:
         tick = dict(GOLDEN_TICK, timestamp=ts, volume=vol)
         value = codec.encode_batch(_batch([tick]), 1).column("value")[0].as_py()
-        rec = codec.decode_value(value, REGISTERED)[2]
+        rec = decode_value(value, REGISTERED)[2]
         assert (rec["timestamp"], rec["volume"]) == (ts, vol)
 
 
+def test_damaged_messages_are_judged_as_one_by_one():
+    draw = random.Random(7)
+    session = {"type": "enum", "name": "Session", "symbols": ["PRE", "REGULAR"]}
+    odd = [("symbol", ["string", "null"]), ("timestamp", "long"), ("flag", "boolean"), ("low", "float"), ("x", "bytes"), ("s", session)]
+    layouts = REGISTERED | {2: codec.parse_record_schema(json.dumps({"fields": [{"name": n, "type": t} for n, t in odd]}))}
+    venue = bytes.fromhex(GOLDEN_HEX)[5:] + b"\x02\x06X\xc3\xa9"
+    whole = [bytes.fromhex(GOLDEN_HEX), b"\0\0\0\0\3" + venue, b"\0\0\0\0\2\0\4AB\2\1" + struct.pack("<f", 1.5) + b"\2\xff\2"]
+    values = [None, b"", *whole]
+    for _ in range(3000):
+        value = bytearray(draw.choice(whole))
+        for _ in range(draw.randint(1, 3)):
+            value[draw.randrange(len(value))] = draw.choice([0, 1, 2, 3, 4, 127, 128, 255])
+        values.append(bytes(value[: draw.choice([None, None, draw.randrange(len(value))])]))
+    rows = codec.decode_values(pa.array(values, pa.binary()), layouts).to_pylist()
+    for value, row in zip(values, rows, strict=True):
+        schema_id, reason, fields = read_value(value, layouts)
+        row["timestamp"] = row.pop("event_ms")
+        want = {name: (fields or {}).get(name) for name in row} | {"schema_id": schema_id, "reject_reason": reason}
+        assert repr(row) == repr(want), value
+    assert len({row["reject_reason"] for row in rows}) == 4
+
+
 def test_decode_messages_in_spark(spark):
     values = [bytes.fromhex(GOLDEN_HEX), None, b"\x07", bytes.fromhex(GOLDEN_HEX)[:-1]]
     rows = [(b"AAA", v, "market.ticks", 0, i, None) for i, v in enumerate(values)]

@@ -13,6 +13,7 @@ from tickforge.operators.staging import stage_ticks
 from tickforge.sources import codec, tables
 
 from .compare import rows_of_spark
+from .one_message import read_value
 
 AS_OF = "2026-03-30 00:00:00"
 
@@ -74,7 +75,7 @@ def test_key_mismatches_brute_force(spark, odd):
     registered = _registered(spark, odd)
     want = set()
     for m in _messages(spark, odd).itertuples():
-        _, reason, rec = codec.decode_value(m.value, registered)
+        _, reason, rec = read_value(m.value, registered)
         if reason in (None, "contract"):
             key = None if m.key is None else bytes(m.key)
             if key is None or key != rec["symbol"].encode("utf-8"):
@@ -87,7 +88,7 @@ def test_decoding_in_spark_equals_decoding_each_message(spark, odd):
     registered = _registered(spark, odd)
     want = {}
     for m in _messages(spark, odd).itertuples():
-        sid, reason, rec = codec.decode_value(m.value, registered)
+        sid, reason, rec = read_value(m.value, registered)
         want[(m.partition, m.offset)] = (sid, reason, None if rec is None else rec["symbol"])
     got = {
         (r["partition"], r["offset"]): (r["schema_id"], r["reject_reason"], r["symbol"])

@@ -5,9 +5,11 @@ import struct
 
 import pytest
 
-from tickforge.sources.codec import decode_value, parse_record_schema, registered_tick_schemas
+from tickforge.sources.codec import parse_record_schema, registered_tick_schemas
 from tickforge.sources.tables import TICK_SUBJECT
 
+from .one_message import decode_value, read_value
+
 
 def _schema(*fields) -> str:
     return json.dumps({"type": "record", "name": "Tick", "fields": [{"name": n, "type": t} for n, t in fields]})
@@ -18,8 +20,12 @@ def test_null_may_come_last_in_a_union_and_enums_are_read():
     registered = {7: parse_record_schema(_schema(("symbol", "string"), ("open", ["double", "null"]), ("session", session)))}
     head = b"\x00" + (7).to_bytes(4, "big") + b"\x04AB"
     set_open = head + b"\x00" + struct.pack("<d", 1.5) + b"\x02"
-    assert decode_value(set_open, registered) == (7, None, {"symbol": "AB", "open": 1.5, "session": "REGULAR"})
-    assert decode_value(head + b"\x02\x00", registered) == (7, None, {"symbol": "AB", "open": None, "session": "PRE"})
+    for value, open_price, at in ((set_open, 1.5, "REGULAR"), (head + b"\x02\x00", None, "PRE")):
+        assert read_value(value, registered) == (7, None, {"symbol": "AB", "open": open_price, "session": at})
+        schema_id, reason, fields = decode_value(value, registered)
+        assert (schema_id, reason, fields["symbol"], fields["open"]) == (7, None, "AB", open_price)
+    named = {7: parse_record_schema(_schema(("symbol", session)))}
+    assert decode_value(b"\x00" + (7).to_bytes(4, "big") + b"\x02", named)[2]["symbol"] == "REGULAR"
     for damaged in (head + b"\x01\x00", head + b"\x04\x00", head + b"\x02\x04"):
         assert decode_value(damaged, registered)[1] == "undecodable"
 

@@ -7,9 +7,10 @@ optional fields as ``["null", T]`` unions.
 
 Spark's ``from_avro``/``to_avro`` need an extra package and cannot say *why*
 a value is rejected, so both directions run as ``mapInArrow`` over Arrow
-record batches: Spark partitions and schedules the work, and each task walks
-its batch with a small per-row helper.  Doubles are read and written bit for
-bit (NaN and infinities included).
+record batches: Spark partitions and schedules the work, and each task reads
+or writes one field of all its messages at a time, straight from and into
+their buffers.  Doubles are read and written bit for bit (NaN and infinities
+included).
 
 Reject reasons, first match:
 
@@ -23,12 +24,12 @@ Reject reasons, first match:
 from __future__ import annotations
 
 import json
-import struct
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,23 +75,8 @@ DECODED_FIELDS = [
     T.StructField("reject_reason", T.StringType()),
 ]
 DECODED = T.StructType(list(MESSAGES.fields) + DECODED_FIELDS)
-# Decoded output column <- record field it is read from.
-_DECODED_SOURCES = [
-    ("symbol", "symbol"),
-    ("timestamp", "event_ms"),
-    ("price", "price"),
-    ("volume", "volume"),
-    ("change", "change"),
-    ("change_percent", "change_percent"),
-    ("open", "open"),
-    ("high", "high"),
-    ("low", "low"),
-    ("prev_close", "prev_close"),
-]
-
-
-class _Malformed(Exception):
-    pass
+# Decoded output columns whose record field has another name.
+_SOURCES = {"event_ms": "timestamp"}
 
 
 PRIMITIVES = ("string", "bytes", "long", "int", "double", "float", "boolean", "null")
@@ -122,158 +108,167 @@ def parse_record_schema(schema_json: str) -> list[tuple[str, str | tuple, int |
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise _Malformed
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    if result >> 64:
-        raise _Malformed
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read_value(buf: bytes, pos: int, kind: str | tuple):
-    if isinstance(kind, tuple):
-        index, pos = _read_varint(buf, pos)
-        if not 0 <= index < len(kind):
-            raise _Malformed
-        return kind[index], pos
-    if kind == "long" or kind == "int":
-        return _read_varint(buf, pos)
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise _Malformed
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "string" or kind == "bytes":
-        n, pos = _read_varint(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise _Malformed
-        raw = buf[pos : pos + n]
-        if kind == "string":
-            try:
-                return raw.decode("utf-8"), pos + n
-            except UnicodeDecodeError as exc:
-                raise _Malformed from exc
-        return raw, pos + n
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise _Malformed
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise _Malformed
-        return bool(buf[pos]), pos + 1
-    return None, pos
-
-
-def decode_body(buf: bytes, fields: list[tuple[str, str | tuple, int | None]]) -> dict:
-    """Decode exactly one record from ``buf``; raise when bytes are left over.
-
-    Single-byte varints and union branches (the common case) are read inline;
-    anything longer goes through :func:`_read_varint`.
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary array, and where each value starts and ends in them; a null is empty."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
+    held = values.is_valid().to_numpy(zero_copy_only=False)
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return data, bounds[:-1], np.where(held, bounds[1:], bounds[:-1])
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of all runs one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
+def _binary(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    found = np.ascontiguousarray(data[_spread(starts, lengths)])
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+
+
+class _Reader:
+    """Reads many records of one schema side by side, a field at a time.
+
+    ``pos`` is where each record's next field starts.  ``good`` turns false
+    for records that end too early or hold what the schema does not allow;
+    what is read of them from then on means nothing.
     """
-    pos = 5
-    end = len(buf)
-    out = {}
-    unpack = struct.unpack_from
-    for name, kind, null_at in fields:
-        if null_at is not None:
-            if pos >= end:
-                raise _Malformed
-            if buf[pos] < 0x80:  # an odd byte is a negative number, which names no branch
-                branch, pos = buf[pos] / 2, pos + 1
-            else:
-                branch, pos = _read_varint(buf, pos)
-            if branch == null_at:
-                out[name] = None
-                continue
-            if branch != 1 - null_at:
-                raise _Malformed
-        if kind == "double":
-            if pos + 8 > end:
-                raise _Malformed
-            out[name] = unpack("<d", buf, pos)[0]
-            pos += 8
-        elif kind == "long" or kind == "int":
-            if pos < end and buf[pos] < 0x80:
-                b = buf[pos]
-                out[name] = (b >> 1) ^ -(b & 1)
-                pos += 1
-            else:
-                out[name], pos = _read_varint(buf, pos)
-        else:
-            out[name], pos = _read_value(buf, pos, kind)
-    if pos != end:
-        raise _Malformed
-    return out
-
-
-def decode_value(value: bytes | None, registered: dict[int, list]) -> tuple[int | None, str | None, dict | None]:
-    """``(schema_id, reject_reason, fields)`` of one framed message value."""
-    if value is None or len(value) == 0:
-        return None, EMPTY, None
-    if len(value) < 5 or value[0] != 0:
-        return None, UNDECODABLE, None
-    schema_id = int.from_bytes(value[1:5], "big", signed=True)
-    fields = registered.get(schema_id)
-    if fields is None:
-        return schema_id, UNDECODABLE, None
-    try:
-        record = decode_body(value, fields)
-    except _Malformed:
-        return schema_id, UNDECODABLE, None
-    symbol = record.get("symbol")
-    if symbol is not None and len(symbol) > MAX_SYMBOL_CHARS:
-        return schema_id, CONTRACT, record
-    return schema_id, None, record
 
+    def __init__(self, data: np.ndarray, pos: np.ndarray, end: np.ndarray):
+        self.data = np.append(data, np.zeros(8, np.uint8))  # so that reading past the end stays inside
+        self.pos, self.end = pos.copy(), end
+        self.good = np.ones(len(pos), bool)
+
+    def skip(self, lengths: np.ndarray | int, where: np.ndarray) -> np.ndarray:
+        """Move over so many bytes where asked, and return where they start."""
+        fits = (lengths >= 0) & (lengths <= self.end - self.pos)
+        self.good &= fits | ~where
+        start = self.pos
+        self.pos = np.where(where & fits, start + lengths, start)
+        return np.minimum(start, len(self.data) - 8)
+
+    def varint(self, where: np.ndarray) -> np.ndarray:
+        number = np.zeros(len(self.pos), np.uint64)
+        more = where
+        for shift in range(0, 64, 7):
+            byte = self.data[self.skip(1, more)]
+            number |= np.where(more, (byte & 0x7F).astype(np.uint64) << np.uint64(shift), np.uint64(0))
+            if shift == 63:
+                self.good &= (byte < 2) | ~more
+            more = more & (byte > 0x7F)
+            if not more.any():
+                break
+        return (number >> np.uint64(1)).view(np.int64) ^ -(number & np.uint64(1)).view(np.int64)
+
+    def fixed(self, kind: str, where: np.ndarray) -> np.ndarray:
+        size = np.dtype(kind).itemsize
+        return self.data[self.skip(size, where)[:, None] + np.arange(size)].view(kind)[:, 0]
+
+    def text(self, where: np.ndarray, utf8: bool) -> pa.Array:
+        lengths = self.varint(where)
+        starts = self.skip(lengths, where)
+        found = _binary(self.data, starts, np.where(where & self.good, lengths, 0))
+        if not utf8:
+            return found
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # rare: find the values at fault one by one
+            self.good &= np.array([_is_utf8(v) for v in found.to_pylist()])
+            return pc.if_else(pa.array(self.good), found, b"").cast(pa.string())
+
+    def field(self, kind: str | tuple, where: np.ndarray) -> np.ndarray | pa.Array:
+        if isinstance(kind, tuple):
+            index = self.varint(where)
+            known = (index >= 0) & (index < len(kind))
+            self.good &= known | ~where
+            return pa.array(kind, pa.string()).take(pa.array(np.where(known, index, 0)))
+        if kind in ("string", "bytes"):
+            return self.text(where, kind == "string")
+        if kind in ("double", "float"):
+            return self.fixed("<f8" if kind == "double" else "<f4", where)
+        if kind == "boolean":
+            value = self.fixed("u1", where)
+            self.good &= (value < 2) | ~where
+            return value
+        return self.varint(where) if kind in ("long", "int") else np.zeros(len(where))
+
+    def record(self, fields: list[tuple[str, str | tuple, int | None]]) -> dict[str, tuple[np.ndarray | pa.Array, np.ndarray]]:
+        """Values of each field and where they are set.  Every record must end with its last field."""
+        found = {}
+        for name, kind, null_at in fields:
+            held = self.good
+            if null_at is not None:
+                branch = self.varint(held)
+                self.good = self.good & ((branch == 0) | (branch == 1))
+                held = self.good & (branch != null_at)
+            found[name] = self.field(kind, held), held & (kind != "null")
+        self.good = self.good & (self.pos == self.end)
+        return found
+
+
+def _is_utf8(value: bytes) -> bool:
+    try:
+        value.decode()
+        return True
+    except UnicodeDecodeError:
+        return False
 
-def decode_tick(value: bytes | None, registered: dict[int, list]) -> tuple[int | None, str | None, dict | None]:
-    """Like :func:`decode_value`, but rejects a time that no timestamp can hold: converting it would fail the whole batch."""
-    schema_id, reason, record = decode_value(value, registered)
-    if record and not FIRST_MS <= (record.get("timestamp") or 0) <= LAST_MS:
-        return schema_id, UNDECODABLE, None
-    return schema_id, reason, record
 
+def decode_values(values: pa.Array, registered: dict[int, list]) -> pa.RecordBatch:
+    """The columns of :data:`DECODED_FIELDS` for an array of message values.
 
-def _decode_batches(registered: dict[int, list]):
+    A tick whose time no timestamp can hold is undecodable too: converting it
+    would fail the whole batch.
+    """
+    data, start, end = _buffers(values)
+    n = len(values)
+    numbers = {f.name: np.zeros(n, np.int64 if f.dataType == T.LongType() else float) for f in DECODED_FIELDS[2:-1]}
+    held = {name: np.zeros(n, bool) for name in numbers}
+    symbols, symbol_at = [pa.nulls(1, pa.string())], np.zeros(n, np.int64)
+    decoded = np.zeros(n, bool)
+
+    framed = np.flatnonzero(end - start >= 5)
+    framed = framed[data[start[framed]] == 0]
+    ids = np.zeros(n, np.int32)
+    ids[framed] = data[start[framed][:, None] + np.arange(1, 5)].view(">i4")[:, 0]
+    for schema_id, fields in registered.items():
+        rows = framed[ids[framed] == schema_id]
+        reader = _Reader(data, start[rows] + 5, end[rows])
+        found = reader.record(fields)
+        good = reader.good
+        if "timestamp" in found:
+            time, known = found["timestamp"]
+            good = good & (~known | (time >= FIRST_MS) & (time <= LAST_MS))
+        decoded[rows] = good
+        for name in numbers:
+            if (source := _SOURCES.get(name, name)) in found:
+                value, known = found[source]
+                numbers[name][rows], held[name][rows] = value, known & good
+        if "symbol" in found:
+            value, known = found["symbol"]
+            symbol_at[rows] = np.where(known & good, sum(map(len, symbols)) + np.arange(len(rows)), 0)
+            symbols.append(value)
+
+    symbol = pa.concat_arrays(symbols).take(pa.array(symbol_at))
+    long = pc.greater(pc.utf8_length(symbol), MAX_SYMBOL_CHARS).fill_null(False).to_numpy(zero_copy_only=False)
+    reason = np.select([end == start, ~decoded, long], [0, 1, 2], 3)
+    columns = {name: pa.array(value, mask=~held[name]) for name, value in numbers.items()}
+    columns["schema_id"] = pa.array(ids, mask=~np.isin(np.arange(n), framed))
+    columns["symbol"] = symbol
+    columns["reject_reason"] = pa.array([EMPTY, UNDECODABLE, CONTRACT, None]).take(pa.array(reason))
     names = [f.name for f in DECODED_FIELDS]
+    return pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
+
+def _decode_batches(registered: dict[int, list]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("value").to_pylist()
-            cols = {n: [] for n in names}
-            append_id, append_reason = cols["schema_id"].append, cols["reject_reason"].append
-            field_lists = [(key, cols[name].append) for key, name in _DECODED_SOURCES]
-            for v in values:
-                schema_id, reason, rec = decode_tick(v, registered)
-                append_id(schema_id)
-                append_reason(reason)
-                if rec is None:
-                    for _, add in field_lists:
-                        add(None)
-                else:
-                    get = rec.get
-                    for key, add in field_lists:
-                        add(get(key))
-            arrays = [batch.column(f.name) for f in MESSAGES.fields]
-            types = {
-                "schema_id": pa.int32(),
-                "symbol": pa.string(),
-                "event_ms": pa.int64(),
-                "volume": pa.int64(),
-                "reject_reason": pa.string(),
-            }
-            for n in names:
-                arrays.append(pa.array(cols[n], type=types.get(n, pa.float64())))
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in DECODED.fields])
+            found = decode_values(batch.column("value"), registered)
+            arrays = [*(batch.column(name) for name in MESSAGES.names), *found.columns]
+            yield pa.RecordBatch.from_arrays(arrays, DECODED.names)
 
     return run
 
@@ -306,58 +301,62 @@ def decode_messages(messages: DataFrame, registered: dict[int, list]) -> DataFra
 # --- encoding -------------------------------------------------------------------
 
 
-def _zigzag_varint(v: int) -> bytes:
-    n = ((v << 1) ^ (v >> 63)) & 0xFFFFFFFFFFFFFFFF
-    out = bytearray()
-    while n & ~0x7F:
-        out.append((n & 0x7F) | 0x80)
-        n >>= 7
-    out.append(n)
-    return bytes(out)
+def _zigzag(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers as Avro writes them, and the bytes that each takes."""
+    number = (values << 1 ^ values >> 63).view(np.uint64)
+    return number, 1 + sum((number >> np.uint64(shift) > 0).astype(np.int64) for shift in range(7, 64, 7))
+
 
+class _Writer:
+    """Writes many records side by side into one buffer, a field at a time."""
 
-def _double_bytes(col: pa.Array) -> tuple[bytes, list[bool]]:
-    valid = col.is_valid().to_numpy(zero_copy_only=False)
-    data = np.asarray(col.fill_null(0.0).to_numpy(zero_copy_only=False), dtype="<f8")
-    return data.tobytes(), list(valid)
+    def __init__(self, sizes: np.ndarray):
+        self.offsets = np.append(0, np.cumsum(sizes))
+        self.data = np.zeros(self.offsets[-1], np.uint8)
+        self.pos = self.offsets[:-1].copy()
+
+    def fixed(self, rows: np.ndarray, where: np.ndarray | slice = slice(None)) -> None:
+        """Append a row of bytes to each record, or to those chosen."""
+        self.data[self.pos[where][:, None] + np.arange(rows.shape[1])] = rows[where]
+        self.pos[where] += rows.shape[1]
+
+    def varint(self, number: np.ndarray, sizes: np.ndarray) -> None:
+        for i in range(sizes.max(initial=0)):
+            where = np.flatnonzero(sizes > i)
+            byte = (number[where] >> np.uint64(7 * i)).astype(np.uint8) & 0x7F
+            self.data[self.pos[where] + i] = byte | (sizes[where] > i + 1) * np.uint8(0x80)
+        self.pos += sizes
+
+    def text(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        self.data[_spread(self.pos, lengths)] = data[_spread(starts, lengths)]
+        self.pos += lengths
 
 
 def encode_batch(batch: pa.RecordBatch, schema_id: int) -> pa.RecordBatch:
-    """Encode tick rows (``TICK_FIELDS`` names) into framed message values."""
-    header = b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
-    symbols = batch.column("symbol").to_pylist()
-    stamps = batch.column("timestamp").to_pylist()
-    volumes = batch.column("volume").to_pylist()
-    doubles = {
-        n: _double_bytes(batch.column(n))
-        for n, kind, _ in TICK_FIELDS
-        if kind == "double"
-    }
-    values = []
-    for i, sym in enumerate(symbols):
-        parts = [header]
-        for name, kind, optional in TICK_FIELDS:
-            if kind == "double":
-                data, valid = doubles[name]
-                if optional:
-                    if not valid[i]:
-                        parts.append(b"\x00")
-                        continue
-                    parts.append(b"\x02")
-                parts.append(data[8 * i : 8 * i + 8])
-            elif name == "symbol":
-                raw = sym.encode("utf-8")
-                parts.append(_zigzag_varint(len(raw)))
-                parts.append(raw)
-            elif name == "timestamp":
-                parts.append(_zigzag_varint(stamps[i]))
-            elif name == "volume":
-                parts.append(_zigzag_varint(volumes[i]))
-        values.append(b"".join(parts))
-    keys = [s.encode("utf-8") for s in symbols]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.binary()), pa.array(values, pa.binary())], names=["key", "value"]
-    )
+    """Encode tick rows (``TICK_FIELDS`` names) into framed message values: lengths first, then every field of all rows."""
+    keys = batch.column("symbol").cast(pa.binary())
+    data, start, end = _buffers(keys)
+    longs = {name: _zigzag(batch.column(name).to_numpy(zero_copy_only=False)) for name in ("timestamp", "volume")}
+    length = _zigzag(end - start)
+    held = {name: batch.column(name).is_valid().to_numpy(zero_copy_only=False) for name, _, optional in TICK_FIELDS if optional}
+    doubles = sum(kind == "double" and not optional for _, kind, optional in TICK_FIELDS)
+    fixed = 5 + 8 * doubles + len(held)
+    out = _Writer(fixed + length[1] + end - start + sum(size for _, size in longs.values()) + 8 * sum(held.values()))
+
+    header = np.frombuffer(b"\x00" + int(schema_id).to_bytes(4, "big", signed=True), np.uint8)
+    out.fixed(np.tile(header, (batch.num_rows, 1)))
+    for name, kind, optional in TICK_FIELDS:
+        if kind == "string":
+            out.varint(*length)
+            out.text(data, start, end - start)
+        elif kind == "long":
+            out.varint(*longs[name])
+        else:
+            values = batch.column(name).fill_null(0.0).to_numpy(zero_copy_only=False).astype("<f8")
+            if optional:
+                out.fixed(2 * held[name][:, None].astype(np.uint8))
+            out.fixed(values.view(np.uint8).reshape(-1, 8), held[name] if optional else slice(None))
+    return pa.RecordBatch.from_arrays([keys, _binary(out.data, out.offsets[:-1], np.diff(out.offsets))], ["key", "value"])
 
 
 ENCODED = T.StructType(
