@@ -148,7 +148,7 @@ def test_damaged_messages_are_judged_as_one_by_one():
     layouts = REGISTERED | {2: codec.parse_record_schema(json.dumps({"fields": [{"name": n, "type": t} for n, t in odd]}))}
     venue = bytes.fromhex(GOLDEN_HEX)[5:] + b"\x02\x06X\xc3\xa9"
     whole = [bytes.fromhex(GOLDEN_HEX), b"\0\0\0\0\3" + venue, b"\0\0\0\0\2\0\4AB\2\1" + struct.pack("<f", 1.5) + b"\2\xff\2"]
-    values = [None, b"", *whole]
+    values = [None, b"", *whole, b"\0\0\0\0\1\x16ABCDEFGHIJK" + whole[0][9:]]
     for _ in range(3000):
         value = bytearray(draw.choice(whole))
         for _ in range(draw.randint(1, 3)):
