@@ -50,6 +50,17 @@ def test_texts_without_letters_and_unknown_scripts(model, documents):
     assert found[5] == ("en", 1.0) and found[4][1] == found[6][1] == 0 and found[4][0] in model.languages
 
 
+def test_typographic_marks_are_no_letters(spark, documents):
+    chinese = "猫和狗都回家了他们什么也没想"
+    rows = [(ENGLISH, "en"), (RUSSIAN, "ru"), (chinese, "zh")]
+    model = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    quoted = [" ".join(f"{a}{w}{b}" for w in text.split()) for text, a, b in ((ENGLISH, "“", "”"), (RUSSIAN, "«", "»"), (ENGLISH, "‘", "’—"))]
+    docs = documents(list(enumerate([*quoted, f"「{chinese}」", f"“{chinese}”，（{chinese}）"])))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, model).collect()}
+    assert [found[i] for i in range(5)] == [("en", 1.0), ("ru", 1.0), ("en", 1.0), ("zh", 1.0), ("zh", 1.0)]
+    assert keep_identified(docs, model).count() == 5
+
+
 def test_texts_in_several_languages_are_kept(model, documents):
     mixed = ENGLISH * 2 + GERMAN * 2 + RUSSIAN
     rows = [(1, mixed), (2, ENGLISH), (3, "ไทย " * 20 + "the cat"), (4, "12 34"), (5, None)]

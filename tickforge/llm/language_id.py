@@ -9,6 +9,7 @@ one that covers most of its letters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,8 +52,17 @@ class Words:
     bounds: np.ndarray  # index of each text's first word
 
 
+# Quotes, dashes and other marks beyond ASCII, by their length in UTF-8.  They separate words, as ASCII marks do.
+MARKS = [
+    (re.compile(rb"\xc2[\x80-\xbf]"), b"  "),
+    (re.compile(rb"\xe2[\x80\x81].|\xe3\x80[\x80-\x84\x88-\x9f]|\xef\xbc[\x81-\x8f\x9a-\xa0]", re.DOTALL), b"   "),
+]
+
+
 def find_words(texts: list[bytes]) -> Words:
     block = b" ".join(texts).lower()
+    for marks, space in MARKS:
+        block = marks.sub(space, block)
     raw = np.frombuffer(block, np.uint8)
     code = np.zeros(len(raw) + 2, np.uint32)
     code[1:-1] = _LETTER[raw]

@@ -263,7 +263,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sets.filter("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id")).withColumn("node", F.monotonically_increasing_id()),
         "ngram_nodes",
     )
-    texts = docs.join(nodes.select("id", "node"), "id").select("node", "text")
+    texts = docs.join(small_side(nodes.select("id", "node")), "id").select("node", "text")
     lists = (
         texts.transform(short_batches).mapInArrow(_postings(words, percent, common, mean), ", ".join(f"{c} long" for c in LISTED))
         .repartition("key", "part")

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,13 @@ def find_candidates(text: bytes) -> list[tuple[int, int, int, bytes]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = list(found)
+    found.sort()
+    # Up to each span, how far the spans reach: a token is free if those that start before its end reach no further than its start.
+    starts, reach = [0, *(start for start, *_ in found)], [0, *accumulate((end for _, _, end, _ in found), max)]
     found += [
         (m.start(), 3, m.end(), m[0])
         for m in TOKEN.finditer(text)
-        if _random_looking(m[0]) and not any(a < m.end() and m.start() < b for a, _, b, _ in taken)
+        if _random_looking(m[0]) and reach[max(bisect_left(starts, m.end()) - 1, 0)] <= m.start()
     ]
     return sorted(found)
 
