@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickforge import jobs
+from tickforge import jobs, mart_jobs
 from tickforge.operators import audit_sql, bars_sql, enrich_sql, quality_sql, staging_sql
 
 from .compare import assert_same
@@ -43,6 +43,9 @@ CASES = {
     "price_change": (jobs.price_change, enrich_sql.PRICE_CHANGE),
     "daily_bars_from_hourly": (jobs.daily_bars_from_hourly, bars_sql.DAILY_BARS),
     "busiest_symbols_daily": (jobs.busiest_symbols_daily, quality_sql.BUSIEST_SYMBOLS_DAILY),
+    "exchange_index": (jobs.exchange_index, bars_sql.EXCHANGE_INDEX),
+    "daily_activity_check": (jobs.daily_activity_check, quality_sql.DAILY_ACTIVITY_CHECK),
+    "repair_symbols": (mart_jobs.repair_symbols, bars_sql.REPAIRED_SYMBOL_BARS),
     "hourly_return_correlation": (jobs.hourly_return_correlation, bars_sql.HOURLY_RETURN_CORRELATION),
     "quote_jump_check": (jobs.quote_jump_check, bars_sql.QUOTE_JUMPS),
     "late_tick_bar_corrections": (jobs.late_tick_bar_corrections, bars_sql.LATE_TICK_BAR_CORRECTIONS),

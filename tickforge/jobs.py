@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickforge.operators import approx, audit, bars, gaps, pointintime, quality
+from tickforge.operators import activity, approx, audit, bars, exchanges, gaps, pointintime, quality
 from tickforge.operators.enrich import with_price_change
 from tickforge.operators.quality import QualityThresholds
 from tickforge.operators.replays import drop_replays
@@ -148,6 +148,11 @@ def hourly_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     return bars.hourly_return_correlation(hourly_bars_all_history(spark, tables_dir))
 
 
+def exchange_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An hourly, equally weighted price index of each exchange, over all history."""
+    return exchanges.exchange_index(hourly_bars_all_history(spark, tables_dir), tables.read_instruments(spark, tables_dir))
+
+
 def filled_hourly_bars(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Hourly bars with empty hours filled from the previous close."""
     staged = staged_ticks(spark, tables_dir)
@@ -198,6 +203,11 @@ def quality_status_summary(spark: SparkSession, tables_dir: str, as_of=None) ->
     return quality.quality_status_summary(report)
 
 
+def daily_activity_check(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each symbol's daily tick count against its own median, silent days included."""
+    return activity.daily_activity(staged_ticks(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def busiest_symbols_daily(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """Per day, the ten symbols with the most staged ticks and their share."""
     return quality.busiest_symbols_daily(staged_ticks(spark, tables_dir), top)

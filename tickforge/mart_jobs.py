@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickforge.jobs import LOOKBACK, resolve_as_of
 from tickforge.operators import bars
 from tickforge.operators.staging import stage_ticks
-from tickforge.plans import ingest, marts, scheduled
+from tickforge.plans import ingest, marts, repairs, scheduled
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
 from tickforge.sources.partitioned import read_partitioned
@@ -126,6 +126,32 @@ def incremental_daily_quality(spark: SparkSession, tables_dir: str, as_of=None)
     return read_partitioned(spark, table).drop("day")
 
 
+def hourly_bar_changes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Ingest the topic's ticks into the stored hourly bars, and return the bars that this adds or changes, old values beside the new."""
+    use_utc(spark)
+    as_of = resolve_as_of(spark, as_of)
+    root = run_folder(spark, "hourly_bar_changes")
+    raw = tables.read_raw_ticks(spark, tables_dir)
+    table, changes, run = f"{root}/hourly_bars", f"{root}/hourly_bar_changes", STANDARD_LOAD_TIME
+    marts.backfill_hourly_bars(raw, table, as_of)
+    repairs.merge_bars_with_changes(table, changes, run, raw, _new_raw_rows(spark, tables_dir, root), as_of)
+    return read_partitioned(spark, changes).filter(F.col("run") == run).drop("run")
+
+
+def repair_symbols(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Correct misspelt symbols in the stored raw table and both marts; returns the stored hourly bars."""
+    use_utc(spark)
+    as_of = resolve_as_of(spark, as_of)
+    root = run_folder(spark, "repair_symbols")
+    raw = tables.read_raw_ticks(spark, tables_dir)
+    stored = [f"{root}/{name}" for name in ("raw_ticks", "hourly_bars", "daily_quality")]
+    marts.compact_raw_ticks(raw, stored[0])
+    marts.backfill_hourly_bars(raw, stored[1], as_of)
+    marts.backfill_daily_quality(raw, stored[2], as_of)
+    repairs.repair_symbols(tables.read_instruments(spark, tables_dir), *stored, as_of)
+    return read_partitioned(spark, stored[1]).drop("day")
+
+
 def hourly_bars_after_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Stream the topic into the raw table, then rebuild hourly bars over the
     existing and the newly ingested raw ticks together."""

@@ -6,7 +6,7 @@ compare the Spark jobs with them.  Open and close are ordered aggregates
 the SQL reads as the definition.
 """
 
-from tickforge.operators.staging_sql import STAGED, r4
+from tickforge.operators.staging_sql import RAW_UTC, STAGED, STAGED_FROM_RAW, r4
 
 AS_OF = "TIMESTAMP '2026-03-30 00:00:00'"
 LOOKBACK_START = f"({AS_OF} - INTERVAL 7 DAY)"
@@ -211,3 +211,26 @@ SELECT symbol, "timestamp", price, last_time, last_price, move_percent,
        coalesce(abs(move_percent) > 10, false) AS jump
 FROM m
 """
+
+EXCHANGE_INDEX = f"""
+WITH bars AS ({HOURLY_BARS_BACKFILL}),
+members AS (SELECT exchange, symbol, prev_close FROM instruments WHERE prev_close > 0 AND isfinite(prev_close)),
+levels AS (
+  SELECT exchange, symbol, hour, hour_close::DOUBLE * 100 / prev_close AS level FROM bars JOIN members USING (symbol)
+),
+wanted AS (SELECT exchange, h.hour, symbol FROM (SELECT DISTINCT exchange, hour FROM levels) h JOIN members USING (exchange))
+SELECT w.exchange, w.hour, count(*) AS members, count(*) FILTER (l.hour = w.hour) AS traded, avg(l.level) AS index_value
+FROM wanted w ASOF JOIN levels l ON w.symbol = l.symbol AND w.hour >= l.hour
+GROUP BY 1, 2
+"""
+
+# Hourly bars once symbols that are listed but for outer spaces and lower case are corrected.
+REPAIRED_SYMBOL_BARS = _bars("hour", "", f"""
+{RAW_UTC.replace("raw AS", "stored AS")},
+raw AS (
+  SELECT stored.* REPLACE (
+    CASE WHEN stored.symbol NOT IN (SELECT symbol FROM instruments) THEN coalesce(i.symbol, stored.symbol) ELSE stored.symbol END AS symbol
+  )
+  FROM stored LEFT JOIN instruments i
+    ON i.symbol = translate(trim(stored.symbol, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+),{STAGED_FROM_RAW}""")

@@ -187,3 +187,16 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+DAILY_ACTIVITY_CHECK = f"""
+WITH {STAGED},
+c AS (SELECT symbol, date_trunc('day', recorded_at)::TIMESTAMP AS date, count(*) AS n FROM staged GROUP BY 1, 2),
+d AS (
+  SELECT symbol, unnest(generate_series(min(date), {AS_OF} - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS date
+  FROM c GROUP BY symbol
+),
+f AS (SELECT symbol, date, coalesce(n, 0) AS ticks FROM d LEFT JOIN c USING (symbol, date)),
+u AS (SELECT *, median(ticks) OVER (PARTITION BY symbol, isodow(date) > 5) AS usual_ticks FROM f),
+v AS (SELECT *, (ticks - usual_ticks) / sqrt(greatest(usual_ticks, 1)) AS deviation FROM u)
+SELECT *, CASE WHEN deviation < -3 THEN 'LOW' WHEN deviation > 3 THEN 'HIGH' ELSE 'USUAL' END AS status FROM v
+"""

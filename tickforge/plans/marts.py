@@ -75,9 +75,8 @@ def backfill_daily_quality(raw: DataFrame, table_path: str, as_of, thresholds=Qu
     write_partitioned(out, table_path, "day")
 
 
-def merge_bars(table_path: str, raw: DataFrame, new_raw: DataFrame, as_of) -> None:
-    """Recompute the bars that new ticks touch over all ticks, and merge them
-    into the bars table (partitioned by ``day``).
+def touched_bars(raw: DataFrame, new_raw: DataFrame, as_of) -> DataFrame:
+    """The bars that new ticks touch, with their ``day``, over all ticks.
 
     Of the raw table, only the touched days are read, and of these only the
     touched hours of each symbol are aggregated.
@@ -88,8 +87,15 @@ def merge_bars(table_path: str, raw: DataFrame, new_raw: DataFrame, as_of) -> No
     days = [r.day for r in touched.select(F.to_date("hour").alias("day")).distinct().collect()]
     ticks = stage_ticks(on_days(raw, days).select(*RAW_COLUMNS)).unionByName(new)
     ticks = ticks.withColumn("hour", hour).join(small_side(touched), ["symbol", "hour"], "left_semi").drop("hour")
-    changed = bars.hourly_bars_unordered(ticks, as_of, None).withColumn("day", F.to_date("hour"))
-    merge_into_partitions(changed, table_path, ["symbol", "hour"], "day")
+    return bars.hourly_bars_unordered(ticks, as_of, None).withColumn("day", F.to_date("hour"))
+
+
+def merge_bars(table_path: str, raw: DataFrame, new_raw: DataFrame, as_of, gone: DataFrame | None = None) -> None:
+    """Merge the bars that new ticks touch into the bars table (partitioned by ``day``).
+
+    Bars whose ``symbol`` and ``hour`` are in ``gone`` leave it, as far as they lie on the same days.
+    """
+    merge_into_partitions(touched_bars(raw, new_raw, as_of), table_path, ["symbol", "hour"], "day", gone=gone)
 
 
 def affected_days(stored: DataFrame, new_staged: DataFrame) -> DataFrame:
@@ -112,13 +118,19 @@ def affected_days(stored: DataFrame, new_staged: DataFrame) -> DataFrame:
 
 
 def merge_quality(
-    table_path: str, raw: DataFrame, new_raw: DataFrame, as_of, thresholds: QualityThresholds = QualityThresholds()
+    table_path: str,
+    raw: DataFrame,
+    new_raw: DataFrame,
+    as_of,
+    thresholds: QualityThresholds = QualityThresholds(),
+    gone: DataFrame | None = None,
 ) -> None:
     """Recompute the symbol-days that new ticks affect over all ticks, and
     merge them into the quality table (partitioned by ``day``).
 
     Of the raw table, only the affected days are read: what a day needs to
-    know of the one before is in the stored row.
+    know of the one before is in the stored row.  Rows whose ``symbol`` and
+    ``date`` are in ``gone`` leave the table, as far as they lie on these days.
     """
     spark = raw.sparkSession
     staging = run_folder(spark, "merge_staging")
@@ -130,7 +142,7 @@ def merge_quality(
         ticks = ticks.withColumn("date", F.date_trunc("day", F.col("recorded_at")))
         ticks = ticks.join(small_side(affected.select("symbol", "date")), ["symbol", "date"], "left_semi").drop("date")
         changed = quality.daily_quality(ticks, as_of, None, thresholds, ordered=False, previous=affected)
-        merge_into_partitions(changed.withColumn("day", F.to_date("date")), table_path, ["symbol", "date"], "day")
+        merge_into_partitions(changed.withColumn("day", F.to_date("date")), table_path, ["symbol", "date"], "day", gone=gone)
     finally:
         remove_staging(spark, staging)
 

@@ -10,6 +10,8 @@ the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,7 @@ def merge_into_partitions(
     partition_col: str,
     cluster_by: list[str] | None = None,
     keys_move: bool = False,
+    gone: DataFrame | None = None,
 ) -> None:
     """Replace or insert ``changed`` rows, matched on ``keys``, in the table at
     ``path`` partitioned by ``partition_col`` (see :func:`write_partitioned`
@@ -94,33 +97,47 @@ def merge_into_partitions(
 
     A stored row is looked for in the partitions of the changed rows.  With
     ``keys_move`` it may lie in any: then the keys of the whole table are read.
+    Rows of these partitions whose key is in ``gone`` are removed in the same step.
     """
     spark = changed.sparkSession
-    stored = commits.table(spark, path, NAME)
-    if stored is None:
+    if not table_exists(spark, path):
         write_partitioned(changed, path, partition_col, cluster_by)
         return
     staging = run_folder(spark, "merge_staging")
     try:
         changed = materialize(changed, staging)
-        changed_keys = small_side(changed.select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
+        replaced = changed.select(keys) if gone is None else changed.select(keys).union(gone.select(keys))
+        changed_keys = small_side(replaced.select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
         same_key = lambda rows: [rows[k].eqNullSafe(changed_keys[f"_key_{k}"]) for k in keys]
         touched = changed.select(partition_col).distinct()
         if keys_move:
             table = read_partitioned(spark, path)
             touched = touched.union(table.join(changed_keys, same_key(table), "left_semi").select(partition_col)).distinct()
         values = [r[0] for r in touched.collect()]  # a few dates
-        folders = _by_partition(stored["folders"])
-        held = {name: f for name, f in folders.items() if name in {_partition_name(spark, partition_col, v) for v in values}}
-        current = commits.read(spark, path, NAME, list(held.values()))
-        merged = current.join(changed_keys, same_key(current), "left_anti").unionByName(changed.select(*current.columns))
-        written = _write(merged, path, partition_col, cluster_by)
-        kept = {name: f for name, f in folders.items() if name not in held}
-        commits.commit(spark, path, {NAME: (current.schema, sorted((kept | written).values()))})
+        merge = lambda rows: rows.join(changed_keys, same_key(rows), "left_anti").unionByName(changed.select(*rows.columns))
+        rewrite_partitions(spark, path, partition_col, values, merge, cluster_by)
     finally:
         remove_staging(spark, staging)
 
 
+def rewrite_partitions(
+    spark: SparkSession,
+    path: str,
+    partition_col: str,
+    values: list,
+    change: Callable[[DataFrame], DataFrame],
+    cluster_by: list[str] | None = None,
+) -> None:
+    """Put ``change(rows)`` in place of the rows of the partitions with these values; no other partition is read."""
+    stored = commits.table(spark, path, NAME)
+    folders = _by_partition(stored["folders"])
+    held = {name: f for name, f in folders.items() if name in {_partition_name(spark, partition_col, v) for v in values}}
+    current = commits.read(spark, path, NAME, list(held.values()))
+    written = _write(change(current), path, partition_col, cluster_by)
+    kept = {name: f for name, f in folders.items() if name not in held}
+    commits.commit(spark, path, {NAME: (current.schema, sorted((kept | written).values()))})
+
+
 def _partition_name(spark: SparkSession, column: str, value) -> str:
     """The folder that Spark names for a partition value."""
     escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

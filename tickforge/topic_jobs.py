@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.jobs import resolve_as_of, stale_symbols
 from tickforge.operators import messages as msg
-from tickforge.plans import ingest, publish
+from tickforge.plans import ingest, metrics, publish, repairs
 from tickforge.session import run_folder, use_utc
 from tickforge.sources import tables
 from tickforge.sources.codec import registered_tick_schemas
+from tickforge.sources.metrics_file import read_metrics, write_metrics
+from tickforge.sources.partitioned import read_partitioned, write_partitioned
 from tickforge.plans.marts import compact_raw_ticks
 from tickforge.sources.topic import read_message_folder
 
@@ -77,6 +80,18 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.consumer_lag(tables.read_messages(spark, tables_dir), tables.read_committed_offsets(spark, tables_dir))
 
 
+def export_metrics(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Write consumer lag, messages by outcome and the age of each listed symbol's last tick to
+    ``metrics.prom`` under ``root`` for Prometheus to read; returns the samples of the file."""
+    latest = stale_symbols(spark, tables_dir, as_of)
+    samples = metrics.health_samples(
+        consumer_lag(spark, tables_dir), ingest_reject_counts(spark, tables_dir), latest, resolve_as_of(spark, as_of)
+    )
+    path = f"{root or run_folder(spark, 'export_metrics')}/metrics.prom"
+    write_metrics(samples, metrics.METRICS, path)
+    return read_metrics(spark, path)
+
+
 # --- publishing -------------------------------------------------------------------
 
 
@@ -180,3 +195,42 @@ def upsert_raw_by_offset(spark: SparkSession, tables_dir: str, load_time=STANDAR
     for _ in range(2):
         ingest.merge_raw_by_id(batch, table, ids_move=True)
     return tables.read_raw_ticks_laid_out(spark, table)
+
+
+# --- upkeep -------------------------------------------------------------------------
+
+
+def archive_old_ticks(
+    spark: SparkSession, tables_dir: str, runs=("2026-03-23 00:00:00", "2026-03-30 00:00:00"), load_time=STANDARD_LOAD_TIME
+) -> DataFrame:
+    """Move old ticks from the live raw table to an archive; returns every tick with the ``store`` it lies in.
+
+    The topic's ticks, many of them late, join the live table before the last of the ``runs``.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "archive_old_ticks")
+    live, archive = f"{root}/live", f"{root}/archive"
+    compact_raw_ticks(tables.read_raw_ticks(spark, tables_dir), live)
+    for as_of in runs:
+        if as_of == runs[-1]:
+            ingest.merge_raw_by_id(ingest.accepted_to_raw(_decoded(spark, tables_dir), load_time), live)
+        repairs.archive_old_ticks(spark, live, archive, as_of)
+    stores = [read_partitioned(spark, p).select(*tables.RAW_COLUMNS, F.lit(n).alias("store")) for p, n in ((archive, "archive"), (live, "live"))]
+    return stores[0].unionByName(stores[1])
+
+
+def replay_dead_letters(
+    spark: SparkSession, tables_dir: str, schema_id: int = 9, same_as: int = 1, load_time=STANDARD_LOAD_TIME
+) -> DataFrame:
+    """Register a missing schema, with the record of a known one, and judge all rejected messages again."""
+    use_utc(spark)
+    root = run_folder(spark, "replay_dead_letters")
+    raw, letters = f"{root}/raw_ticks", f"{root}/dead_letters"
+    schemas = tables.read_wire_schemas(spark, tables_dir)
+    accepted = ingest.backfill_raw_from_topic(tables.read_messages(spark, tables_dir), schemas, load_time, out_path=f"{root}/ingest_log")
+    compact_raw_ticks(accepted, raw)
+    write_partitioned(ingest.read_backfill_rejects(spark, f"{root}/ingest_log"), letters, "reject_reason")
+    registered = schemas.filter(F.col("schema_id") == same_as).withColumns(
+        {"schema_id": F.lit(schema_id), "subject": F.lit(tables.TICK_SUBJECT)}
+    )
+    return repairs.replay_dead_letters(schemas.unionByName(registered), letters, raw, load_time)
