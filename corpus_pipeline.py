@@ -11,12 +11,11 @@ to their target weights, and pack the result into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.llm.common import read_table, stored
 from tickforge.llm.exact_dedup import drop_exact_duplicates
 from tickforge.llm.language_id import keep_identified, train_languages
-from tickforge.llm.mixing import mix_sources, mixed_documents
+from tickforge.llm.mixing import mixed_documents
 from tickforge.llm.ngram_join import drop_near_duplicates
 from tickforge.llm.packing import pack_documents
 
@@ -38,7 +37,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out to meet the sources' weights."""
-    return mixed_documents(docs, mix_sources(docs)).withColumn("n_chars", F.char_length("text").cast("long"))
+    return mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from tickforge.llm.mixing import document_mix, first_words, mix_sources
+from tickforge.llm.mixing import document_mix, mix_sources, mixed_documents
 
 
 def targets(sizes: dict) -> dict:
@@ -70,7 +70,13 @@ def test_tiny_null_and_empty_sources(documents):
     assert [r.taken for r in mix_sources(documents([(1, None), (2, " ")])).collect()] == [0, 0]
 
 
-def test_first_words_keep_white_space(spark):
-    texts = [(" a  b\nc ", 2), ("a b", 2), ("a b", 1), ("a", 5), ("\ta", 1)]
-    df = spark.createDataFrame(texts, "t string, n long")
-    assert [r[0].rstrip() for r in df.select(first_words(df.t, df.n)).collect()] == [" a  b", "a b", "a", "a", "\ta"]
+def test_mixed_texts_stay_whole(spark):
+    """Made-up rows whose ids are null or repeated, and whose columns have the names of the method's own."""
+    rows = [(None, "n " * 50, "a", 1), (None, "m " * 40, "a", 2), (7, "x " * 30, "a", 3), (7, "y " * 60, "b", 4), (8, "z " * 45, "b", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long")
+    read = [tuple(r) for r in mixed_documents(docs, percent=200).collect()]
+    assert sorted(read, key=repr) == sorted(rows * 2, key=repr)
+    some = [tuple(r) for r in mixed_documents(docs).collect()]
+    assert set(some) <= set(rows)
+    assert abs(sum(len(r[1].split()) for r in some) - 1.5 * 225) <= 30 + 25
+    assert mixed_documents(docs.limit(0)).collect() == []

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tickforge.llm import ngram_join
-from tickforge.llm.ngram_join import document_near_duplicates, near_duplicates
+from tickforge.llm.ngram_join import document_near_duplicates, drop_near_duplicates, near_duplicates
 
 
 def shingles(text: str | None) -> frozenset:
@@ -94,3 +94,11 @@ def test_a_very_long_text_and_an_empty_table(documents):
     long = " ".join(str(i) for i in range(400_000))
     assert result(near_duplicates(documents([(1, long), (2, long + " end"), (3, "x")]))) == {1: (399_996, 1), 2: (399_997, 1), 3: (1, 3)}
     assert result(near_duplicates(documents([]))) == {}
+
+
+def test_ids_that_are_null_or_name_several_texts(spark):
+    """Made-up texts: of an id's texts only the near copy goes; columns may have any name."""
+    text = [" ".join(f"{c}{i}" for i in range(100)) for c in "abc"]
+    rows = [(3, text[0] + " end", 1), (5, text[0], 2), (5, text[1], 3), (None, text[2], 4), (9, text[2] + " end", 5), (None, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long")
+    assert sorted(r.row for r in drop_near_duplicates(docs).collect()) == [1, 3, 4, 6]

@@ -35,6 +35,11 @@ def short_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells a row from others where ids may be null or name several texts: its id and a hash of its text."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone.
 

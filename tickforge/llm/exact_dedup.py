@@ -80,14 +80,16 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`exact_duplicates` keeps.  Rows with a null id stay."""
     # An id may name several texts, so a row is told by its id and text together.
-    row = [id_col, "_digest"]
-    gone = stored(exact_duplicates(docs, id_col, text_col, keep).filter("not kept").select(id_col, F.col("text_sha256").alias("_digest"), "keep_id"), "exact_copies")
-    named = docs.withColumn("_digest", F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256))
-    left = named.join(small_side(gone.select(row).distinct()), row, "left_anti").select(docs.columns)
-    repeated = gone.filter(F.col(id_col) == F.col("keep_id")).select(row).distinct()
+    row = ["id", "digest"]
+    found = exact_duplicates(docs, id_col, text_col, keep).filter("not kept")
+    gone = stored(found.select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"), "keep_id"), "exact_copies")
+    digest = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256)
+    named = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), F.struct("*").alias("doc"))
+    left = named.join(small_side(gone.select(row).distinct()), row, "left_anti").select("doc.*")
+    repeated = gone.filter("id = keep_id").select(row).distinct()
     if repeated.isEmpty():
         return left
-    return left.union(named.join(small_side(repeated), row, "left_semi").dropDuplicates(row).select(docs.columns))
+    return left.union(named.join(small_side(repeated), row, "left_semi").dropDuplicates(row).select("doc.*"))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.llm.common import WORD, read_table, running_total, spread, stored
+from tickforge.llm.common import WORD, read_table, row_key, running_total, spread, stored
 from tickforge.operators.joins import small_side
 
 # Relative weights at evenly spaced moments of training.  Sources take these in
@@ -123,24 +123,28 @@ def mix_sources(
     )
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """``text`` up to the end of its first ``words`` words (at least one), white space kept."""
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    limit = (words + lead + 1).cast("int")
-    parts = F.split(text, r"[\x20\x09-\x0D]+", limit)
-    return F.when(F.size(parts) < limit, text).otherwise(F.left(text, F.char_length(text) - F.char_length(F.element_at(parts, -1))))
-
-
-def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts that the mix reads, in training order: rows of ``docs``, repeated or cut as the mix says.
+def mixed_documents(
+    docs: DataFrame,
+    percent: int = 150,
+    schedules: list[list[float]] = SCHEDULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The texts that the mix reads, whole and in training order: rows of ``docs``, repeated or left out.
 
-    ``mix`` is the result of :func:`mix_sources` over ``docs``, whose ids must be unique.
+    The text at which a source reaches its target is read if at least half of
+    it fits.  Ids may be null or name several texts; rows equal in id and text
+    are read alike.  All columns stay as they are, whatever their names.  An
+    empty table gives an empty result.
     """
-    read = mix.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.explode("passes").alias("_pass"))
-    rows = docs.join(read, F.col(id_col) == F.col("_id"))
-    words = F.col("_pass.words")
-    text = F.when(words < F.col("_size"), first_words(F.col(text_col), words)).otherwise(F.col(text_col))
-    return rows.withColumn(text_col, text).orderBy("_pass.moment", "_id").select(docs.columns)
+    row = row_key(id_col, text_col).alias("row")
+    mix = mix_sources(docs.select(row, F.col(text_col).alias("text"), F.col(source_col).alias("source")), percent, schedules, "row")
+    whole = F.filter("passes", lambda p: p["words"] * 2 >= F.col("size"))
+    passes = mix.select("row", whole.alias("passes")).groupBy("row").agg(F.max("passes").alias("passes"))
+    read = stored(passes.select("row", F.explode("passes.moment").alias("moment")), "mix_readings")
+    texts = docs.select(row, F.struct("*").alias("doc"))
+    return texts.join(small_side(read), "row").orderBy("moment", "row").select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.common import read_table, short_batches, stored
+from tickforge.llm.common import read_table, row_key, short_batches, stored
 from tickforge.llm.components import components
 from tickforge.llm.shingles import mix, shingle_sets
 from tickforge.operators.joins import small_side
@@ -244,9 +244,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``words``-grams is at least ``percent`` in a hundred; ``component_id`` is
     the smallest id reachable over links.  Null or blank texts have an empty
     set and link with nothing, not even each other.  Documents with equal sets
-    are always one component.  Rows may repeat an id only with the same text.  A row with a null id takes part in links but
-    names a component only by another row's id.  Only the two named columns
-    are read.  An empty table gives an empty result.
+    are always one component.  Rows may repeat an id only with the same text.
+    A row with a null id belongs to the component of the rows with its very
+    set, if any, and links with nothing else.  Only the two named columns are
+    read.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -303,10 +304,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """The rows of ``docs``, unchanged, but of each component only the one with the smallest id.  Rows with a null id stay."""
-    found = near_duplicates(docs, id_col, text_col, words, percent)
-    gone = stored(found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near_copies")
-    return docs.join(small_side(gone), id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs``, unchanged, but of each component only the one with the smallest id, null before all others.
+
+    An id may name several texts: of these, only the linked ones go.
+    """
+    row = row_key(id_col, text_col).alias("row")
+    found = near_duplicates(docs.select(row, F.col(text_col).alias("text")), "row", "text", words, percent)
+    gone = stored(found.filter("row <> component_id").select("row").distinct(), "near_copies")
+    return docs.select(row, F.struct("*").alias("doc")).join(small_side(gone), "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
