@@ -1,4 +1,4 @@
-"""Keys and time conversions."""
+"""Surrogate keys and elapsed time."""
 
 from __future__ import annotations
 
@@ -18,16 +18,6 @@ def price_id(symbol: Column, recorded_at: Column) -> Column:
     return F.md5(F.concat(symbol, F.lit("-"), recorded_at.cast("string"), F.lit("+00")))
 
 
-def epoch_millis_to_ts(c: Column) -> Column:
-    """Epoch milliseconds to a timestamp (an instant, shown in UTC)."""
-    return F.timestamp_millis(c)
-
-
-def ts_to_epoch_millis(c: Column) -> Column:
-    """Timestamp to epoch milliseconds, rounding toward negative infinity."""
-    return F.unix_millis(c)
-
-
 def micros_between(later: Column, earlier: Column) -> Column:
     """Elapsed microseconds between two timestamps, fraction of a second kept."""
     return F.unix_micros(later) - F.unix_micros(earlier)
@@ -36,13 +26,3 @@ def micros_between(later: Column, earlier: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Elapsed seconds as a double, with the microsecond fraction."""
     return micros_between(later, earlier) / F.lit(1_000_000.0)
-
-
-def hour_of(ts: Column) -> Column:
-    """Start of the UTC hour (session time zone must be UTC)."""
-    return F.date_trunc("hour", ts)
-
-
-def day_of(ts: Column) -> Column:
-    """Start of the UTC day, as a timestamp."""
-    return F.date_trunc("day", ts)

@@ -19,22 +19,6 @@ from pyspark.sql import functions as F
 from tickforge.functions.numeric import DEC, mean4, percent_change4
 from tickforge.functions.time import as_timestamp, lookback_start
 
-BAR_COLUMNS = [
-    "symbol",
-    "hour",
-    "hour_open",
-    "hour_high",
-    "hour_low",
-    "hour_close",
-    "volume",
-    "avg_change_percent",
-    "update_count",
-    "max_volatility_pct",
-    "hour_change",
-    "hour_change_percent",
-    "calculated_at",
-]
-
 
 def _tick_order() -> Column:
     return F.struct(F.col("recorded_at"), F.col("price"))

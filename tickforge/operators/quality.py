@@ -28,33 +28,6 @@ from tickforge.functions.numeric import DEC, DEC2, round_dec
 from tickforge.functions.time import as_timestamp, interval_micros
 from tickforge.operators.bars import in_lookback
 
-QUALITY_COLUMNS = [
-    "symbol",
-    "date",
-    "record_count",
-    "unique_timestamps",
-    "first_record",
-    "last_record",
-    "min_price",
-    "max_price",
-    "avg_price",
-    "max_gap_minutes",
-    "large_moves",
-    "completeness_status",
-    "continuity_status",
-    "anomaly_status",
-    "freshness_status",
-    "calculated_at",
-]
-
-
-# Status labels of the daily quality report, per check, from the worst case
-# to the normal one.
-COMPLETENESS_LABELS = ("LOW_VOLUME", "PARTIAL", "COMPLETE")
-CONTINUITY_LABELS = ("GAP_DETECTED", "CONTINUOUS")
-ANOMALY_LABELS = ("ANOMALY_DETECTED", "NORMAL")
-FRESHNESS_LABELS = ("STALE_DATA", "FRESH")
-
 
 @dataclass(frozen=True)
 class QualityThresholds:
@@ -162,22 +135,22 @@ def daily_quality(
             F.col("max_gap_us").cast("decimal(20,0)") / F.lit(60_000_000), 2, DEC2
         ).alias("max_gap_minutes"),
         "large_moves",
-        F.when(n < t.partial_from, COMPLETENESS_LABELS[0])
-        .when(n < t.complete_from, COMPLETENESS_LABELS[1])
-        .otherwise(COMPLETENESS_LABELS[2])
+        F.when(n < t.partial_from, "LOW_VOLUME")
+        .when(n < t.complete_from, "PARTIAL")
+        .otherwise("COMPLETE")
         .alias("completeness_status"),
         F.when(
-            F.col("max_gap_us") > F.lit(interval_micros(f"{t.gap_minutes} minutes")), CONTINUITY_LABELS[0]
+            F.col("max_gap_us") > F.lit(interval_micros(f"{t.gap_minutes} minutes")), "GAP_DETECTED"
         )
-        .otherwise(CONTINUITY_LABELS[1])
+        .otherwise("CONTINUOUS")
         .alias("continuity_status"),
-        F.when(F.col("large_moves") > 0, ANOMALY_LABELS[0]).otherwise(ANOMALY_LABELS[1]).alias("anomaly_status"),
+        F.when(F.col("large_moves") > 0, "ANOMALY_DETECTED").otherwise("NORMAL").alias("anomaly_status"),
         F.when(
             micros_between(as_of_ts, F.col("last_record"))
             > F.lit(interval_micros(f"{t.stale_hours} hours")),
-            FRESHNESS_LABELS[0],
+            "STALE_DATA",
         )
-        .otherwise(FRESHNESS_LABELS[1])
+        .otherwise("FRESH")
         .alias("freshness_status"),
         as_of_ts.alias("calculated_at"),
     )

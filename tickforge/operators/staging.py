@@ -20,23 +20,6 @@ from tickforge.functions.numeric import r4
 
 MAX_PRICE = 1e14
 
-STAGED_COLUMNS = [
-    "price_id",
-    "symbol",
-    "recorded_at",
-    "ingested_at",
-    "price",
-    "open_price",
-    "high",
-    "low",
-    "prev_close",
-    "price_change",
-    "change_percent",
-    "volume",
-    "daily_range",
-    "volatility_pct",
-]
-
 
 def reject_reason(symbol: Column, timestamp: Column, price: Column) -> Column:
     """First staging rule a raw row breaks, or NULL when it is kept."""
