@@ -7,10 +7,12 @@ import re
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 
 from tickforge.llm import ngram_join
 from tickforge.llm.ngram_join import document_near_duplicates, drop_near_duplicates, near_duplicates
+from tickforge.operators import joins
 
 
 def shingles(text: str | None) -> frozenset:
@@ -84,6 +86,30 @@ def test_documents_alone_in_their_part_of_a_list(documents, monkeypatch):
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_whole_texts_are_not_shuffled(spark, documents, monkeypatch):
+    """Made-up words: with keys too many to broadcast, only texts that may match reach a shuffle join, and no link is lost."""
+    monkeypatch.setattr(joins.small_side, "__defaults__", (0,))
+    monkeypatch.setattr(joins.matching_rows, "__defaults__", (0,))
+    rows = [(i, " ".join(f"w{i // 2 if i < 20 else i}x{j}" for j in range(60)) + (" end" if i % 2 else "")) for i in range(200)]
+    docs = documents(rows)
+    assert result(near_duplicates(docs)) == brute_force(rows)
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [*range(0, 20, 2), *range(20, 200)]
+    keys = spark.range(20).withColumnRenamed("id", "doc_id")
+    assert joins._may_match(docs, keys, "doc_id").filter("may_match").count() < 25
+
+
+def test_outlines_never_rule_out_a_link(spark):
+    draw = np.random.default_rng(3)
+    sets = []
+    for n in (1, 5, 64, 65, 130, 500):
+        a = draw.integers(0, 1 << 63, n, np.uint64)
+        for kept in (n, n * 9 // 10, n // 2):
+            sets.append((a, np.concatenate([a[:kept], draw.integers(0, 1 << 63, n // 3, np.uint64)])))
+    rows = [(ngram_join._outline(a).tolist(), ngram_join._outline(b).tolist(), len(np.setxor1d(a, b))) for a, b in sets if len(b)]
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, differ int").select(ngram_join._apart("a", "b").alias("apart"), "differ").collect()
+    assert all(r.apart <= r.differ for r in found) and any(r.apart > 100 for r in found)
+
+
 def test_short_blank_and_repeated_texts(documents):
     rows = [(1, "one two"), (2, "One  TWO"), (3, "two one"), (4, None), (5, ""), (6, " \n"), (7, "a b c d e"), (8, "a b c d e f")]
     assert result(near_duplicates(documents(rows))) == brute_force(rows)

@@ -16,6 +16,11 @@ is counted too, so no link between components is missed.
 How common an n-gram is comes from counting all n-grams of all documents in a
 table of fixed size.  Different n-grams may share a counter: that makes an
 order less sharp but never changes a result.
+
+A set is known by the sum of its n-grams' hashes, which each task finds from
+the text alone.  Its outline, one or two bits for each n-gram, tells how far two
+sets lie apart at least; n-grams are compared only where this leaves a link
+possible.  So whole texts stay where they are, and few n-grams travel.
 """
 
 from __future__ import annotations
@@ -31,14 +36,14 @@ from pyspark.sql import types as T
 from tickforge.llm.common import read_table, row_key, short_batches, stored
 from tickforge.llm.components import components
 from tickforge.llm.shingles import mix, shingle_sets
-from tickforge.operators.joins import small_side
+from tickforge.operators.joins import matching_rows, small_side
 
 COUNTER_BITS = 22
 # Counters travel in pieces of so many, small enough for a thousand pieces to fit in a worker.
 CHUNK = 1 << 12
 FRAGMENTS = 8
-# Fragments counted for every pair.  One holds no more n-grams than a linked pair may lack, so one alone rules out few.
-FIRST = 2
+# Lists are told apart by so many bits of their n-gram's hash.  Two that fall together only offer more pairs to count.
+LIST_BITS = 40
 # A list of more documents than this is dealt into parts.
 PART_ROWS = 4096
 
@@ -51,26 +56,42 @@ def _long_batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in columns.values()], list(columns))
 
 
+def _set_hash(s: np.ndarray) -> int:
+    return int(s.sum(dtype=np.uint64).astype(np.int64))
+
+
+def _outline(s: np.ndarray) -> np.ndarray:
+    """For each of at least as many bits as ``s`` has n-grams, whether an odd number of n-grams falls on it.
+
+    An n-gram that only one of two sets holds changes one bit, so sets differ in at least as many n-grams as bits.
+    """
+    bits = max(64, 1 << (len(s) - 1).bit_length())
+    odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _describe(words: int, id_type: pa.DataType):
-    """Per document its set's size and signature; per task its n-gram counts."""
+    """Per document its set's hash, size and outline; per task its n-gram counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["id", "n", "sum", "xor", "chunk", "counts"]
+        names = ["id", "node", "n", "outline", "chunk", "counts"]
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            rows = []
+            nodes, sizes, outlines = [], [], []
             for s in shingle_sets(_texts(batch, "text"), words):
-                other = mix(s)
-                rows.append((len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(other) if len(s) else 0))
+                nodes.append(_set_hash(s))
+                sizes.append(len(s))
+                outlines.append(_outline(s) if len(s) else None)
                 np.add.at(counters, _counter(s), np.uint32(1))
-            found = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
-            none = [pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(found[:, i]) for i in range(3)), *none], names)
+            found = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(outlines, longs)]
+            none = [pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *found, *none], names)
         filled = [i for i in range(0, len(counters), CHUNK) if counters[i : i + CHUNK].any()]
         for i in filled:
             part = counters[i : i + CHUNK]
             part = part.astype(np.uint8) if part.max() < 256 else part
-            one = [pa.nulls(1, t) for t in (id_type, pa.int64(), pa.int64(), pa.int64())]
+            one = [pa.nulls(1, t) for t in (id_type, pa.int64(), pa.int64(), longs)]
             yield pa.RecordBatch.from_arrays([*one, pa.array([i // CHUNK]), pa.array([part.tobytes()], pa.binary())], names)
 
     return run
@@ -106,18 +127,22 @@ def _first(n: np.ndarray | int, part: float | int, of: int) -> int:
 
 
 def _postings(words: int, percent: int, common, mean: float):
-    """Each document's early n-grams with their place in its order.  A list in one piece is part 0; dealt parts count from 1."""
+    """Each set's early n-grams with their place in its order, once per task.  A list in one piece is part 0; dealt parts count from 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            nodes = batch.column("node").to_pylist()
             keys, parts, who, ranks, sizes = [], [], [], [], []
-            for node, s in zip(nodes, shingle_sets(_texts(batch, "text"), words), strict=True):
+            for s in shingle_sets(_texts(batch, "text"), words):
+                node = _set_hash(s)
+                if not len(s) or node in seen:
+                    continue
+                seen.add(node)
                 level = common.value[_counter(s)]
                 early = np.argsort(level, kind="stable")[: _first(len(s), percent, 100)]
-                keys.append(s[early])
+                keys.append(s[early] >> np.uint64(64 - LIST_BITS))
                 lists = np.ceil(mean * 2.0 ** (level[early] + 1.0) / PART_ROWS) * (level[early] > 0)
-                dealt = int(mix(np.array([node], np.uint64))[0] >> np.uint64(11)) % np.maximum(lists, 1).astype(np.int64)
+                dealt = int(mix(np.array([node]).view(np.uint64))[0] >> np.uint64(11)) % np.maximum(lists, 1).astype(np.int64)
                 parts.append(np.where(lists > 1, dealt + 1, 0))
                 who.append(np.full(len(early), node))
                 ranks.append(np.arange(len(early)))
@@ -150,6 +175,10 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rest = {c: np.zeros(0, np.int64) for c in LISTED}
 
     def emit(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        # Several tasks may have met the same set.
+        again = np.zeros(len(rows["key"]), bool)
+        again[1:] = np.all([np.diff(rows[c]) == 0 for c in ("key", "part", "node")], axis=0)
+        rows = {c: v[~again] for c, v in rows.items()}
         new = np.ones(len(rows["key"]) + 1, bool)
         new[1:-1] = (np.diff(rows["key"]) != 0) | (np.diff(rows["part"]) != 0)
         at = np.flatnonzero(new)
@@ -173,8 +202,8 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from emit(rest)
 
 
-def _segments(words: int, common, fragments: range):
-    """The chosen fragments of each document's set, cut at the same places of the global order, and the sizes of all."""
+def _segments(words: int, common):
+    """Each document's set in fragments, cut at the same places of the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,12 +211,10 @@ def _segments(words: int, common, fragments: range):
             for node, s in zip(batch.column("node").to_pylist(), shingle_sets(_texts(batch, "text"), words), strict=True):
                 place = s // np.uint64((1 << 64) // (FRAGMENTS - 1) + 1)
                 place[common.value[_counter(s)] > 0] = FRAGMENTS - 1
-                sizes = np.bincount(place.astype(np.int64), minlength=FRAGMENTS)
-                rows += [(node, f, sizes, s[place == f].view(np.int64)) for f in fragments]
-            node, fragment, sizes, grams = zip(*rows, strict=True) if rows else ((), (), (), ())
-            longs = pa.list_(pa.int64())
-            columns = [pa.array(node, pa.int64()), pa.array(fragment, pa.int64()), pa.array(sizes, longs), pa.array(grams, longs)]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "sizes", "grams"])
+                rows += [(node, f, s[place == f].view(np.int64)) for f in np.unique(place).tolist()]
+            node, fragment, grams = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [pa.array(node, pa.int64()), pa.array(fragment, pa.int64()), pa.array(grams, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "grams"])
 
     return run
 
@@ -202,39 +229,42 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _apart(a: str, b: str) -> Column:
+    """In how many n-grams two sets differ at least, by their outlines; the longer one is folded to the other's length."""
+    length = F.least(F.size(a), F.size(b))
+    fold = lambda x: F.when(
+        F.size(x) > length, F.zip_with(F.slice(x, 1, length), F.slice(x, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+    ).otherwise(F.col(x))
+    return F.aggregate(F.zip_with(fold(a), fold(b), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+
+
 class _Counter:
     """Counts the overlaps of given pairs, fragment by fragment."""
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, words: int, percent: int, common):
         self.docs, self.nodes, self.words, self.percent, self.common = docs, nodes, words, percent, common
 
-    def _overlaps(self, pairs: DataFrame, fragments: range) -> DataFrame:
-        """Per pair, the overlap in ``fragments``, the most that the fragments after them can add, and both sizes."""
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = small_side(stored(ends.join(self.nodes.select("id", "node"), "node"), "near_nodes"))
-        cut = self.docs.join(wanted, "id").select("node", "text").transform(short_batches)
-        cut = stored(
-            cut.mapInArrow(_segments(self.words, self.common, fragments), "node long, fragment long, sizes array<long>, grams array<long>"),
-            "near_segments",
-        )
-        a, b = (cut.select(F.col("node").alias(x), "fragment", F.col("sizes").alias(f"sizes_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        total = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda s, n: s + n)
-        later = F.slice(F.zip_with("sizes_a", "sizes_b", lambda x, y: F.least(x, y)), fragments.stop + 1, FRAGMENTS)
-        partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select(
-            "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("partial"),
-            total(later).alias("later"), (total(F.col("sizes_a")) + total(F.col("sizes_b"))).alias("sizes"),
-        )
-        # A repeated row brings the same segment again: count it once.
-        once = partial.groupBy("a", "b", "fragment", "later", "sizes").agg(F.max("partial").alias("partial"))
-        return once.groupBy("a", "b", "later", "sizes").agg(F.sum("partial").alias("both"))
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose outlines allow a link, with the size of both sets together."""
+        a, b = (self.nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("outline").alias(f"outline_{x}")) for x in "ab")
+        sizes = F.col("n_a") + F.col("n_b")
+        enough = (100 + self.percent) * (sizes - _apart("outline_a", "outline_b")) >= 2 * self.percent * sizes
+        return pairs.join(a, "a").join(b, "b").filter(enough).select("a", "b", sizes.alias("sizes"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold.  Most others already fall short after the first fragments."""
-        enough = lambda both: (100 + self.percent) * both >= self.percent * F.col("sizes")
-        first = self._overlaps(stored(pairs.distinct(), "near_pairs"), range(FIRST))
-        able = stored(first.filter(enough(F.col("both") + F.col("later"))).select("a", "b", F.col("both").alias("before")), "near_pairs")
-        rest = self._overlaps(able.select("a", "b"), range(FIRST, FRAGMENTS)).join(able, ["a", "b"])
-        return stored(rest.filter(enough(F.col("both") + F.col("before"))).select("a", "b"), "near_links")
+        """The pairs that reach the threshold."""
+        able = stored(self._possible(pairs.distinct()), "near_pairs")
+        ends = able.select(F.col("a").alias("node")).union(able.select("b")).distinct()
+        wanted = stored(ends.join(self.nodes.select("id", "node"), "node"), "near_nodes")
+        texts = matching_rows(self.docs, wanted, "id").select("node", "text").transform(short_batches)
+        cut = stored(texts.mapInArrow(_segments(self.words, self.common), "node long, fragment long, grams array<long>"), "near_segments")
+        a, b = (cut.select(F.col("node").alias(x), "fragment", F.col("grams").alias(f"grams_{x}")) for x in "ab")
+        shared = F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")
+        partial = able.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "sizes", "fragment", shared)
+        # A repeated row brings the same segment again: count it once.
+        once = partial.groupBy("a", "b", "sizes", "fragment").agg(F.max("shared").alias("shared"))
+        both = once.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("both"))
+        return stored(both.filter((100 + self.percent) * F.col("both") >= self.percent * F.col("sizes")).select("a", "b"), "near_links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -252,19 +282,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType
-    described = T.StructType([T.StructField("id", id_type)]).add("n", "long").add("sum", "long").add("xor", "long").add("chunk", "long").add("counts", "binary")
+    described = T.StructType([T.StructField("id", id_type)]).add("node", "long").add("n", "long").add("outline", T.ArrayType(T.LongType())).add("chunk", "long").add("counts", "binary")
     arrow_type = docs.select("id").limit(0).toArrow().schema.field("id").type
     found = stored(docs.transform(short_batches).mapInArrow(_describe(words, arrow_type), described), "ngram_sets")
-    sets = found.filter("chunk is null").select("id", "n", "sum", "xor")
+    sets = found.filter("chunk is null").select("id", "node", "n", "outline")
     levels, mean = _commonness(found.filter("chunk is not null").select("chunk", "counts"))
     common = spark.sparkContext.broadcast(levels)
 
-    same = ["n", "sum", "xor"]
-    nodes = stored(
-        sets.filter("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id")).withColumn("node", F.monotonically_increasing_id()),
-        "ngram_nodes",
-    )
-    texts = docs.join(small_side(nodes.select("id", "node")), "id").select("node", "text")
+    named = sets.filter("n > 0 and id is not null")
+    nodes = stored(named.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("outline").alias("outline")), "ngram_nodes")
+    texts = docs.filter("id is not null").select("text")
     lists = (
         texts.transform(short_batches).mapInArrow(_postings(words, percent, common, mean), ", ".join(f"{c} long" for c in LISTED))
         .repartition("key", "part")
@@ -275,7 +302,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     count = _Counter(docs, nodes, words, percent, common)
     to_leader = lists.filter("node <> lead").filter(_can_link(percent, ("rank", "n"), ("lead_rank", "lead_n"))).select(*_pair("node", "lead"))
-    heads = lists.filter("node = lead").select("key", "node", "rank", "n")
+    heads = lists.filter("part > 0 and node = lead").select("key", "node", "rank", "n")
     top = heads.groupBy("key").agg(F.min(F.struct("rank", "node", "n")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
     between_parts = heads.join(top, "key").filter("node <> top.node").select("node", F.col("top.node").alias("lead")).select(*_pair("node", "lead"))
     links = count.links(to_leader.union(between_parts))
@@ -295,10 +322,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not more.isEmpty():
         joined = components(links.union(more))
 
-    named = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = nodes.select("id", "node").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    component = named.join(smallest, "root").select(*same, "component_id")
-    return sets.join(component, same, "left").select(
+    component = named.join(smallest, "root").select("node", "component_id")
+    return sets.join(component, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
