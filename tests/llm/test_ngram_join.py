@@ -90,6 +90,7 @@ def test_whole_texts_are_not_shuffled(spark, documents, monkeypatch):
     """Made-up words: with keys too many to broadcast, only texts that may match reach a shuffle join, and no link is lost."""
     monkeypatch.setattr(joins.small_side, "__defaults__", (0,))
     monkeypatch.setattr(joins.matching_rows, "__defaults__", (0,))
+    monkeypatch.setattr(joins.unmatched_rows, "__defaults__", (0,))
     rows = [(i, " ".join(f"w{i // 2 if i < 20 else i}x{j}" for j in range(60)) + (" end" if i % 2 else "")) for i in range(200)]
     docs = documents(rows)
     assert result(near_duplicates(docs)) == brute_force(rows)

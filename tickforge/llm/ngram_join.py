@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from tickforge.llm.common import read_table, row_key, short_batches, stored
 from tickforge.llm.components import components
 from tickforge.llm.shingles import mix, shingle_sets
-from tickforge.operators.joins import matching_rows, small_side
+from tickforge.operators.joins import matching_rows, unmatched_rows
 
 COUNTER_BITS = 22
 # Counters travel in pieces of so many, small enough for a thousand pieces to fit in a worker.
@@ -338,7 +338,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row = row_key(id_col, text_col).alias("row")
     found = near_duplicates(docs.select(row, F.col(text_col).alias("text")), "row", "text", words, percent)
     gone = stored(found.filter("row <> component_id").select("row").distinct(), "near_copies")
-    return docs.select(row, F.struct("*").alias("doc")).join(small_side(gone), "row", "left_anti").select("doc.*")
+    return unmatched_rows(docs.select(row, F.struct("*").alias("doc")), gone, "row").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
