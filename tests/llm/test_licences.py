@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tickforge.llm.licences import document_licences, find_licences
+from tickforge.llm.licences import document_licences, find_licences, ordinary_lines
 
 PLANTED = {
     "Released under the MIT License.": "MIT",
@@ -75,3 +75,10 @@ def test_a_text_of_very_many_lines(documents):
     lines[150_000:150_000] = MIT.split("\n")
     row = find_licences(documents([(1, "\n".join(lines)), (2, "plain")])).filter("doc_id = 1").first()
     assert row.licence == "MIT" and [x.paragraph for x in row.licences] == [150_000]
+
+
+def test_every_line_teaches_ordinary_text(documents):
+    """Made-up lines: those that state a licence are left out, all others count, however many there are."""
+    rows = [(i, f"line {i}\nbeneath the terms of the deal\n") for i in range(6000)] + [(6000, "Released under the MIT License."), (6001, None)]
+    found = {tuple(r.held): r.lines for r in ordinary_lines(documents(rows)).collect()}
+    assert found == {(): 12000, ("of the", "terms of", "the terms"): 6000}

@@ -1,9 +1,10 @@
 """Find licence statements in documents and name their family.
 
-A passage is classified by its words and word pairs with a logistic
-regression, trained on the statements below and on ordinary lines of the
-corpus, which form the class "unknown".  The probability a licence must reach
-is set so that hardly any ordinary line would pass.  A prediction counts only
+A passage is classified by the word pairs it shares with the statements below.
+The logistic regression is trained on these and on all ordinary lines of the
+corpus, which form the class "unknown"; lines that share the same pairs are one
+weighted example.  The probability a licence must reach is set so that hardly
+any ordinary line would pass.  A prediction counts only
 if the passage also holds most word pairs of one of the family's statements,
 so only passages that do are classified.
 
@@ -62,6 +63,8 @@ ORDINARY = [
 ]
 FAMILIES = ["unknown", *STATEMENTS]
 FEATURES = 1 << 14
+# Ordinary lines weigh one each, but all together no more than this, so that a large corpus does not drown the statements.
+ORDINARY_WEIGHT = 2000.0
 
 
 def _words(text: Column) -> Column:
@@ -84,10 +87,28 @@ def _held(pairs: Column) -> Column:
     return F.size(F.array_intersect(pairs, "needed")) / F.size("needed")
 
 
+def _known(statements: DataFrame) -> Column:
+    """Every word pair of the statements."""
+    return F.array(*(F.lit(p) for p in sorted({p for r in statements.collect() for p in r.needed})))
+
+
+def ordinary_lines(docs: DataFrame) -> DataFrame:
+    """``held, lines``: how many lines of all texts hold just these of the statements' word pairs.
+
+    Lines that hold half of a statement may state a licence and teach nothing about ordinary text.
+    """
+    statements = _statements(docs.sparkSession)
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    held = lines.select(F.array_intersect(_known(statements), _pairs(_words(F.col("line")))).alias("held"))
+    # Written first, so that only different sets of pairs are compared with the statements, not every line.
+    counted = stored(held.groupBy("held").agg(F.count("*").alias("lines")), "counted_lines")
+    return counted.join(F.broadcast(statements), _held(F.col("held")) >= 0.5, "left_anti")
+
+
 def _passages(docs: DataFrame, template_share: float) -> DataFrame:
     """``id, hash, number, paragraph, stated, share``: every line, alone or joined, that holds enough of a statement."""
     statements = _statements(docs.sparkSession)
-    known = F.array(*(F.lit(p) for p in sorted({p for r in statements.collect() for p in r.needed})))
+    known = _known(statements)
     # A text whose lines hold a statement holds it as a whole too: this leaves few texts to look at line by line.
     some = docs.withColumn("some", F.array_intersect(_pairs(_words(F.col("text"))), known)).filter(F.size("some") > 0)
     statements = statements.withColumn("code", F.xxhash64("statement")).withColumn("length", F.size(_words(F.col("statement"))))
@@ -117,61 +138,56 @@ def _passages(docs: DataFrame, template_share: float) -> DataFrame:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    words = df.withColumn("words", _words(F.col("paragraph")))
-    grams = words.withColumn("grams", F.concat("words", _pairs(F.col("words")))).drop("words")
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="held", outputCol="features").transform(df)
 
 
 class LicenceClassifier:
     """A model and the probability from which its predictions count."""
 
-    def __init__(self, paragraphs: DataFrame, false_alarms: float = 0.001):
-        """``paragraphs``: a bounded sample of the corpus, column ``paragraph``."""
-        spark = paragraphs.sparkSession
+    def __init__(self, ordinary: DataFrame, false_alarms: float = 0.001):
+        """``ordinary``: what ``ordinary_lines`` finds."""
+        spark = ordinary.sparkSession
         statements = _statements(spark)
-        own = F.array_distinct(_pairs(_words(F.col("paragraph"))))
-        # A sampled paragraph may itself state a licence; those teach nothing about ordinary text.
-        holds = F.size(F.array_intersect(own, "needed")) >= F.size("needed") / 2
-        ordinary = paragraphs.join(F.broadcast(statements), holds, "left_anti").select("paragraph")
-        ordinary = stored(ordinary.withColumn("check", F.xxhash64("paragraph") % 2 == 0), "ordinary_paragraphs")
+        self.known = _known(statements)
+        examples, lines = ordinary.agg(F.count("*"), F.sum("lines")).first()
         near = spark.range(1).select(F.explode(F.array(*map(F.lit, ORDINARY))).alias("paragraph"))
+        near = near.select(F.array_intersect(self.known, _pairs(_words(F.col("paragraph")))).alias("held"))
         label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-        examples = statements.select(F.col("statement").alias("paragraph"), label.cast("double").alias("label"), F.lit(20.0).alias("weight"))
-        for unknown, weight in ((near, 20.0), (ordinary.filter("not check"), 1.0)):
-            examples = examples.union(unknown.select("paragraph", F.lit(0.0), F.lit(weight)))
+        taught = statements.select(F.col("needed").alias("held"), label.cast("double").alias("label"), F.lit(20.0).alias("weight"))
+        each = min(1.0, ORDINARY_WEIGHT / max(1, lines or 0))
+        for unknown, weight in ((near, F.lit(20.0)), (ordinary, F.col("lines") * each)):
+            taught = taught.union(unknown.select("held", F.lit(0.0), weight))
         trainer = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, weightCol="weight")
-        self.model = trainer.fit(_features(examples.coalesce(1)))
-        heard = self.predict(ordinary.filter("check")).agg(F.percentile("probability", 1 - false_alarms)).first()[0]
+        self.model = trainer.fit(_features(taught.repartition(1 + examples // 100_000)))
+        # Rounding bounds how many different values the percentile has to keep.
+        heard = self._judge(ordinary).agg(F.percentile(F.round("probability", 5), 1 - false_alarms, F.col("lines"))).first()[0]
         self.least = max(0.5, heard or 0.0)
 
     def predict(self, paragraphs: DataFrame) -> DataFrame:
         """Add ``family``, the likeliest licence, and its ``probability``."""
-        scored = self.model.transform(_features(paragraphs))
+        held = F.array_intersect(self.known, _pairs(_words(F.col("paragraph"))))
+        return self._judge(paragraphs.withColumn("held", held)).drop("held")
+
+    def _judge(self, held: DataFrame) -> DataFrame:
+        scored = self.model.transform(_features(held))
         chances = F.slice(vector_to_array("probability"), 2, len(FAMILIES))
         best = F.array_max(F.zip_with(chances, F.array(*map(F.lit, FAMILIES[1:])), lambda p, f: F.struct(p.alias("probability"), f.alias("family"))))
-        kept = scored.withColumn("best", best).drop("features", "rawPrediction", "probability", "prediction", "grams")
+        kept = scored.withColumn("best", best).drop("features", "rawPrediction", "probability", "prediction")
         return kept.select("*", "best.family", "best.probability").drop("best")
 
 
-def find_licences(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, template_share: float = 0.7
-) -> DataFrame:
+def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", template_share: float = 0.7) -> DataFrame:
     """One row per input row: ``id_col, licence, licences``.
 
     ``licences`` lists every confirmed statement with its ``paragraph`` (number,
     from 0, of the line where it begins), ``family``, ``probability`` and ``share`` of a known
     statement's word pairs; ``licence`` is the family of the last one, null if
-    there is none.  The classifier learns ordinary text from one line of
-    about ``sample`` documents, drawn by the hash of their text.  A null text
-    has no licence.  Rows that repeat an id keep their own results.  Only the
+    there is none.  The classifier learns ordinary text from every line of
+    every document.  A null text has no licence.  Rows that repeat an id keep their own results.  Only the
     two named columns are read; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = F.split("text", "\n")
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(sample / max(1, docs.count()) * (1 << 30))
-    one = F.get(lines, F.pmod(F.hash("text"), F.size(lines)))
-    drawn = docs.filter("text is not null").filter(chosen).select(one.alias("paragraph"))
-    classifier = LicenceClassifier(stored(drawn, "sampled_paragraphs"))
+    classifier = LicenceClassifier(stored(ordinary_lines(docs), "ordinary_lines"))
 
     likely = classifier.predict(_passages(docs, template_share)).filter(F.col("probability") >= classifier.least)
     best = F.max(F.struct("share", "probability")).alias("best")
