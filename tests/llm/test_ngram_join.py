@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickforge.llm import ngram_join
 from tickforge.llm.ngram_join import document_near_duplicates, drop_near_duplicates, near_duplicates
+from tickforge.llm.shingles import shingle_sets
 from tickforge.operators import joins
 
 
@@ -111,6 +114,29 @@ def test_outlines_never_rule_out_a_link(spark):
     assert all(r.apart <= r.differ for r in found) and any(r.apart > 100 for r in found)
 
 
+def test_loosely_similar_documents_do_not_meet_where_counters_are_well_filled(spark):
+    """Made-up words: what twenty documents share comes after their own n-grams, though it fills its counters less than twofold."""
+    passage = " ".join(f"p{i}" for i in range(120))
+    texts = [f"{passage} " + " ".join(f"d{d}x{i}" for i in range(80)) for d in range(20)]
+    counts = np.full(1 << ngram_join.COUNTER_BITS, 27, np.uint8)
+    for s in shingle_sets([t.encode() for t in texts]):
+        np.add.at(counts, ngram_join._counter(s), 1)
+    pieces = [(i, bytearray(c.tobytes())) for i, c in enumerate(counts.reshape(-1, ngram_join.CHUNK))]
+    levels, mean = ngram_join._commonness(spark.createDataFrame(pieces, "chunk long, counts binary"))
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = list(ngram_join._postings(5, 75, SimpleNamespace(value=levels), mean)([batch]))
+    keys = np.concatenate([b.column("key").to_numpy() for b in found])
+    assert len(keys) == 20 * (196 // 4 + 1) == len(np.unique(keys))
+
+
+def test_lists_of_the_same_documents_offer_their_pairs_once(spark):
+    """Lists 1 to 3 hold documents 7 and 8, list 4 also 9; list 5 is one component."""
+    rows = [(1, 7, 4, 7), (1, 8, 6, 8), (2, 7, 1, 7), (2, 8, 3, 8), (3, 7, 2, 7), (3, 8, 5, 8)]
+    rows += [(4, 7, 0, 7), (4, 8, 0, 8), (4, 9, 1, 8), (5, 8, 1, 8), (5, 9, 2, 8)]
+    placed = spark.createDataFrame(rows, "key long, node long, rank long, root long")
+    assert sorted(map(tuple, ngram_join._split_lists(placed).collect())) == [(2, 7), (4, 7)]
+
+
 def test_short_blank_and_repeated_texts(documents):
     rows = [(1, "one two"), (2, "One  TWO"), (3, "two one"), (4, None), (5, ""), (6, " \n"), (7, "a b c d e"), (8, "a b c d e f")]
     assert result(near_duplicates(documents(rows))) == brute_force(rows)

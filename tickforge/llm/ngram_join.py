@@ -11,11 +11,15 @@ not pair all its documents: each is paired with the list's leader, the one
 with the fewest rarer n-grams of its own, which in a family of copies is the
 original.  Links join most documents into components at once.  Then every
 remaining pair of a list whose two documents are still in different components
-is counted too, so no link between components is missed.
+is counted too, so no link between components is missed.  Of lists that hold the
+same documents, one is enough for that.
 
 How common an n-gram is comes from counting all n-grams of all documents in a
 table of fixed size.  Different n-grams may share a counter: that makes an
-order less sharp but never changes a result.
+order less sharp but never changes a result.  The order follows the counts in
+fine steps, so what a group of loosely similar documents has in common comes
+after each one's own n-grams even where most counters are well filled, and the
+group does not meet in its early lists.
 
 A set is known by the sum of its n-grams' hashes, which each task finds from
 the text alone.  Its outline, one or two bits for each n-gram, tells how far two
@@ -41,6 +45,8 @@ from tickforge.operators.joins import matching_rows, unmatched_rows
 COUNTER_BITS = 22
 # Counters travel in pieces of so many, small enough for a thousand pieces to fit in a worker.
 CHUNK = 1 << 12
+# The order tells counts apart in so many steps per doubling.
+STEPS = 16
 FRAGMENTS = 8
 # Lists are told apart by so many bits of their n-gram's hash.  Two that fall together only offer more pairs to count.
 LIST_BITS = 40
@@ -112,13 +118,13 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _commonness(counts: DataFrame) -> tuple[np.ndarray, float]:
-    """Per counter, how many doublings above the mean it is; the mean.  Its size is fixed."""
+    """Per counter, how many steps above the mean it is; the mean.  Its size is fixed."""
     table = np.zeros(1 << COUNTER_BITS, np.int64)
     summed = counts.repartition("chunk").mapInArrow(_add_counts, "chunk long, counts binary")
     for chunk, blob in summed.toLocalIterator():
         table[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(blob, np.int64)
     mean = max(1.0, float(table.mean()))
-    return np.log2(np.maximum(table / mean, 1)).astype(np.uint8), mean
+    return (STEPS * np.log2(np.maximum(table / mean, 1))).astype(np.uint16), mean
 
 
 def _first(n: np.ndarray | int, part: float | int, of: int) -> int:
@@ -141,7 +147,7 @@ def _postings(words: int, percent: int, common, mean: float):
                 level = common.value[_counter(s)]
                 early = np.argsort(level, kind="stable")[: _first(len(s), percent, 100)]
                 keys.append(s[early] >> np.uint64(64 - LIST_BITS))
-                lists = np.ceil(mean * 2.0 ** (level[early] + 1.0) / PART_ROWS) * (level[early] > 0)
+                lists = np.ceil(mean * 2.0 ** ((level[early] + 1.0) / STEPS) / PART_ROWS) * (level[early] >= STEPS)
                 dealt = int(mix(np.array([node]).view(np.uint64))[0] >> np.uint64(11)) % np.maximum(lists, 1).astype(np.int64)
                 parts.append(np.where(lists > 1, dealt + 1, 0))
                 who.append(np.full(len(early), node))
@@ -210,7 +216,7 @@ def _segments(words: int, common):
             rows = []
             for node, s in zip(batch.column("node").to_pylist(), shingle_sets(_texts(batch, "text"), words), strict=True):
                 place = s // np.uint64((1 << 64) // (FRAGMENTS - 1) + 1)
-                place[common.value[_counter(s)] > 0] = FRAGMENTS - 1
+                place[common.value[_counter(s)] >= STEPS] = FRAGMENTS - 1
                 rows += [(node, f, s[place == f].view(np.int64)) for f in np.unique(place).tolist()]
             node, fragment, grams = zip(*rows, strict=True) if rows else ((), (), ())
             columns = [pa.array(node, pa.int64()), pa.array(fragment, pa.int64()), pa.array(grams, pa.list_(pa.int64()))]
@@ -238,6 +244,23 @@ def _apart(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(fold(a), fold(b), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
 
 
+def _split_lists(placed: DataFrame) -> DataFrame:
+    """``key, main`` of the lists that hold several components; ``main`` is the component of the list's first document.
+
+    Lists of the same documents offer the same pairs.  Of these lists only the earliest in the order stays: if a pair's
+    first shared n-gram has one of them, it is that one.
+    """
+    split = placed.groupBy("key").agg(
+        F.min(F.struct("rank", "node", "root")).alias("top"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.count("*").alias("size"),
+    )
+    earliest = split.filter("low <> high").groupBy("members", "size").agg(F.min(F.struct("top", "key")).alias("first"))
+    return earliest.select("first.key", F.col("first.top.root").alias("main"))
+
+
 class _Counter:
     """Counts the overlaps of given pairs, fragment by fragment."""
 
@@ -309,8 +332,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = components(links)
 
     placed = stored(lists.join(joined, "node", "left").select("key", "node", "rank", "n", F.coalesce("root", "node").alias("root")), "ngram_placed")
-    split = placed.groupBy("key").agg(F.min(F.struct("rank", "node", "root")).alias("top"), F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = placed.join(split.filter("low <> high").select("key", F.col("top.root").alias("main")), "key")
+    apart = placed.join(_split_lists(placed), "key")
     outside = apart.filter("root <> main").select("key", *(F.col(c).alias(f"x_{c}") for c in ("node", "rank", "n", "root")))
     rest = (
         outside.join(apart, "key")
