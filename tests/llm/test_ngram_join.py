@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -129,6 +130,21 @@ def test_loosely_similar_documents_do_not_meet_where_counters_are_well_filled(sp
     assert len(keys) == 20 * (196 // 4 + 1) == len(np.unique(keys))
 
 
+def test_counts_of_ngrams_are_not_gathered_on_the_driver(spark):
+    """Random counts: the driver holds two bytes for each counter and what is on its way, less than four in all."""
+    counts = np.random.default_rng(4).integers(0, 9, 1 << ngram_join.COUNTER_BITS, np.uint8)
+    pieces = spark.createDataFrame([(i, bytearray(c.tobytes())) for i, c in enumerate(counts.reshape(-1, ngram_join.CHUNK))], "chunk long, counts binary")
+    tracemalloc.start()
+    try:
+        levels, mean = ngram_join._commonness(pieces.union(pieces))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert mean == 2 * counts.mean()
+    assert (levels == np.floor(ngram_join.STEPS * np.log2(np.maximum(2 * counts / mean, 1)))).all()
+    assert most < 4 * len(counts)
+
+
 def test_lists_of_the_same_documents_offer_their_pairs_once(spark):
     """Lists 1 to 3 hold documents 7 and 8, list 4 also 9; list 5 is one component."""
     rows = [(1, 7, 4, 7), (1, 8, 6, 8), (2, 7, 1, 7), (2, 8, 3, 8), (3, 7, 2, 7), (3, 8, 5, 8)]

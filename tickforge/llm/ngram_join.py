@@ -29,6 +29,7 @@ possible.  So whole texts stay where they are, and few n-grams travel.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,17 +115,35 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = np.frombuffer(blob, np.uint8 if len(blob) == CHUNK else np.uint32)
             total[chunk] = total.get(chunk, 0) + part.astype(np.int64)
     for chunk, counts in total.items():
-        yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([counts.tobytes()])], ["chunk", "counts"])
+        columns = [pa.array([chunk], pa.int64()), pa.array([int(counts.sum())], pa.int64()), pa.array([counts.tobytes()])]
+        yield pa.RecordBatch.from_arrays(columns, ["chunk", "total", "counts"])
+
+
+def _levels(mean: float):
+    """Per piece of the counters, how many steps above the mean each is, compressed: few are above it by much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = (np.frombuffer(blob, np.int64) for blob in batch.column("counts").to_pylist())
+            levels = ((STEPS * np.log2(np.maximum(c / mean, 1))).astype(np.uint16) for c in counts)
+            packed = pa.array([zlib.compress(x.tobytes(), 1) for x in levels], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("chunk"), packed], ["chunk", "levels"])
+
+    return run
 
 
 def _commonness(counts: DataFrame) -> tuple[np.ndarray, float]:
-    """Per counter, how many steps above the mean it is; the mean.  Its size is fixed."""
-    table = np.zeros(1 << COUNTER_BITS, np.int64)
-    summed = counts.repartition("chunk").mapInArrow(_add_counts, "chunk long, counts binary")
-    for chunk, blob in summed.toLocalIterator():
-        table[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(blob, np.int64)
-    mean = max(1.0, float(table.mean()))
-    return (STEPS * np.log2(np.maximum(table / mean, 1))).astype(np.uint16), mean
+    """Per counter, how many steps above the mean it is; the mean.
+
+    Tasks add up the counts and work out the steps.  The driver receives only these, in a table of fixed size.
+    """
+    summed = stored(counts.repartition("chunk").mapInArrow(_add_counts, "chunk long, total long, counts binary"), "ngram_counts")
+    total = summed.agg(F.sum("total")).first()[0] or 0
+    mean = max(1.0, total / (1 << COUNTER_BITS))
+    table = np.zeros(1 << COUNTER_BITS, np.uint16)
+    for chunk, packed in summed.mapInArrow(_levels(mean), "chunk long, levels binary").toLocalIterator():
+        table[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(zlib.decompress(packed), np.uint16)
+    return table, mean
 
 
 def _first(n: np.ndarray | int, part: float | int, of: int) -> int:
